@@ -7,7 +7,8 @@ count as numbers, and of repeated keys the last one counts.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import secrets
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ EMPTY_OBJECT = "{}"
 
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 _ALL_MEMBERS = "map<string, string>"
-_END_MARK = "peerscreen_end_of_text"
+# Keys that enclose a text while it is parsed. They are random, so that no text can imitate them.
+_START_MARK, _END_MARK = f"start_{secrets.token_hex(6)}", f"end_{secrets.token_hex(6)}"
 _STRING_TAG = "$"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_STRING_BODY}"'
@@ -39,7 +41,9 @@ _WORD_VALUE = rf'"(?i:{_PADDING}(?:{_WORDS}){_PADDING})"(?!\s*+:)'
 # Without an exponent, a number needs 309 digits to overflow a double.
 _LARGE_NUMBER = r"-?\d(?:[\d.]*+[eE][+-]?\d++|\d{308}[\d.]*+)"
 _SUSPECT = f"{_WORD_VALUE}|NaN|-?Infinity|{_LARGE_NUMBER}"
-_HARMLESS = rf'[^"\dNI-]++|(?!{_WORD_VALUE}){_STRING}|(?!{_LARGE_NUMBER})-?\d[\d.]*+'
+# Most strings and numbers can be told from a suspect at a glance, which spares the look-aheads.
+_PLAIN = r'"[A-HJ-MO-Za-hj-mo-z][^"\\]*+"[:, ]*+|-?\d[\d.]{0,99}+[,}\]] ?+'
+_HARMLESS = rf'{_PLAIN}|[^"\dNI-]++|(?!{_WORD_VALUE}){_STRING}|(?!{_LARGE_NUMBER})-?\d[\d.]*+'
 
 
 def parse_object(text: Column, keys: Sequence[str] | None = None) -> Column:
@@ -47,23 +51,54 @@ def parse_object(text: Column, keys: Sequence[str] | None = None) -> Column:
 
     The result is a struct of ``keys``, or a map of all members if none are named. Strings arrive
     unescaped, other values as JSON text.
+    """
+    return _parse_whole(text, _ALL_MEMBERS if keys is None else _struct_of(keys, "string"))
+
+
+def parse_numbers(text: Column, keys: Sequence[str]) -> Column:
+    """An array with the value of each top-level key as a double; null for an unreadable text.
+
+    Numbers, decimal strings and booleans count. Any other value gives NaN, and an absent key or a
+    JSON null gives null. Most payloads hold plain numbers and are done in one quick parse; only
+    the others are parsed a second time, as text.
+    """
+
+    def values(members: Column) -> Column:
+        return F.when(members.isNotNull(), F.array(*[members[key] for key in keys]))
+
+    def number(raw: Column) -> Column:
+        decimal = parse_decimal(F.coalesce(tagged_string(raw), raw))
+        other = F.when(raw == "true", 1.0).when(raw == "false", 0.0).when(raw.isNotNull(), math.nan)
+        return F.coalesce(decimal, other)
+
+    plain = _let(_parse_whole(text, _struct_of(keys, "double")), values)
+    return F.coalesce(plain, F.transform(_let(parse_object(tag_strings(text), keys), values), number))
+
+
+def _struct_of(keys: Sequence[str], value_type: str) -> str:
+    return "struct<" + ", ".join(f"`{key}`: {value_type}" for key in (*keys, _END_MARK)) + ">"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _parse_whole(text: Column, members: str) -> Column:
+    """A text as the struct or map type ``members``; null unless it is readable and fits the type.
 
     ``from_json`` alone ignores whatever follows the first object and salvages parts of broken ones.
     So the text is put in a list before an end mark, which has to come out as the second element.
     """
-    members = _ALL_MEMBERS
-    if keys is not None:
-        members = "struct<" + ", ".join(f"`{key}`: string" for key in (*keys, _END_MARK)) + ">"
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
-    parsed = F.from_json(wrapped, f"items array<{members}>, corrupt string", _STRICT)
+    wrapped = F.concat(F.lit(f'{{"{_START_MARK}":['), text, F.lit(f',{{"{_END_MARK}":0}}]}}'))
+    parsed = F.from_json(wrapped, f"{_START_MARK} array<{members}>, corrupt string", _STRICT)
 
     def unwrap(envelope: Column) -> Column:
-        items = envelope["items"]
+        items = envelope[_START_MARK]
         whole = envelope["corrupt"].isNull() & F.get(items, 1)[_END_MARK].isNotNull()
-        return F.when(whole, F.get(items, 0))
+        return F.when(whole & ~_has_foreign_infinity(text), F.get(items, 0))
 
-    # The lambda gives the parsed value a name, so that the text is parsed only once.
-    return F.when(~_has_foreign_infinity(text), F.transform(F.array(parsed), unwrap)[0])
+    return _let(parsed, unwrap)
 
 
 def _has_foreign_infinity(text: Column) -> Column:
@@ -96,18 +131,6 @@ def last_entries(members: Column) -> Column:
     return F.when(count_keys(members) == F.size(keys), entries).otherwise(unrepeated)
 
 
-def member_number(text: Column, members: Column, key: str) -> Column:
-    """A member of ``parse_object(text)`` as a double: null if absent, NaN if it is no number.
-
-    Numbers, decimal strings and booleans count. ``true`` and ``"true"`` look alike in ``members``,
-    so the few texts that hold either are parsed again with their types.
-    """
-    raw = members[key]
-    typed = F.from_json(text, f"`{key}` variant", _STRICT)[key]
-    boolean = F.when(raw.isin("true", "false"), typed.try_cast("double"))
-    return F.when(raw.isNotNull(), F.coalesce(parse_decimal(raw), boolean, F.lit(math.nan)))
-
-
 def tag_strings(text: Column) -> Column:
     """Mark the start of every string value, so that its type still shows after ``parse_object``."""
     up_to_value = rf'\G(?:[^"]++|{_STRING}\s*+:)*+"'
@@ -119,16 +142,29 @@ def tagged_string(raw: Column) -> Column:
     return F.when(raw.startswith(_STRING_TAG), F.substr(raw, F.lit(2)))
 
 
-def tagged_type(raw: Column) -> Column:
-    """The JSON type of a member of a tagged text."""
-    return (
-        F.when(raw.isNull(), "null")
-        .when(raw.startswith(_STRING_TAG), "string")
-        .when(raw.startswith("{"), "object")
-        .when(raw.startswith("["), "array")
-        .when(raw.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+def typed_keys(text: Column) -> Column:
+    """The ``(key, type)`` of each top-level member, by JSON's names of types; null if unreadable."""
+
+    def typed(entry: Column) -> Column:
+        raw = entry["value"]
+        json_type = (
+            F.when(raw.isNull(), "null")
+            .when(raw.startswith(_STRING_TAG), "string")
+            .when(raw.startswith("{"), "object")
+            .when(raw.startswith("["), "array")
+            .when(raw.isin("true", "false"), "boolean")
+            .otherwise("number")
+        )
+        return F.struct(entry["key"].alias("key"), json_type.alias("type"))
+
+    return F.transform(_let(parse_object(tag_strings(text)), last_entries), typed)
+
+
+def shape(text: Column) -> Column:
+    """A readable text with its keys and types, but with 0 for the content of strings and numbers."""
+    up_to_value = rf'\G(?<kept>(?:[^"\d]++|{_STRING}\s*+:)*+)'
+    value = rf'(?:(?<quote>"){_STRING_BODY}"|\d[\d.eE+-]*+)'
+    return F.regexp_replace(text, up_to_value + value, "${kept}${quote}0${quote}")
 
 
 def finite_pieces(text: Column) -> Column:

@@ -7,19 +7,20 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerscreen.runtime import materialize_with
+from peerscreen.runtime import materialize, materialize_with
 from peerscreen.scaling.joins import attach
 from peerscreen.scaling.neighbours import nearest_in_space
 
 TRAITS = ("pe", "market_cap", "price_to_book")
 
+CELLS_PER_DEVIATION = 8
+
 _AXES = [f"z_{trait}" for trait in TRAITS]
 
 
 def similar_companies(metrics: DataFrame, k: int = 5) -> DataFrame:
     """For every company, its ``k`` nearest others with their rank and distance. The search is exact."""
-    points, _ = _standardized(metrics)
-    found = nearest_in_space(points.select("row_ord", *_AXES), _AXES, k)
+    found = nearest_in_space(_standardized(metrics).select("row_ord", *_AXES), _AXES, k)
     return found.select("row_ord", F.posexplode("neighbours").alias("place", "peer")).select(
         "row_ord",
         (F.col("place") + 1).cast("long").alias("rank"),
@@ -29,28 +30,34 @@ def similar_companies(metrics: DataFrame, k: int = 5) -> DataFrame:
 
 
 def peer_clusters(metrics: DataFrame, n_clusters: int = 8, seed: int = 1) -> DataFrame:
-    """Group companies by k-means, and measure each P/E against the mean of its group."""
-    points, n_points = _standardized(metrics)
-    if n_points:
-        vectors = VectorAssembler(inputCols=_AXES, outputCol="features").transform(points)
-        k_means = KMeans(k=n_clusters, seed=seed, tol=0.02, predictionCol="cluster_id")
-        members = k_means.fit(vectors).transform(vectors)
+    """Group companies by k-means, and measure each P/E against the mean of its group.
+
+    The centres are fitted to the cells of a fine grid, each weighted by its companies, so that the
+    iterations do not have to read all companies again and again.
+    """
+    points = _standardized(metrics)
+    grid = points.groupBy(*[F.floor(F.col(axis) * CELLS_PER_DEVIATION) for axis in _AXES])
+    cells = grid.agg(F.count("*").alias("weight"), *[F.avg(axis).alias(axis) for axis in _AXES])
+    cells, n_cells = materialize_with(cells.select("weight", *_AXES).sortWithinPartitions(*_AXES), F.count("*"))
+    if n_cells > 1:
+        as_vectors = VectorAssembler(inputCols=_AXES, outputCol="features").transform
+        k_means = KMeans(k=n_clusters, seed=seed, tol=0.02, solver="row", weightCol="weight")
+        model = k_means.setPredictionCol("cluster_id").fit(as_vectors(cells))
+        members = model.transform(as_vectors(points))
     else:
         members = points.withColumn("cluster_id", F.lit(0))
-    members = members.select("row_ord", "ticker", "pe", F.col("cluster_id").cast("long"))
+    members = materialize(members.select("row_ord", "ticker", "pe", F.col("cluster_id").cast("long")))
     means = members.groupBy("cluster_id").agg(F.avg("pe").alias("cluster_avg_pe"))
     return attach(members, means, ["cluster_id"]).withColumn("pe_relative", F.col("pe") / F.col("cluster_avg_pe"))
 
 
-def _standardized(metrics: DataFrame) -> tuple[DataFrame, int]:
-    """The companies whose traits are all positive, with z-scores of their logarithms, and their number."""
+def _standardized(metrics: DataFrame) -> DataFrame:
+    """The companies whose traits are all positive, with z-scores of their logarithms."""
     complete = metrics.where(" AND ".join(f"{trait} > 0" for trait in TRAITS))
     moments = [F.array(F.avg(F.log(trait)), F.stddev_pop(F.log(trait))).alias(trait) for trait in TRAITS]
-    companies, found = materialize_with(
-        complete.select("row_ord", "ticker", *TRAITS), F.struct(F.count("*").alias("n"), *moments)
-    )
+    companies, found = materialize_with(complete.select("row_ord", "ticker", *TRAITS), F.struct(*moments))
     scores = {}
     for trait, axis in zip(TRAITS, _AXES):
         mean, deviation = found[trait]
         scores[axis] = (F.log(trait) - mean) / deviation if deviation else F.lit(0.0)
-    return companies.withColumns(scores), found["n"]
+    return companies.withColumns(scores)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from peerscreen.functions import csv_text
 from peerscreen.functions.text import EXCHANGE_SUFFIX, provider_ticker
 from peerscreen.runtime import materialize
-from peerscreen.scaling.joins import attach
+from peerscreen.scaling.joins import attach, measured
 from peerscreen.scaling.ordering import first_by, top_k
 from peerscreen.scaling.projection import with_column_once
 
@@ -118,7 +118,7 @@ def parse_lines(
     never grouped by file, so one very large file is parsed by many tasks.
     """
     lines = lines.withColumn("text", _without_marks(F.col("line_text")))
-    files = materialize(_find_headers(lines))
+    files = measured(_find_headers(lines))
     text = F.col("text")
     is_record = (F.col("line_no") > F.col("header_line")) & text.rlike(r"[^ \t]")
     body = attach(lines, files, FILE_KEY).where((F.col("status") == "ok") & is_record)

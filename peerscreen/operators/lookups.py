@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from peerscreen.functions.numbers import positive
 from peerscreen.operators.metrics import METRICS, PAYLOAD_KEYS, metric_value, source_key, with_info
-from peerscreen.scaling.joins import attach
+from peerscreen.scaling.joins import measured, prefilter
 from peerscreen.scaling.ordering import last_by
 from peerscreen.scaling.projection import with_column_once
 
@@ -61,8 +61,9 @@ def latest_per_ticker(lookups: DataFrame) -> DataFrame:
 def latest_payloads(feed: DataFrame, tickers: DataFrame) -> DataFrame:
     """``ticker`` and ``info_json`` of the last lookup of each of the distinct ``tickers``.
 
-    A failed lookup counts like any other, as it would if the provider were asked now.
+    A failed lookup counts like any other, as it would if the provider were asked now. A ticker
+    without any has a null payload.
     """
-    lookups = feed.select("ticker", *FETCH_ORDER, "info_json")
-    wanted = attach(lookups, tickers.select("ticker"), ["ticker"], "left_semi")
-    return latest_per_ticker(wanted).select("ticker", "info_json")
+    tickers = measured(tickers)
+    lookups = prefilter(feed.select("ticker", *FETCH_ORDER, "info_json"), tickers)
+    return tickers.join(latest_per_ticker(lookups).select("ticker", "info_json"), "ticker", "left")

@@ -33,15 +33,15 @@ METRICS_SCHEMA = ", ".join(f"{metric} double" for metric in METRICS)
 
 def with_info(payloads: DataFrame, keys: Sequence[str] = PAYLOAD_KEYS) -> DataFrame:
     """Add ``info``: whether ``info_json`` is ``readable``, and its given keys as doubles."""
-    members, info = _info_expressions(tuple(keys))
-    return with_column_once(payloads, "_members", members).withColumn("info", info).drop("_members")
+    numbers, info = _info_expressions(tuple(keys))
+    return with_column_once(payloads, "info", numbers).withColumn("info", info)
 
 
 @cache
 def _info_expressions(keys: tuple[str, ...]) -> tuple[Column, Column]:
-    text, members = F.col("info_json"), F.col("_members")
-    numbers = [json_text.member_number(text, members, key).alias(key) for key in keys]
-    return json_text.parse_object(text, keys), F.struct(members.isNotNull().alias("readable"), *numbers)
+    fields = [F.get("info", i).alias(key) for i, key in enumerate(keys)]
+    info = F.struct(F.col("info").isNotNull().alias("readable"), *fields)
+    return json_text.parse_numbers(F.col("info_json"), keys), info
 
 
 @cache

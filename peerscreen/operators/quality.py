@@ -25,7 +25,6 @@ from peerscreen.operators.snapshot import last_written
 from peerscreen.runtime import materialize
 from peerscreen.scaling.joins import attach
 from peerscreen.scaling.medians import exact_medians
-from peerscreen.scaling.projection import with_column_once
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -85,34 +84,31 @@ def outliers(metrics: DataFrame, limit: float = 8.0) -> DataFrame:
 def key_profile(feed: DataFrame) -> DataFrame:
     """Each top-level payload key and JSON type: its lookups, tickers, and first and last sighting.
 
-    A payload is reduced to its shape, the list of its keys and types. A ticker sends the same few
-    shapes over and over, so they are counted before they are taken apart into keys.
+    With its strings and numbers blanked, a payload looks like many others. So only the distinct
+    shapes are taken apart into keys, and a ticker is counted once for each shape that it sends.
     """
-    members = json_text.parse_object(json_text.tag_strings(F.col("info_json")))
-    shape = F.transform(
-        json_text.last_entries(F.col("members")),
-        lambda entry: F.concat(json_text.tagged_type(entry["value"]), F.lit(":"), entry["key"]),
-    )
-    lookups = (
-        with_column_once(feed, "members", members)
-        .where(F.col("members").isNotNull())
-        .select("fetch_id", "ticker", "fetched_at", F.to_json(shape).alias("shape"))
-        .distinct()
-    )
-    shapes = lookups.groupBy("ticker", "shape").agg(
-        F.count("*").alias("n_lookups"),
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
+    readable = feed.where(json_text.is_readable(F.col("info_json")))
+    shape = json_text.shape(F.col("info_json")).alias("shape")
+    lookups = readable.select("fetch_id", "ticker", "fetched_at", shape).distinct()
+    sightings = materialize(
+        lookups.groupBy("ticker", "shape").agg(
+            F.count("*").alias("n_lookups"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
     )
-    typed_keys = shapes.withColumn("typed_key", F.explode(F.from_json("shape", "array<string>")))
-    profile = typed_keys.groupBy("typed_key").agg(
-        F.sum("n_lookups").alias("n_lookups"),
-        F.count_distinct("ticker").alias("n_tickers"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+    shapes = sightings.select("shape").distinct().withColumn("typed_keys", json_text.typed_keys(F.col("shape")))
+    return (
+        attach(sightings, shapes, ["shape"])
+        .select("*", F.inline("typed_keys").alias("payload_key", "json_type"))
+        .groupBy("payload_key", "json_type")
+        .agg(
+            F.sum("n_lookups").alias("n_lookups"),
+            F.count_distinct("ticker").alias("n_tickers"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
-    parts = F.split("typed_key", ":", 2)
-    return profile.select(parts[1].alias("payload_key"), parts[0].alias("json_type"), "*").drop("typed_key")
 
 
 def monthly_percentiles(

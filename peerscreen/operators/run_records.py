@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from peerscreen.functions import json_text
 from peerscreen.functions.dates import parse_instant
 from peerscreen.runtime import materialize
-from peerscreen.scaling.ordering import Total, running, slice_groups
 from peerscreen.scaling.projection import with_column_once
+from peerscreen.scaling.sequences import Total, running
 
 # The schema of a record: for each column, the path of its key and the type that it must have.
 RECORD_SCHEMA: Mapping[str, tuple[str, str]] = {
@@ -71,7 +71,6 @@ def with_last_success(runs: DataFrame) -> DataFrame:
     runs = materialize(runs)
     successes = runs.where((F.col("status") == "success") & F.col("start_utc").isNotNull())
     markers = successes.select("run_id", "start_utc", F.col("start_utc").alias("marker"))
-    order = ["start_utc", "marker", "run_id"]
-    sliced = slice_groups(runs.unionByName(markers, allowMissingColumns=True), [], order)
-    swept = running(sliced, [], order, {"last_success_at": Total.max(F.col("marker"))})
+    events = runs.unionByName(markers, allowMissingColumns=True)
+    swept = running(events, [], ["start_utc", "marker", "run_id"], {"last_success_at": Total.max(F.col("marker"))})
     return swept.where(F.col("marker").isNull()).select(*runs.columns, "last_success_at")

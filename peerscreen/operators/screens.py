@@ -61,7 +61,7 @@ def run_screens(
     if screens:
         depths = [max(spec.limits.get(mode, 0) for spec in specs) for mode in MODES]
         candidates = _candidates(metrics, [registry[name] for name in names], keep, within, depths[1] > 0)
-        leaders = _leaders(candidates, within, *depths)
+        leaders = _leaders(candidates, [*within, "strategy_no"] if len(names) > 1 else within, *depths)
     else:
         nothing = literal_table(metrics.sparkSession, [], _RANK_SCHEMA)
         leaders = metrics.select(*keep).limit(0).unionByName(nothing, allowMissingColumns=True)
@@ -155,9 +155,8 @@ def _candidates(
     )
 
 
-def _leaders(candidates: DataFrame, within: Sequence[str], overall: int, per_industry: int) -> DataFrame:
-    """The best candidates of each strategy to the given depth in each mode, with ``mode`` and ``rank``."""
-    keys = [*within, "strategy_no"]
+def _leaders(candidates: DataFrame, keys: Sequence[str], overall: int, per_industry: int) -> DataFrame:
+    """The best candidates of each group to the given depth in each mode, with ``mode`` and ``rank``."""
     modes = []
     if per_industry:
         # The market's best are among their industries' best, so all candidates are sorted only once.

@@ -96,7 +96,7 @@ def extend(companies: DataFrame, stored: DataFrame, feed: DataFrame) -> tuple[Da
     missing, n_missing = materialize_with(misses(companies, stored).select("ticker"), F.count("*"))
     if not n_missing:
         return kept, 0
-    answers = missing.join(latest_payloads(feed, missing), "ticker", "left")
+    answers = latest_payloads(feed, missing)
     origin = F.when(json_text.is_readable(F.col("info_json")), "fetched").otherwise("empty")
     return kept.unionByName(answers.withColumn("origin", origin)), n_missing
 

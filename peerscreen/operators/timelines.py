@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from peerscreen.functions.dates import MICROS_PER_HOUR
 from peerscreen.operators.lookups import ARRIVAL_ORDER, FETCH_ORDER, good_lookups, parse_feed
 from peerscreen.operators.metrics import METRICS, payload_metrics
-from peerscreen.scaling.ordering import Total, last_by, running, runs_of_equal, slice_groups
+from peerscreen.scaling.joins import attach
+from peerscreen.scaling.ordering import last_by
+from peerscreen.scaling.sequences import Total, running, runs_of_equal
 from peerscreen.scaling.trailing import trailing_figures
 
 _TICKER = ("ticker",)
@@ -31,8 +33,7 @@ def failure_streaks(feed: DataFrame, min_length: int = 3) -> DataFrame:
     lookups = parse_feed(feed).select("ticker", *FETCH_ORDER, "outcome").distinct()
     is_good = F.col("outcome") == "good"
     recovery = {"recovery": Total.min(F.when(is_good, F.struct(*FETCH_ORDER)))}
-    sliced = slice_groups(lookups, _TICKER, FETCH_ORDER)
-    unusable = running(sliced, _TICKER, FETCH_ORDER, recovery, backwards=True).where(~is_good)
+    unusable = running(lookups, _TICKER, FETCH_ORDER, recovery, backwards=True).where(~is_good)
     streaks = unusable.groupBy("ticker", "recovery").agg(
         F.min(F.struct(*FETCH_ORDER)).alias("first"),
         F.max("fetched_at").alias("ended_at"),
@@ -87,14 +88,16 @@ def last_accepted(readings: DataFrame) -> DataFrame:
     return last_by(readings.withColumn("standing", _standing()), _TICKER, ["standing"]).drop("standing")
 
 
-def pe_crossings(readings: DataFrame, threshold: float) -> DataFrame:
+def pe_crossings(readings: DataFrame, remembered: DataFrame, threshold: float) -> DataFrame:
     """The accepted readings that lie on the other side of ``threshold`` from the one before.
 
     Readings are taken in order of arrival, and one is accepted if it was fetched later than all
     before it. Copies and readings that were overtaken on the way are thereby ignored.
+    ``remembered`` has each ticker's ``last_accepted`` of earlier readings.
     """
-    accepted = {"accepted": Total.max(_standing())}
-    rows = running(slice_groups(readings, _TICKER, ARRIVAL_ORDER), _TICKER, ARRIVAL_ORDER, accepted)
+    rows = running(readings, _TICKER, ARRIVAL_ORDER, {"accepted": Total.max(_standing())})
+    rows = attach(rows, remembered.select("ticker", _standing().alias("remembered")), _TICKER, "left")
+    rows = rows.withColumn("accepted", F.greatest("accepted", "remembered"))
     is_below, was_below = F.col("pe") < threshold, F.col("accepted.pe") < threshold
     return rows.where((F.col("fetched_at") > F.col("accepted.fetched_at")) & (is_below != was_below)).select(
         "fetch_id",

@@ -64,7 +64,10 @@ class RunConfig:
             "strategies": lambda items: tuple(Strategy(**item) for item in items),
             "reports": lambda names: ReportNames(**names),
         }
-        return cls(**{key: nested[key](value) if key in nested else value for key, value in settings.items()})
+        try:
+            return cls(**{key: nested[key](value) if key in nested else value for key, value in settings.items()})
+        except TypeError as problem:
+            raise ValueError(f"Missing or unknown settings: {problem}") from problem
 
     @property
     def registry(self) -> Strategies:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerscreen.functions.dates import Editions
+from peerscreen.functions.text import EXCHANGE_SUFFIX
 from peerscreen.operators import editions, listing
 from peerscreen.runtime import concurrently
 from peerscreen.sources.inputs import read_input
@@ -24,6 +26,29 @@ def read_lines(spark: SparkSession, path: str, listing_format: str = "csv") -> D
     raise ValueError(f"Listing files come as 'csv' or 'lines', not as {listing_format!r}")
 
 
+def read_companies(
+    spark: SparkSession,
+    path: str,
+    listing_format: str = "csv",
+    suffix: str = EXCHANGE_SUFFIX,
+    set_aside: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """The current companies: those of a Parquet ``table``, or of the latest edition of listing files.
+
+    ``set_aside`` is given the files and lines that cannot be used. It is an error if no file can.
+    """
+    if listing_format == "table":
+        return listing.conform(spark.read.parquet(path), suffix)
+    lines = listing.latest_edition(read_lines(spark, path, listing_format))
+    parsed = listing.parse_lines(lines, suffix=suffix).materialized()
+    if set_aside:
+        set_aside(parsed.rejects())
+    if parsed.files.where(F.col("status") == "ok").isEmpty():
+        header = f"{listing.NAME_HEADER!r} and {listing.CODE_HEADER!r}"
+        raise listing.ListingError(f"No file in {path} has a header with {header}")
+    return listing.in_file_order(parsed.companies()).drop("edition", "file_name", "line_no")
+
+
 class ListingArchive:
     """The companies of every edition, beside a quarantine of what could not be used."""
 

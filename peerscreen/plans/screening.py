@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerscreen.operators import listing
-from peerscreen.operators.lookups import FETCH_ORDER, latest_payloads, latest_per_ticker
+from peerscreen.operators.lookups import latest_payloads
 from peerscreen.operators.metrics import company_metrics, payload_metrics
 from peerscreen.operators.screens import run_screens
 from peerscreen.plans.audit import Run, recorded_run
 from peerscreen.plans.config import RunConfig
 from peerscreen.plans.exports import ReportFolder
-from peerscreen.plans.listing_loads import read_lines
+from peerscreen.plans.listing_loads import read_companies
 from peerscreen.plans.snapshot_upkeep import refresh_snapshot
 from peerscreen.runtime import concurrently, materialize, materialize_with
 from peerscreen.sources.inputs import read_input
@@ -49,7 +49,13 @@ def run_screening(spark: SparkSession, config: RunConfig, on_stage: Callable[[st
     """
     with recorded_run(spark, config.out_dir, asdict(config)) as run:
         config.validate()
-        companies = listing.head(_read_companies(spark, config, run), config.max_tickers)
+
+        def quarantine(rejects: DataFrame) -> None:
+            rejects.write.parquet(f"{run.folder}/quarantine")
+            run.outputs.append(f"{run.folder}/quarantine")
+
+        companies = read_companies(spark, config.listing_path, config.listing_format, config.ticker_suffix, quarantine)
+        companies = listing.head(companies, config.max_tickers)
         companies, run.counts["tickers_loaded"] = materialize_with(companies, F.count("*"))
         on_stage(LISTING_LOADED)
 
@@ -58,10 +64,9 @@ def run_screening(spark: SparkSession, config: RunConfig, on_stage: Callable[[st
             store = SnapshotStore(spark, config.snapshot_path, config.cache_seed_path)
             payloads, run.counts["cache_misses"] = refresh_snapshot(store, companies, feed)
             on_stage(SNAPSHOT_SAVED)
-            per_ticker = payload_metrics(payloads, "ticker")
         else:
-            per_ticker = _fetched_metrics(feed, companies if config.max_tickers is not None else None)
-        metrics = materialize(company_metrics(companies, per_ticker))
+            payloads = latest_payloads(feed, companies.select("ticker").distinct())
+        metrics = materialize(company_metrics(companies, payload_metrics(payloads, "ticker")))
         on_stage(METRICS_BUILT)
 
         reports = ReportFolder(spark, run.folder, config.screens, config.reports)
@@ -76,30 +81,3 @@ def run_screening(spark: SparkSession, config: RunConfig, on_stage: Callable[[st
         run.outputs.sort()
         on_stage(REPORTS_WRITTEN)
     return Screening(run, reports, metrics, picks)
-
-
-def _read_companies(spark: SparkSession, config: RunConfig, run: Run) -> DataFrame:
-    """The companies of the latest edition. What cannot be used goes to the run's quarantine."""
-    if config.listing_format == "table":
-        return listing.conform(spark.read.parquet(config.listing_path), config.ticker_suffix)
-    lines = read_lines(spark, config.listing_path, config.listing_format)
-    parsed = listing.parse_lines(listing.latest_edition(lines), suffix=config.ticker_suffix).materialized()
-    parsed.rejects().write.parquet(f"{run.folder}/quarantine")
-    run.outputs.append(f"{run.folder}/quarantine")
-    if parsed.files.where(F.col("status") == "ok").isEmpty():
-        raise listing.ListingError(
-            f"No file in {config.listing_path} has a header with "
-            f"{listing.NAME_HEADER!r} and {listing.CODE_HEADER!r}"
-        )
-    return listing.in_file_order(parsed.companies()).drop("edition", "file_name", "line_no")
-
-
-def _fetched_metrics(feed: DataFrame, few_companies: DataFrame | None) -> DataFrame:
-    """The metrics of each ticker's last lookup.
-
-    For a few companies their lookups are picked out first. For the whole market that would remove
-    next to nothing, so payloads are parsed first instead, which keeps them out of the shuffle.
-    """
-    if few_companies is not None:
-        return payload_metrics(latest_payloads(feed, few_companies.select("ticker").distinct()), "ticker")
-    return latest_per_ticker(payload_metrics(feed, "ticker", *FETCH_ORDER))

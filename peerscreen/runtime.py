@@ -27,6 +27,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # A run is many short stages, so planning and compiling them is worth keeping cheap.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }

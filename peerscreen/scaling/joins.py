@@ -1,7 +1,8 @@
-"""Looking up one row per key for a table whose keys may be very unevenly spread."""
+"""Joins to a table with one row per key, from a table whose keys may be very unevenly spread."""
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,16 @@ HOT_KEY_SHARE = 0.002
 
 _SALT = "_salt"
 
+_sizes: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
+
+
+def measured(lookup: DataFrame) -> DataFrame:
+    """Materialize a lookup table and note its size, once for all the joins that use it."""
+    if lookup not in _sizes:
+        lookup, size = materialize_with(lookup, F.sum(_row_bytes(lookup)))
+        _sizes[lookup] = size or 0
+    return lookup
+
 
 def attach(
     rows: DataFrame,
@@ -29,16 +40,33 @@ def attach(
     stay where they are. Beyond that both sides are shuffled, with the hot keys of ``rows`` salted.
     ``how`` is one of ``inner``, ``left``, ``left_semi`` and ``left_anti``.
     """
-    lookup, size = materialize_with(lookup, F.sum(_row_bytes(lookup)))
-    if (size or 0) <= broadcast_bytes:
+    lookup = measured(lookup)
+    if _sizes[lookup] <= broadcast_bytes:
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Spare a later shuffle the ``rows`` whose keys are not ``wanted``, if those can be broadcast.
+
+    Otherwise all rows stay, so the caller still has to join them to what it wants.
+    """
+    wanted = measured(wanted)
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if _sizes[wanted] <= BROADCAST_BYTES else rows
+
+
+def without_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` that a possibly much larger ``stored`` table lacks. ``key`` is unique in both."""
+    if not stored.inputFiles():
+        return rows
+    rows = materialize(rows)
+    return rows.join(prefilter(stored.select(key), rows.select(key)), key, "left_anti")
+
+
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys``, with null as a key like any other, keeping the key columns of ``rows``."""
     renamed = {key: f"_other_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{other_key}`" for key, other_key in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -59,19 +87,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     # One pass without a shuffle finds every hot key, among at most 1 / HOT_KEY_SHARE candidates.
     hot = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(fingerprint.isin(hot), partitions).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), n_salts))
+    n_salts = F.when(fingerprint.isin(hot), 2 * partitions).otherwise(1)
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), n_salts).cast("int"))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join_null_safe(salted, copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
-
-
-def without_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The ``rows``, unique in ``key``, that a possibly much larger ``stored`` table does not have.
-
-    A plain anti join would shuffle all stored keys. Here the rows' keys filter them first.
-    """
-    rows = materialize(rows)
-    if not stored.inputFiles():
-        return rows
-    known = attach(stored.select(key), rows.select(key), [key], "left_semi")
-    return attach(rows, known, [key], "left_anti")

@@ -1,4 +1,4 @@
-"""First, last, best and numbered rows of groups, and running totals, without a task per group.
+"""First, last, best and numbered rows of groups, without a task per group.
 
 ``keys`` name the columns that form the groups, and may be empty. ``order`` names columns that sort
 ascending, nulls first, and that together tell a group's rows apart.
@@ -6,19 +6,17 @@ ascending, nulls first, and that together tell a group's rows apart.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerscreen.runtime import materialize
-from peerscreen.scaling.joins import attach, join_null_safe
+from peerscreen.scaling.joins import attach
 
 SLICE = "_slice"
 
 _SEQUENCE = "_sequence"
-_WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
@@ -59,15 +57,6 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) ->
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("long"))
 
 
-def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut the sorted table into even slices, so that a large group spans many of them.
-
-    The ``SLICE`` column numbers the slices in sort order. Spark chooses the cuts from a sample,
-    so the result is materialized to give every later reader the same ones.
-    """
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
-
-
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -97,98 +86,3 @@ def number_slices(rows: DataFrame, keys: Sequence[str], number: str, size: str |
     )
     numbered = attach(rows, offsets, [*keys, SLICE]).withColumn(number, F.col(number) + F.col(_SEQUENCE))
     return numbered.drop(SLICE, _SEQUENCE)
-
-
-class Total(NamedTuple):
-    """A running total: the value, its aggregate, and how two partial results combine."""
-
-    value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-
-    @classmethod
-    def sum(cls, value: Column) -> Total:
-        return cls(value, F.sum, lambda a, b: F.coalesce(a + b, a, b))
-
-    @classmethod
-    def min(cls, value: Column) -> Total:
-        return cls(value, F.min, F.least)
-
-    @classmethod
-    def max(cls, value: Column) -> Total:
-        return cls(value, F.max, F.greatest)
-
-
-def running(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, Total],
-    backwards: bool = False,
-) -> DataFrame:
-    """Add totals over the group's earlier rows, or over its later ones if ``backwards``.
-
-    The row itself is not included, and a total over nothing is null. ``sliced`` comes from
-    ``slice_groups`` with the same keys and order, and may have been filtered since. Each slice gets
-    a window of its own, and what the slices before it add up to is carried in.
-    """
-    direction = F.desc if backwards else F.asc
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy(*keys).orderBy(direction(SLICE)).rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*keys, SLICE).orderBy(*map(direction, order)).rowsBetween(*earlier)
-    carried = {name: f"_carried_{name}" for name in totals}
-
-    carry = (
-        sliced.groupBy(*keys, SLICE)
-        .agg(*[total.aggregate(total.value).alias(name) for name, total in totals.items()])
-        .withColumns({carried[n]: t.aggregate(F.col(n)).over(earlier_slices) for n, t in totals.items()})
-        .withColumn("_continues", F.count("*").over(earlier_slices) > 0)
-        .where("_continues")
-        .select(*keys, SLICE, *carried.values())
-    )
-    local = sliced.withColumns({n: t.aggregate(t.value).over(earlier_rows) for n, t in totals.items()})
-    # Only one group can cross a cut between slices, so `carry` has fewer rows than there are slices.
-    return (
-        join_null_safe(local, F.broadcast(carry), [*keys, SLICE], "left")
-        .withColumns({n: t.combine(F.col(n), F.col(carried[n])) for n, t in totals.items()})
-        .drop(*carried.values())
-    )
-
-
-def runs_of_equal(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    """The first row of each run of equal ``values``, with ``run_length`` and ``next_start``.
-
-    ``next_start`` holds the ``order`` columns of the next run's first row. Runs are found within
-    each slice. Only a slice's first and last run can go on in another, so only these are merged
-    per group, which is at most two rows for each slice.
-    """
-    next_start = F.lit(None).cast(rows.select(*order).schema)
-    single = slice_groups(rows, keys, order).withColumns({"run_length": F.lit(1), "next_start": next_start})
-    local = materialize(_merge_runs(single, [*keys, SLICE], order, values))
-    stitched = _merge_runs(local.where("_at_edge"), keys, order, values)
-    return local.where(~F.col("_at_edge")).unionByName(stitched).drop(SLICE, "_at_edge")
-
-
-def _merge_runs(runs: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Merge equal runs that follow each other. A run with a ``next_start`` is known to end there."""
-    in_order = Window.partitionBy(*keys).orderBy(*order)
-    state = F.struct(*values)
-    continues = F.lag(state).over(in_order).eqNullSafe(state) & F.lag("next_start").over(in_order).isNull()
-    marked = runs.withColumns(
-        {
-            "_starts": ~continues,
-            "_before": F.sum("run_length").over(in_order) - F.col("run_length"),
-            "_all": F.sum("run_length").over(in_order.rowsBetween(*_WHOLE_GROUP)),
-            "_previous_ends": F.coalesce(F.lag("next_start").over(in_order), F.struct(*order)),
-        }
-    )
-    merged = marked.where("_starts").withColumns(
-        {
-            "run_length": F.coalesce(F.lead("_before").over(in_order), "_all") - F.col("_before"),
-            "next_start": F.lead("_previous_ends").over(in_order),
-        }
-    )
-    at_edge = (F.col("_before") == 0) | F.col("next_start").isNull()
-    return merged.withColumn("_at_edge", at_edge).drop("_starts", "_before", "_all", "_previous_ends")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from peerscreen.runtime import materialize
 from peerscreen.scaling.joins import attach
-from peerscreen.scaling.ordering import Total, number_rows, running, slice_groups
+from peerscreen.scaling.ordering import number_rows
+from peerscreen.scaling.sequences import Total, running
 
 
 def skyline(rows: DataFrame, key: str, costs: tuple[str, str, str], scores: Sequence[Column]) -> DataFrame:
@@ -50,5 +51,5 @@ def _beaten(points: DataFrame, key: str, costs: tuple[str, str, str]) -> DataFra
     )
     keys, order = [key, "_level", "_block"], [y, "_place"]
     least_in_front = {"_least": Total.min(F.when(F.col("_front"), F.col(z)))}
-    swept = running(slice_groups(blocks, keys, order), keys, order, least_in_front)
+    swept = running(blocks, keys, order, least_in_front)
     return swept.where(~F.col("_front") & (F.col("_least") <= F.col(z))).select(key, *costs).distinct()

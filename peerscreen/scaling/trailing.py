@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerscreen.runtime import materialize
-from peerscreen.scaling.joins import attach
-from peerscreen.scaling.ordering import Total, running, slice_groups
+from peerscreen.scaling.joins import attach, measured
+from peerscreen.scaling.sequences import Total, running
 
 MAX_SLIDING_ROWS = 256
 
@@ -26,7 +26,7 @@ def trailing_figures(
     ``time`` is a column of integers, and both ends of the span are included.
     """
     rows = materialize(rows)
-    busy = materialize(rows.groupBy(key).count().where(F.col("count") > max_sliding).select(key))
+    busy = measured(rows.groupBy(key).count().where(F.col("count") > max_sliding).select(key))
     figures = {"n": F.count(value), "total": F.sum(value), "low": F.min(value), "high": F.max(value)}
 
     frame = Window.partitionBy(key).orderBy(time).rangeBetween(-span, 0)
@@ -65,8 +65,8 @@ def _by_blocks(instants: DataFrame, key: str, time: str, span: int) -> DataFrame
     )
     keys, order = [key, "_start", "_ahead"], ["_distance", "_only_asks"]
     totals = {name: kind(F.col(name)) for name, kind in _FIGURES.items()}
-    sliced = slice_groups(instants.select(key, time, F.inline(steps)), keys, order)
-    swept = running(sliced, keys, order, {f"_earlier_{name}": total for name, total in totals.items()})
+    earlier = {f"_earlier_{name}": total for name, total in totals.items()}
+    swept = running(instants.select(key, time, F.inline(steps)), keys, order, earlier)
     halves = swept.where(F.col("_ahead") | F.col("_only_asks"))
     return halves.groupBy(key, time).agg(
         *[t.aggregate(t.combine(t.value, F.col(f"_earlier_{n}"))).alias(n) for n, t in totals.items()]

@@ -23,7 +23,17 @@ SCHEMAS = {
 
 def read_input(spark: SparkSession, kind: str, path: str) -> DataFrame:
     """A Parquet file or folder holding one of the ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[kind]).parquet(path)
+    rows = spark.read.schema(SCHEMAS[kind]).parquet(path)
+    return spread(rows, "fetch_id") if kind == "payload_feed" else rows
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal out a scan whose splits would leave most cores idle, as parsing costs far more than reading.
+
+    A large table has splits enough, and one of a single split is too small to gain anything.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 1 < scan.rdd.getNumPartitions() <= cores // 2 else scan
 
 
 @dataclass(frozen=True)

@@ -9,8 +9,8 @@ from pyspark.sql.types import LongType, MapType, StringType, StructType
 from peerscreen.functions import json_text
 from peerscreen.runtime import literal_table
 from peerscreen.sources.folders import Location
-from peerscreen.sources.inputs import SCHEMAS
-from peerscreen.sources.stored import ReplacedTable
+from peerscreen.sources.inputs import SCHEMAS, spread
+from peerscreen.sources.stored import ReplacedTable, VersionedFolder
 
 SNAPSHOT_SCHEMA = "ticker string, info_json string"
 
@@ -27,8 +27,9 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
     A missing snapshot is empty, but a corrupt one is an error: its payloads cannot be had again.
     Nested payloads are encoded as JSON text. Without a ``row_ord`` column, the order of the rows in
-    their files stands for the order of writing.
+    their files stands for the order of writing. Of a ``SnapshotStore``, the current version is read.
     """
+    path = VersionedFolder(spark, path).current_folder() or path
     if not Location(spark, path).children():
         return literal_table(spark, [], SCHEMAS["payload_cache"])
     reader = spark.read.option("ignoreCorruptFiles", False)
@@ -46,7 +47,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     row_ord = F.col("row_ord") if ordered else F.struct("_metadata.file_path", "_metadata.row_index")
     text = F.col(payload) if isinstance(found[payload], StringType) else json_text.encode(F.col(payload))
     rows = reader.schema(schema).parquet(path)
-    return rows.select(row_ord.alias("row_ord"), "ticker", text.alias("info_json"))
+    return spread(rows.select(row_ord.alias("row_ord"), "ticker", text.alias("info_json")), "ticker")
 
 
 class SnapshotStore(ReplacedTable):

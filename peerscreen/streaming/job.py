@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from peerscreen.sources.folders import Location
-from peerscreen.sources.inputs import SCHEMAS
+from peerscreen.sources.inputs import SCHEMAS, spread
 from peerscreen.sources.listing_files import FILE_OPTIONS, locate_lines
 
 
@@ -54,7 +54,11 @@ class StreamJob(ABC):
         """Take up new input ``every`` interval, such as ``"1 minute"``, or else only what is there."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/progress")
-        return writer.foreachBatch(self.process).trigger(**trigger).start()
+
+        def process(batch: DataFrame, number: int) -> None:
+            self.process(spread(batch, "fetch_id") if "fetch_id" in batch.columns else batch, number)
+
+        return writer.foreachBatch(process).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, and stop."""

@@ -13,7 +13,7 @@ from peerscreen.operators.screens import run_screens
 from peerscreen.operators.strategies import BUILT_IN, DEFAULT_SCREENS, ScreenSpec, Strategies
 from peerscreen.operators.timelines import last_accepted, pe_crossings, pe_readings
 from peerscreen.runtime import concurrently, materialize, materialize_with
-from peerscreen.scaling.joins import attach, without_stored
+from peerscreen.scaling.joins import attach, prefilter, without_stored
 from peerscreen.scaling.ordering import first_by, last_by
 from peerscreen.sources.inputs import SCHEMAS
 from peerscreen.sources.stored import AppendedTable, ReplacedTable, UpsertedTable
@@ -134,6 +134,6 @@ class PeAlerts(StreamJob):
     def process(self, batch: DataFrame, number: int) -> None:
         readings = materialize(pe_readings(batch))
         newest = materialize(last_accepted(readings))
-        remembered = attach(self._accepted.read(before=number), newest.select("ticker"), ["ticker"], "left_semi")
-        self.alerts.append(pe_crossings(readings.unionByName(remembered), self._threshold), number)
+        remembered = prefilter(self._accepted.read(before=number), newest.select("ticker"))
+        self.alerts.append(pe_crossings(readings, remembered, self._threshold), number)
         self._accepted.upsert(newest, number)

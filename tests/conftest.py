@@ -48,6 +48,11 @@ def awkward_dir(tmp_path_factory):
     return write_market(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=7))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_market(tmp_path_factory.mktemp("empty"))

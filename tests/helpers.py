@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results."""
 
+import csv
 import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -9,6 +10,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests import plain
+
 TEXT, LONG, DOUBLE, INSTANT = pa.string(), pa.int64(), pa.float64(), pa.timestamp("us", "UTC")
 
 _INFO = pa.struct(
@@ -61,6 +64,35 @@ def read_table(data_dir, kind):
     return pq.read_table(f"{data_dir}/{kind}.parquet").to_pylist()
 
 
+def write_file(path, text):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return str(path)
+
+
+def listing_files(data_dir):
+    """The text of each file in a table of lines, by ``<edition>/<file name>``."""
+    files = {}
+    for line in sorted(read_table(data_dir, "listing_lines"), key=lambda line: line["line_no"]):
+        name = f"{line['edition']}/{line['file_name']}"
+        files[name] = files.get(name, "") + line["line_text"] + "\n"
+    return files
+
+
+def read_csv(folder):
+    """The header and the records of a report, read by Python's own CSV parser."""
+    parts = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            parts.append(list(csv.reader(file, strict=True)))
+    assert all(part[0] == parts[0][0] for part in parts)
+    return parts[0][0], [record for part in parts for record in part[1:]]
+
+
+def contents(folder):
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def records(frame):
     return frame.toArrow().to_pylist()
 
@@ -86,6 +118,14 @@ def assert_rows(frame, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_payload_rows(frame, expected):
+    """The rows are those of a dict by first column, with ``info_json`` compared as a strict JSON value."""
+    rows = [tuple((row | {"info_json": plain.read_strictly(row["info_json"])}).values()) for row in records(frame)]
+    assert len(rows) == len(expected)
+    for key, *values in rows:
+        assert tuple(values) == expected[key], f"{key}: {values} != {expected[key]}"
+
+
 def assert_matches_sql(frame, sql, data_dir):
     expected = run_sql(sql, data_dir)
     assert frame.columns == expected.column_names, f"{frame.columns} != {expected.column_names}"
