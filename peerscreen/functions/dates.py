@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,4 +44,7 @@ class Editions:
 
     def count_before(self, day: Column) -> Column:
         """How many editions precede ``day``, which is the index of the first one that does not."""
-        return F.size(F.filter(self.array, lambda edition: edition < day))
+        first, last = (self.days[0], self.days[-1]) if self.days else (date.min, date.min)
+        by_day = [bisect_left(self.days, first + timedelta(offset)) for offset in range((last - first).days + 1)]
+        offset = F.greatest(F.date_diff(day, F.lit(first.isoformat()).cast("date")), F.lit(0))
+        return F.coalesce(F.get(F.from_json(F.lit(str(by_day)), "array<int>"), offset), F.lit(len(self.days)))

@@ -46,13 +46,14 @@ _PLAIN = r'"[A-HJ-MO-Za-hj-mo-z][^"\\]*+"[:, ]*+|-?\d[\d.]{0,99}+[,}\]] ?+'
 _HARMLESS = rf'{_PLAIN}|[^"\dNI-]++|(?!{_WORD_VALUE}){_STRING}|(?!{_LARGE_NUMBER})-?\d[\d.]*+'
 
 
-def parse_object(text: Column, keys: Sequence[str] | None = None) -> Column:
+def parse_object(text: Column, keys: Sequence[str] | None = None, tagged: bool = False) -> Column:
     """The top-level members of a readable text; null for any other text.
 
     The result is a struct of ``keys``, or a map of all members if none are named. Strings arrive
-    unescaped, other values as JSON text.
+    unescaped and other values as JSON text, so ``"true"`` and ``true`` look alike unless strings
+    are ``tagged``; see ``tagged_string``.
     """
-    return _parse_whole(text, _ALL_MEMBERS if keys is None else _struct_of(keys, "string"))
+    return _parse_whole(text, _ALL_MEMBERS if keys is None else _struct_of(keys, "string"), tagged)
 
 
 def parse_numbers(text: Column, keys: Sequence[str]) -> Column:
@@ -72,7 +73,7 @@ def parse_numbers(text: Column, keys: Sequence[str]) -> Column:
         return F.coalesce(decimal, other)
 
     plain = _let(_parse_whole(text, _struct_of(keys, "double")), values)
-    return F.coalesce(plain, F.transform(_let(parse_object(tag_strings(text), keys), values), number))
+    return F.coalesce(plain, F.transform(_let(parse_object(text, keys, tagged=True), values), number))
 
 
 def _struct_of(keys: Sequence[str], value_type: str) -> str:
@@ -84,13 +85,14 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _parse_whole(text: Column, members: str) -> Column:
+def _parse_whole(text: Column, members: str, tagged: bool = False) -> Column:
     """A text as the struct or map type ``members``; null unless it is readable and fits the type.
 
     ``from_json`` alone ignores whatever follows the first object and salvages parts of broken ones.
     So the text is put in a list before an end mark, which has to come out as the second element.
     """
-    wrapped = F.concat(F.lit(f'{{"{_START_MARK}":['), text, F.lit(f',{{"{_END_MARK}":0}}]}}'))
+    body = _tag_strings(text) if tagged else text
+    wrapped = F.concat(F.lit(f'{{"{_START_MARK}":['), body, F.lit(f',{{"{_END_MARK}":0}}]}}'))
     parsed = F.from_json(wrapped, f"{_START_MARK} array<{members}>, corrupt string", _STRICT)
 
     def unwrap(envelope: Column) -> Column:
@@ -122,7 +124,7 @@ def count_keys(members: Column) -> Column:
     return F.coalesce(F.array_size(F.array_distinct(F.map_keys(members))), F.lit(0)).cast("long")
 
 
-def last_entries(members: Column) -> Column:
+def _last_entries(members: Column) -> Column:
     """The ``(key, value)`` entries of a map from ``parse_object``, one per key: the last."""
     keys, entries = F.map_keys(members), F.map_entries(members)
     unrepeated = F.filter(
@@ -131,14 +133,14 @@ def last_entries(members: Column) -> Column:
     return F.when(count_keys(members) == F.size(keys), entries).otherwise(unrepeated)
 
 
-def tag_strings(text: Column) -> Column:
-    """Mark the start of every string value, so that its type still shows after ``parse_object``."""
+def _tag_strings(text: Column) -> Column:
+    """Put a tag at the start of every string that is a value and not a key."""
     up_to_value = rf'\G(?:[^"]++|{_STRING}\s*+:)*+"'
     return F.regexp_replace(text, f'({up_to_value})({_STRING_BODY}")', rf"$1\{_STRING_TAG}$2")
 
 
 def tagged_string(raw: Column) -> Column:
-    """The content of a member of a tagged text if it is a string, else null."""
+    """The content of a member that was parsed with ``tagged`` strings if it is one, else null."""
     return F.when(raw.startswith(_STRING_TAG), F.substr(raw, F.lit(2)))
 
 
@@ -157,7 +159,7 @@ def typed_keys(text: Column) -> Column:
         )
         return F.struct(entry["key"].alias("key"), json_type.alias("type"))
 
-    return F.transform(_let(parse_object(tag_strings(text)), last_entries), typed)
+    return F.transform(_let(parse_object(text, tagged=True), _last_entries), typed)
 
 
 def shape(text: Column) -> Column:
@@ -197,11 +199,11 @@ def count_nulled(pieces: Column) -> Column:
 
 def _count_live_gaps(pieces: Column) -> Column:
     """Fill the gaps with an untagged string, and unpack the text level by level to see which remain."""
-    text = F.array_join(F.transform(pieces, lambda piece: tag_strings(piece)), "", '"gap"')
+    text = F.array_join(F.transform(pieces, _tag_strings), "", '"gap"')
 
     def unpack(value: Column) -> Column:
         return (
-            F.when(value.startswith("{"), last_entries(F.from_json(value, _ALL_MEMBERS))["value"])
+            F.when(value.startswith("{"), _last_entries(F.from_json(value, _ALL_MEMBERS))["value"])
             .when(value.startswith("["), F.from_json(value, "array<string>"))
             .otherwise(F.array(value))
         )

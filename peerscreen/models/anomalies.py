@@ -2,16 +2,18 @@
 
 Price, size, earnings, P/E, yield and dividend are tied by products, so their logarithms lie close
 to a few planes. A Gaussian over the logarithms learns these ties without being told them. Each
-figure of a payload is then compared with what the payload's other figures predict for it.
+figure of a payload is then compared with what the payload's other figures predict for it. A fault
+that the provider carried into all derived figures leaves them consistent, so each figure is also
+compared with the market as a whole.
 """
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerscreen.operators.lookups import DIVIDEND_RATE, PRICE, good_lookups, latest_per_ticker
@@ -31,10 +33,11 @@ _EM_STEPS = 100
 def score_payloads(feed: DataFrame, threshold: float = 4.5) -> DataFrame:
     """Score every usable lookup by its worst-fitting figure, in standard deviations.
 
-    ``suspect`` names that figure, ``observed`` is its value and ``expected`` what the others imply.
-    Beyond ``threshold``, ``fault`` is ``wrong_unit`` if the two differ by about a power of ten from
-    100 up, and else ``inconsistent``. The model learns from one lookup per ticker, so that a busy
-    ticker cannot shape it, and is fitted again without the lookups that it finds at fault.
+    ``suspect`` names that figure, with its ``observed`` and its ``expected`` value. Beyond
+    ``threshold``, ``fault`` is ``extreme`` if it is far from the market. If it is far from what the
+    other figures imply, ``fault`` is ``wrong_unit`` for about a power of ten from 100 up, and else
+    ``inconsistent``. The model learns from one lookup per ticker, so that a busy ticker cannot shape
+    it, and is fitted again without the lookups that it finds at fault.
     """
     lookups = good_lookups(feed, PRICE | DIVIDEND_RATE).select("fetch_id", "ticker", "fetched_at", *FIGURES)
     lookups = _with_logs(materialize(lookups.distinct()))
@@ -43,10 +46,11 @@ def score_payloads(feed: DataFrame, threshold: float = 4.5) -> DataFrame:
     for _ in range(_REFITS):
         model = _Gaussian.fit(model.with_worst(training).where(F.col("worst.score") <= threshold))
 
-    score, observed = F.coalesce("worst.score", F.lit(0.0)), F.col("worst.observed")
+    score, observed = F.col("worst.score"), F.get(F.array(*FIGURES), "worst.figure")
     decades = F.abs("worst.excess") / float(np.log(10))
     is_unit_step = (decades > 1.75) & (F.abs(decades - F.round(decades)) < 0.25)
-    fault = F.when(score > threshold, F.when(is_unit_step, "wrong_unit").otherwise("inconsistent"))
+    kind = F.when(F.col("worst.against_market"), "extreme").when(is_unit_step, "wrong_unit").otherwise("inconsistent")
+    fault = F.when(score > threshold, kind)
     return model.with_worst(lookups).select(
         "fetch_id",
         "ticker",
@@ -54,15 +58,15 @@ def score_payloads(feed: DataFrame, threshold: float = 4.5) -> DataFrame:
         score.alias("anomaly_score"),
         fault.isNotNull().alias("is_anomaly"),
         fault.alias("fault"),
-        "worst.suspect",
-        observed,
+        F.get(F.lit(list(FIGURES)), "worst.figure").alias("suspect"),
+        observed.alias("observed"),
         (observed * F.exp(-F.col("worst.excess"))).alias("expected"),
     )
 
 
 def _with_logs(lookups: DataFrame) -> DataFrame:
-    """Add ``x0`` to ``x5``, the logarithms of the figures' sizes, and a bit mask of those present."""
-    logs = {f"x{i}": F.log(F.abs(figure)) for i, figure in enumerate(FIGURES)}
+    """Add ``x0`` to ``x5``, the logarithms of the positive figures, and a bit mask of those present."""
+    logs = {f"x{i}": F.log(figure) for i, figure in enumerate(FIGURES)}
     pattern = " + ".join(f"if(x{i} IS NULL, 0, {1 << i})" for i in range(_SIZE))
     return lookups.withColumns(logs).withColumn("pattern", F.expr(pattern))
 
@@ -78,7 +82,7 @@ class _Gaussian:
         terms = [*(f"coalesce(x{i}, 0d)" for i in range(_SIZE)), "1d"]
         sums = [f"sum({terms[i]} * {terms[j]})" for i, j in zip(*np.triu_indices(_SIZE + 1))]
         found = rows.groupBy("pattern").agg(F.expr(f"array({', '.join(sums)})").alias("moments")).collect()
-        moments = {row["pattern"]: _symmetric(row) for row in found}
+        moments = {row["pattern"]: _symmetric(row["moments"]) for row in found}
         model = cls(np.zeros(_SIZE), np.eye(_SIZE))
         if moments:
             counts = sum(_present(pattern) * m[-1, -1] for pattern, m in moments.items())
@@ -108,26 +112,36 @@ class _Gaussian:
         return precision
 
     def with_worst(self, rows: DataFrame) -> DataFrame:
-        """Add ``worst``: the figure farthest from its prediction, with ``excess`` as a log ratio."""
-        table = json.dumps([self._precision(pattern).tolist() for pattern in range(2**_SIZE)])
-        precision = F.from_json(F.lit(table), "array<array<array<double>>>")[F.col("pattern")]
-
-        def misfit(i: int) -> Column:
-            pull = " + ".join(f"p[{i}][{j}] * coalesce(x{j} - {m}d, 0d)" for j, m in enumerate(self.mean))
-            return F.expr(
-                f"if(x{i} IS NULL, NULL, named_struct('score', abs({pull}) / sqrt(p[{i}][{i}]), "
-                f"'suspect', '{FIGURES[i]}', 'observed', {FIGURES[i]}, 'excess', ({pull}) / p[{i}][{i}]))"
+        """Add ``worst``: the ``figure`` farthest from its prediction, with ``excess`` as a log ratio."""
+        mean, variance = self.mean, np.diag(self.covariance) + TOLERANCE**2
+        precisions = np.array([self._precision(pattern) for pattern in range(2**_SIZE)])
+
+        @F.pandas_udf("against_market boolean, figure int, score double, excess double")
+        def worst(batch: pd.DataFrame) -> pd.DataFrame:
+            precision = precisions[batch.pop("pattern")]
+            certainty = np.einsum("nii->ni", precision)
+            over_market = np.nan_to_num(batch.to_numpy() - mean)
+            over_others = np.einsum("nij,nj->ni", precision, over_market) / np.where(certainty > 0, certainty, 1)
+            excess = np.hstack([over_others, over_market])
+            score = np.abs(np.hstack([over_others * np.sqrt(certainty), over_market / np.sqrt(variance)]))
+            row, column = np.arange(len(batch)), score.argmax(axis=1)
+            return pd.DataFrame(
+                {
+                    "against_market": column >= _SIZE,
+                    "figure": pd.Series(column % _SIZE, dtype="Int32").where(certainty.any(axis=1)),
+                    "score": score[row, column],
+                    "excess": excess[row, column],
+                }
             )
 
-        worst = F.greatest(*map(misfit, range(_SIZE)))
-        return with_column_once(rows.withColumn("p", precision), "worst", worst).drop("p")
+        return with_column_once(rows, "worst", worst(F.struct("pattern", *[f"x{i}" for i in range(_SIZE)])))
 
 
 def _present(pattern: int) -> np.ndarray:
     return (pattern >> np.arange(_SIZE)) & 1 == 1
 
 
-def _symmetric(row: Row) -> np.ndarray:
+def _symmetric(upper_triangle: list[float]) -> np.ndarray:
     upper = np.zeros((_SIZE + 1, _SIZE + 1))
-    upper[np.triu_indices(_SIZE + 1)] = row["moments"]
+    upper[np.triu_indices(_SIZE + 1)] = upper_triangle
     return upper + np.triu(upper, 1).T

@@ -35,10 +35,12 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``unreadable`` and nothing else.
     """
     top_keys = list(dict.fromkeys(path.partition(".")[0] for path, _ in RECORD_SCHEMA.values()))
-    members = json_text.parse_object(json_text.tag_strings(F.col("record_json")), top_keys)
-    columns = {name: _typed(_member(path), kind) for name, (path, kind) in RECORD_SCHEMA.items()}
+    members = json_text.parse_object(F.col("record_json"), top_keys, tagged=True)
+    raw = F.struct(*[_member(path).alias(name) for name, (path, _) in RECORD_SCHEMA.items()])
+    parsed = with_column_once(with_column_once(records, "members", members), "raw", raw)
+    columns = {name: _typed(F.col("raw")[name], kind) for name, (_, kind) in RECORD_SCHEMA.items()}
     columns["status"] = F.when(F.col("members").isNull(), "unreadable").otherwise(columns["status"])
-    return with_column_once(records, "members", members).withColumns(columns).select("run_id", *columns)
+    return parsed.withColumns(columns).select("run_id", *columns)
 
 
 def _member(path: str) -> Column:

@@ -144,11 +144,15 @@ def test_a_figure_in_the_wrong_unit_is_found_and_named(spark, tmp_path):
         if fetch_id % 100 == 0:
             faults[fetch_id] = rng.choice(list(keys))
             payload[keys[faults[fetch_id]]] *= 1000 if faults[fetch_id] == "market_cap" else 100
+        elif fetch_id == 50:
+            factors = {"currentPrice": 0.01, "trailingPE": 0.01, "marketCap": 0.01, "dividendYield": 100}
+            payload |= {key: payload[key] * factor for key, factor in factors.items()}
         elif fetch_id % 2:
             payload = dict(rng.sample(list(payload.items()), 4))
         feed.append((fetch_id, f"T{fetch_id}", at(0), at(0), None, json.dumps(payload)))
     rows = records(anomalies.score_payloads(Market(spark, write_market(tmp_path, payload_feed=feed * 2)).feed()))
     flagged = {row["fetch_id"]: row for row in rows if row["is_anomaly"]}
+    assert flagged.pop(50)["fault"] == "extreme"
     assert len(rows) == len(feed) and flagged.keys() == faults.keys()
     for fetch_id, figure in faults.items():
         row = flagged[fetch_id]
