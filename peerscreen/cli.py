@@ -26,11 +26,12 @@ from peerscreen.sources.snapshots import SnapshotStore, read_snapshot
 from peerscreen.streaming.job import stream_input, stream_listing_files
 from peerscreen.streaming.listings import ListingMaster
 from peerscreen.streaming.market import IndustryDaily, LatestMetrics, LiveScreen, PeAlerts
-from peerscreen.streaming.payloads import PayloadIngest, SnapshotFill
+from peerscreen.streaming.payloads import PayloadIngest, ProviderHealth, SnapshotFill
 
 STREAM_JOBS = {
     "payload-ingest": PayloadIngest,
     "snapshot-fill": SnapshotFill,
+    "provider-health": ProviderHealth,
     "latest-metrics": LatestMetrics,
     "industry-daily": IndustryDaily,
     "live-screen": LiveScreen,
@@ -103,9 +104,9 @@ def _stream(args: Namespace) -> None:
     if job_type is SnapshotFill and args.seed:
         job.seed(read_snapshot(spark, args.seed))
     if job_type is ListingMaster:
-        source = stream_listing_files(spark, args.source, args.files_per_batch)
+        source = stream_listing_files(spark, args.source, args.batch_bytes)
     else:
-        source = stream_input(spark, "payload_feed", args.source, args.files_per_batch)
+        source = stream_input(spark, "payload_feed", args.source, args.batch_bytes)
     job.start(source, args.every).awaitTermination()
 
 
@@ -184,7 +185,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--source", required=True, help="the folder in which feed or listing files land")
     stream.add_argument("--out", required=True, help="the folder of the job's tables and progress")
     stream.add_argument("--every", help="an interval such as '1 minute'; without it, catch up and stop")
-    stream.add_argument("--files-per-batch", type=int, help="the most files to take up at once")
+    stream.add_argument("--batch-bytes", type=int, help="take up whole files up to this size at once")
     stream.add_argument("--seed", help="for snapshot-fill: a snapshot to start from")
     add_listing(stream, required=False)
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from peerscreen.functions import json_text
 from peerscreen.operators.lookups import FETCH_ORDER, latest_payloads, latest_per_ticker, parse_feed
-from peerscreen.operators.metrics import METRICS, payload_metrics
-from peerscreen.runtime import materialize_with
-from peerscreen.scaling.joins import attach
-from peerscreen.scaling.ordering import last_by
+from peerscreen.operators.metrics import METRICS, metric_value, payload_metrics, with_info
+from peerscreen.runtime import materialize, materialize_with
+from peerscreen.scaling.joins import attach, prefilter
+from peerscreen.scaling.ordering import last_by, number_rows
 from peerscreen.scaling.projection import with_column_once
 
 
@@ -86,6 +86,31 @@ def misses(companies: DataFrame, stored: DataFrame) -> DataFrame:
     return listed.join(hits, "ticker", "left").where(F.col("hit").isNull()).drop("hit")
 
 
+def refetch_queue(companies: DataFrame, stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """The listed tickers without any stored metric, in the order in which to ask for them again.
+
+    A stored ``{}`` never expires, so one failed lookup would keep a company out of the screens for
+    good. ``reason`` is ``not_cached``, ``unreadable`` or ``empty``. Those never asked for come first,
+    then those asked for longest ago, and last those that the provider said it does not know.
+    """
+    reason = F.when(~F.col("info.readable"), "unreadable")
+    reason = reason.when(F.coalesce(*map(metric_value, METRICS)).isNull(), "empty").otherwise("usable")
+    states = last_written(with_info(stored).select("row_ord", "ticker", reason.alias("reason")))
+    listed = companies.select("ticker").dropna().distinct()
+    blank = listed.join(states, "ticker", "left").fillna({"reason": "not_cached"}).where("reason != 'usable'")
+    blank = materialize(blank.select("ticker", "reason"))
+
+    attempts = prefilter(feed.select("ticker", *FETCH_ORDER, "error_type"), blank.select("ticker"))
+    queue = blank.join(latest_per_ticker(attempts), "ticker", "left").select(
+        "ticker",
+        "reason",
+        F.col("fetched_at").alias("last_asked_at"),
+        F.col("error_type").alias("last_error"),
+        F.col("error_type").eqNullSafe("not_found").alias("is_unknown"),
+    )
+    return number_rows(queue, [], ["is_unknown", "last_asked_at", "ticker"], "queue_pos").drop("is_unknown")
+
+
 def extend(companies: DataFrame, stored: DataFrame, feed: DataFrame) -> tuple[DataFrame, int]:
     """The snapshot with the misses inserted as they came, and the number of tickers looked up.
 

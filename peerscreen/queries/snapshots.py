@@ -29,6 +29,12 @@ def snapshot_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.misses(market.companies(), market.stored())
 
 
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed tickers that have no usable stored payload, in the order in which to ask again."""
+    market = Market(spark, data_dir)
+    return snapshot.refetch_queue(market.companies(), market.stored(), market.feed())
+
+
 def listing_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed company with its whole stored payload, if it has one."""
     market = Market(spark, data_dir)

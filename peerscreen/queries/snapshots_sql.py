@@ -13,6 +13,16 @@ SNAPSHOT_MISSES = f"""
 SELECT ticker, min(row_ord) AS first_row_ord, count(*) AS n_listed
 FROM ({TICKER_NORMALIZE}) ANTI JOIN payload_cache USING (ticker) WHERE ticker IS NOT NULL GROUP BY ticker"""
 
+REFETCH_QUEUE = f"""
+SELECT ticker,
+    CASE WHEN row_ord IS NULL THEN 'not_cached' WHEN payload IS NULL THEN 'unreadable' ELSE 'empty' END AS reason,
+    fetched_at AS last_asked_at, error_type AS last_error,
+    row_number() OVER (ORDER BY error_type IS NOT DISTINCT FROM 'not_found', fetched_at NULLS FIRST, ticker)
+        AS queue_pos
+FROM (SELECT DISTINCT ticker FROM ({TICKER_NORMALIZE}) WHERE ticker IS NOT NULL)
+LEFT JOIN ({with_metrics(SNAPSHOT_DEDUP)}) USING (ticker) LEFT JOIN ({latest("FROM payload_feed")}) USING (ticker)
+WHERE coalesce({METRIC_LIST}) IS NULL"""
+
 LISTING_ENRICH = f"""
 SELECT row_ord, ticker, company_name, industry, n_rows IS NOT NULL AS cached, coalesce(info_json, '{{}}') AS info_json
 FROM ({TICKER_NORMALIZE}) LEFT JOIN ({SNAPSHOT_SCAN}) USING (ticker)"""

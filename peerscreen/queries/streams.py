@@ -12,13 +12,13 @@ from peerscreen.runtime import new_workspace
 from peerscreen.streaming.job import stream_input
 from peerscreen.streaming.listings import ListingMaster
 from peerscreen.streaming.market import IndustryDaily, LatestMetrics, LiveScreen, PeAlerts
-from peerscreen.streaming.payloads import PayloadIngest, SnapshotFill
+from peerscreen.streaming.payloads import PayloadIngest, ProviderHealth, SnapshotFill
 
 
 def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each arriving lookup once, as metrics or in quarantine, and list both tables."""
     job = PayloadIngest(spark, new_workspace(spark, "payload-ingest"))
-    job.catch_up(_stream(Market(spark, data_dir), "payload_feed"))
+    job.catch_up(_feed_in_batches(Market(spark, data_dir)))
     good = job.metrics.read().withColumns({"stored_in": F.lit("metrics"), "outcome": F.lit("good")})
     bad = job.quarantine.read().withColumn("stored_in", F.lit("quarantine"))
     stored = good.unionByName(bad, allowMissingColumns=True)
@@ -29,14 +29,14 @@ def stream_snapshot_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the first answer for each new ticker to the snapshot as it arrives."""
     market, job = Market(spark, data_dir), SnapshotFill(spark, new_workspace(spark, "snapshot-fill"))
     job.seed(market.stored())
-    job.catch_up(_stream(market, "payload_feed"))
+    job.catch_up(_backlog(market, "payload_feed"))
     return snapshot.describe(job.read(), ["pe"])
 
 
 def stream_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each ticker's newest usable metrics while lookups arrive out of order."""
     job = LatestMetrics(spark, new_workspace(spark, "latest-metrics"))
-    job.catch_up(_stream(Market(spark, data_dir), "payload_feed"))
+    job.catch_up(_feed_in_batches(Market(spark, data_dir)))
     return job.latest.read()
 
 
@@ -44,7 +44,7 @@ def stream_industry_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily P/E and size figures per industry, setting aside answers over a day late."""
     market = Market(spark, data_dir)
     job = IndustryDaily(spark, new_workspace(spark, "industry-daily"), market.companies())
-    job.catch_up(_stream(market, "payload_feed"))
+    job.catch_up(_feed_in_batches(market))
     return job.read()
 
 
@@ -52,24 +52,37 @@ def stream_live_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep all ten screens current while payloads arrive, and return the last long report."""
     market = Market(spark, data_dir)
     job = LiveScreen(spark, new_workspace(spark, "live-screen"), market.companies())
-    job.catch_up(_stream(market, "payload_feed"))
+    job.catch_up(_feed_in_batches(market))
     return job.report.read()
 
 
 def stream_pe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever a ticker's P/E falls below 10 or climbs back."""
     job = PeAlerts(spark, new_workspace(spark, "pe-alerts"))
-    job.catch_up(_stream(Market(spark, data_dir), "payload_feed"))
+    job.catch_up(_backlog(Market(spark, data_dir), "payload_feed"))
     return job.alerts.read()
 
 
+def stream_provider_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each finished hour how many lookups arrived, failed, were throttled or came late."""
+    job = ProviderHealth(spark, new_workspace(spark, "provider-health"))
+    job.catch_up(_backlog(Market(spark, data_dir), "payload_feed"))
+    return job.hours.read()
+
+
 def stream_listing_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a master table of every ticker ever listed while listing files land."""
     job = ListingMaster(spark, new_workspace(spark, "listing-master"))
-    job.catch_up(_stream(Market(spark, data_dir), "listing_lines"))
+    job.catch_up(_backlog(Market(spark, data_dir), "listing_lines"))
     return job.read()
 
 
-def _stream(market: Market, table: str) -> DataFrame:
-    """A stored table is in no particular order, so its whole backlog is taken as one batch."""
+def _feed_in_batches(market: Market) -> DataFrame:
+    """The feed for a job that takes it in any order, in batches of up to a gigabyte per core."""
+    batch_bytes = 2**30 * market.spark.sparkContext.defaultParallelism
+    return stream_input(market.spark, "payload_feed", market.path("payload_feed"), batch_bytes)
+
+
+def _backlog(market: Market, table: str) -> DataFrame:
+    """A stored table is in no particular order, so a job that needs one gets it as a single batch."""
     return stream_input(market.spark, table, market.path(table))

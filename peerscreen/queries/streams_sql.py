@@ -42,3 +42,10 @@ SELECT ticker, first(company_name ORDER BY edition DESC, file_name, line_no) AS
     min(edition) AS first_edition, max(edition) AS last_edition, count(DISTINCT edition) AS n_editions,
     last_edition = max(last_edition) OVER () AS still_listed
 FROM ({LISTING_INGEST}) WHERE ticker IS NOT NULL GROUP BY ticker"""
+
+STREAM_PROVIDER_HEALTH = """
+SELECT to_timestamp(3600 * floor(epoch(received_at) / 3600)) AS hour_start, count(*) AS n_lookups,
+    count(*) FILTER (info_json IS NULL) AS n_failed, count(*) FILTER (error_type = 'rate_limited') AS n_throttled,
+    count(*) FILTER (received_at > fetched_at + INTERVAL 1 HOUR) AS n_late
+FROM (SELECT DISTINCT * FROM payload_feed) GROUP BY hour_start
+HAVING hour_start + INTERVAL 70 MINUTES <= (SELECT max(received_at) FROM payload_feed)"""

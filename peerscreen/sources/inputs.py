@@ -44,7 +44,7 @@ class DataFolder:
     root: str
 
     def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}.parquet"
+        return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         return read_input(self.spark, name, self.path(name))

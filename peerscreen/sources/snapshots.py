@@ -10,7 +10,7 @@ from peerscreen.functions import json_text
 from peerscreen.runtime import literal_table
 from peerscreen.sources.folders import Location
 from peerscreen.sources.inputs import SCHEMAS, spread
-from peerscreen.sources.stored import ReplacedTable, VersionedFolder
+from peerscreen.sources.stored import ReplacedTable
 
 SNAPSHOT_SCHEMA = "ticker string, info_json string"
 
@@ -29,8 +29,10 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     Nested payloads are encoded as JSON text. Without a ``row_ord`` column, the order of the rows in
     their files stands for the order of writing. Of a ``SnapshotStore``, the current version is read.
     """
-    path = VersionedFolder(spark, path).current_folder() or path
-    if not Location(spark, path).children():
+    children = Location(spark, path).children()
+    if any(name.startswith("version=") for name in children):
+        return SnapshotStore(spark, path).load()
+    if not children:
         return literal_table(spark, [], SCHEMAS["payload_cache"])
     reader = spark.read.option("ignoreCorruptFiles", False)
     try:

@@ -11,8 +11,9 @@ nothing, which makes a replayed batch harmless. A table has one writer at a time
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,16 +73,17 @@ class _Table(VersionedFolder):
         super().__init__(spark, path)
         self._empty = literal_table(spark, [], schema)
 
-    def _write(self, rows: DataFrame, number: int | None, note: str = "") -> None:
-        self.publish(rows.select(*self._empty.columns).write.parquet, number, note)
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._empty.columns)
 
-    def _write_by_day(self, rows: DataFrame, day: str, number: int | None, note: str = "") -> None:
-        # Rebalancing gives a small day one file and splits a large day among several tasks.
-        balanced = rows.select(*self._empty.columns).hint("rebalance", day)
+    def _write(self, rows: DataFrame, number: int | None, note: str = "") -> None:
+        self.publish(self._conformed(rows).write.parquet, number, note)
 
+    def _write_by(self, rows: DataFrame, column: str, number: int | None, note: str = "") -> None:
         def write(version: str) -> None:
-            labelled = balanced.withColumn("version", F.lit(version))
-            labelled.write.mode("append").partitionBy(day, "version").parquet(self.path)
+            # Rebalancing gives a small folder one file and splits a large one among several tasks.
+            labelled = rows.hint("rebalance", column).withColumn("version", F.lit(version))
+            labelled.write.mode("append").partitionBy(column, "version").parquet(self.path)
 
         self._commit(write, number, note)
 
@@ -89,7 +91,7 @@ class _Table(VersionedFolder):
         if not folders:
             return self._empty
         reader = self.spark.read.schema(self._empty.schema).option("basePath", self.path)
-        return reader.option("ignoreCorruptFiles", False).parquet(*folders).select(*self._empty.columns)
+        return self._conformed(reader.option("ignoreCorruptFiles", False).parquet(*folders))
 
 
 class ReplacedTable(_Table):
@@ -112,24 +114,31 @@ class AppendedTable(_Table):
         return self._read([self.folder(version) for version in self.versions(before)])
 
 
-class DailyTable(_Table):
-    """A table that each write adds rows to, with a folder per ``fetch_date``."""
+class DatedTable(_Table):
+    """A table that each write adds rows to, with a folder per ``day`` or ``month`` of ``fetch_date``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, period: Literal["day", "month"]):
+        super().__init__(spark, path, schema)
+        self._period = period
+        self._label_length = len("2025-01-31" if period == "day" else "2025-01")
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        self._write_by_day(rows, "fetch_date", number)
+        label = F.substring(F.col("fetch_date").cast("string"), 1, self._label_length)
+        self._write_by(self._conformed(rows).withColumn(self._period, label), self._period, number)
 
-    def read(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
-        """The rows of the given days, or of all. Folders of other days are not even listed."""
+    def read(self, days: Collection[date] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of the given days, or of all. Folders of other periods are not even listed."""
         committed = {f"version={version}" for version in self.versions(before)}
-        present = set(Location(self.spark, self.path).children()) if committed else set()
-        wanted = present if days is None else {f"fetch_date={day}" for day in days}
-        return self._read(
-            [
-                f"{self.path}/{day}/{version}"
-                for day in sorted(present & wanted)
-                for version in committed.intersection(Location(self.spark, f"{self.path}/{day}").children())
-            ]
-        )
+        periods = set(Location(self.spark, self.path).children()) if committed else set()
+        if days is not None:
+            periods &= {f"{self._period}={str(day)[: self._label_length]}" for day in days}
+        folders = [
+            f"{self.path}/{period}/{version}"
+            for period in sorted(periods)
+            for version in committed.intersection(Location(self.spark, f"{self.path}/{period}").children())
+        ]
+        rows = self._read(folders)
+        return rows.where(F.col("fetch_date").isin(*days)) if days and folders else rows
 
 
 class EditionTable(_Table):
@@ -137,7 +146,7 @@ class EditionTable(_Table):
 
     def replace(self, rows: DataFrame, editions: Iterable[date]) -> None:
         """Make ``rows`` the whole content of ``editions``, even of one that they leave empty."""
-        self._write_by_day(rows, "edition", None, note=" ".join(map(str, editions)))
+        self._write_by(self._conformed(rows), "edition", None, note=" ".join(map(str, editions)))
 
     def editions(self) -> dict[date, str]:
         """Every finished edition, with the version that holds it."""
@@ -175,13 +184,13 @@ class UpsertedTable(_Table):
         if len(live) < self._compact_every:
             self._write(changes, number)
         else:
-            everything = self._read(live).unionByName(changes.select(*self._empty.columns))
+            everything = self._read(live).unionByName(self._conformed(changes))
             self._write(self._merge(everything), number, self._WHOLE)
 
     def read(self, before: int | None = None) -> DataFrame:
         live = self._live_folders(before)
         rows = self._read(live)
-        return self._merge(rows).select(*rows.columns) if len(live) > 1 else rows
+        return self._conformed(self._merge(rows)) if len(live) > 1 else rows
 
     def _live_folders(self, before: int | None) -> list[str]:
         """The newest whole version and the changes since."""

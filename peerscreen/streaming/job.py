@@ -4,8 +4,8 @@ A job keeps its state in its own stored tables and commits to each under the bat
 stop Spark replays the last batch with the same rows; the job reads its state as it was before that
 batch, and the tables that already have the number ignore it.
 
-Spark's state store is not used. Copies and late rows may come at any time, so no watermark could
-expire the state, and it would send all of a busy ticker's rows to one task.
+State per ticker or per lookup is not kept in Spark's state store. It is needed for good, so no
+watermark could expire it, and a stateful operator would send all of a busy ticker's rows to one task.
 """
 
 from __future__ import annotations
@@ -20,23 +20,26 @@ from peerscreen.sources.inputs import SCHEMAS, spread
 from peerscreen.sources.listing_files import FILE_OPTIONS, locate_lines
 
 
-def stream_input(spark: SparkSession, kind: str, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that land in ``path``, oldest first, with a declared schema."""
+def stream_input(spark: SparkSession, kind: str, path: str, batch_bytes: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that land in ``path``, oldest first, with a declared schema.
+
+    A batch takes whole files up to ``batch_bytes``, and at least one; by default all that are there.
+    """
     if Location(spark, path).is_file():
         # A file source wants a folder or a pattern, so the file is named by a pattern.
         folder, _, name = Location(spark, path).uri().rpartition("/")
         path = f"{folder}/{{{name}}}"
-    return _reader(spark, files_per_batch).schema(SCHEMAS[kind]).parquet(path)
+    return _reader(spark, batch_bytes).schema(SCHEMAS[kind]).parquet(path)
 
 
-def stream_listing_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_listing_files(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """A stream of the lines of the CSV files that land in ``folder``; no file spans two batches."""
-    return locate_lines(_reader(spark, files_per_batch).options(**FILE_OPTIONS).text(folder), folder)
+    return locate_lines(_reader(spark, batch_bytes).options(**FILE_OPTIONS).text(folder), folder)
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+def _reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
     reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
 class StreamJob(ABC):

@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerscreen.functions.dates import MICROS_PER_HOUR, utc_day
-from peerscreen.operators.lookups import FETCH_ORDER, good_lookups, latest_per_ticker
+from peerscreen.operators.lookups import FETCH_ORDER, good_lookups, latest_per_ticker, parse_feed
 from peerscreen.operators.metrics import METRICS_SCHEMA, company_metrics
 from peerscreen.operators.reports import LONG_SCHEMA
 from peerscreen.operators.screens import run_screens
 from peerscreen.operators.strategies import BUILT_IN, DEFAULT_SCREENS, ScreenSpec, Strategies
 from peerscreen.operators.timelines import last_accepted, pe_crossings, pe_readings
 from peerscreen.runtime import concurrently, materialize, materialize_with
-from peerscreen.scaling.joins import attach, prefilter, without_stored
+from peerscreen.scaling.joins import attach, measured, prefilter, without_stored
 from peerscreen.scaling.ordering import first_by, last_by
 from peerscreen.sources.inputs import SCHEMAS
-from peerscreen.sources.stored import AppendedTable, ReplacedTable, UpsertedTable
+from peerscreen.sources.stored import AppendedTable, DatedTable, ReplacedTable, UpsertedTable
 from peerscreen.streaming.job import StreamJob
 
 _READING = "ticker string, fetch_id bigint, fetched_at timestamp"
+_ACCEPTED = f"{_READING}, received_at timestamp, pe double"
+_ALERT = "fetch_id bigint, ticker string, fetched_at timestamp, direction string, previous_pe double, pe double"
+_DAILY_READING = f"fetch_date date, industry string, {_READING}, pe double, market_cap double"
+_DAILY_FIGURES = (
+    "fetch_date date, industry string, n_tickers bigint, n_pe bigint, avg_pe double, total_cap double, batch bigint"
+)
 
 
 class LatestMetrics(StreamJob):
@@ -70,44 +76,38 @@ class IndustryDaily(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, companies: DataFrame, max_delay_hours: int = 24):
         super().__init__(spark, folder)
         listed = companies.select("row_ord", "ticker", "industry")
-        self._industries = materialize(first_by(listed, ["ticker"], ["row_ord"]).drop("row_ord"))
+        self._industries = measured(first_by(listed, ["ticker"], ["row_ord"]).drop("row_ord"))
         self._max_delay = max_delay_hours * MICROS_PER_HOUR
-        day = "fetch_date date, industry string"
-        self._readings = AppendedTable(
-            spark, f"{folder}/readings", f"{day}, {_READING}, pe double, market_cap double"
-        )
-        self._figures = UpsertedTable(
-            spark,
-            f"{folder}/figures",
-            f"{day}, n_tickers bigint, n_pe bigint, avg_pe double, total_cap double, batch bigint",
-            merge=lambda figures: last_by(figures, ["fetch_date", "industry"], ["batch"]),
-        )
-        self.late = AppendedTable(spark, f"{folder}/late", SCHEMAS["payload_feed"])
+        self._readings = DatedTable(spark, f"{folder}/readings", _DAILY_READING, "month")
+        self._figures = UpsertedTable(spark, f"{folder}/figures", _DAILY_FIGURES, merge=_newest_figures)
+        self.late = DatedTable(spark, f"{folder}/late", f"{SCHEMAS['payload_feed']}, fetch_date date", "month")
 
     def read(self) -> DataFrame:
         """The figures of every day so far, the unfinished ones included."""
         return self._figures.read().drop("batch")
 
     def process(self, batch: DataFrame, number: int) -> None:
+        dated = batch.withColumn("fetch_date", utc_day(F.col("fetched_at")))
         is_late = F.unix_micros("received_at") - F.unix_micros("fetched_at") > self._max_delay
         concurrently(
             self.spark,
-            lambda: self._set_aside(batch.where(is_late), number),
-            lambda: self._count(batch.where(~is_late), number),
+            lambda: self._set_aside(dated.where(is_late), number),
+            lambda: self._count(dated.where(~is_late), number),
         )
 
     def _set_aside(self, late: DataFrame, number: int) -> None:
-        self.late.append(without_stored(late.distinct(), self.late.read(before=number), "fetch_id"), number)
+        late, days = materialize_with(late.distinct(), F.collect_set("fetch_date"))
+        self.late.append(without_stored(late, self.late.read(days, before=number), "fetch_id"), number)
 
     def _count(self, timely: DataFrame, number: int) -> None:
         ticker_day = ["fetch_date", "ticker"]
-        day = utc_day(F.col("fetched_at")).alias("fetch_date")
-        readings = good_lookups(timely).select(day, "ticker", *FETCH_ORDER, "pe", "market_cap")
-        readings, days = materialize_with(last_by(readings, ticker_day, FETCH_ORDER), F.collect_set("fetch_date"))
+        good = parse_feed(timely, amounts={}).where(F.col("outcome") == "good")
+        readings = last_by(good.select(*ticker_day, *FETCH_ORDER, "pe", "market_cap"), ticker_day, FETCH_ORDER)
+        readings, days = materialize_with(readings, F.collect_set("fetch_date"))
         self._readings.append(attach(readings, self._industries, ["ticker"]), number)
 
-        touched = self._readings.read().where(F.col("fetch_date").isin(days))
-        figures = last_by(touched, ticker_day, FETCH_ORDER).groupBy("fetch_date", "industry").agg(
+        counted = last_by(self._readings.read(days), ticker_day, FETCH_ORDER)
+        figures = counted.groupBy("fetch_date", "industry").agg(
             F.count("*").alias("n_tickers"),
             F.count("pe").alias("n_pe"),
             F.avg("pe").alias("avg_pe"),
@@ -116,20 +116,18 @@ class IndustryDaily(StreamJob):
         self._figures.upsert(figures.withColumn("batch", F.lit(number).cast("long")), number)
 
 
+def _newest_figures(figures: DataFrame) -> DataFrame:
+    return last_by(figures, ["fetch_date", "industry"], ["batch"])
+
+
 class PeAlerts(StreamJob):
     """Appends an alert whenever a ticker's P/E falls below a threshold or climbs back."""
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = 10.0):
         super().__init__(spark, folder)
         self._threshold = threshold
-        self._accepted = UpsertedTable(
-            spark, f"{folder}/accepted", f"{_READING}, received_at timestamp, pe double", merge=last_accepted
-        )
-        self.alerts = AppendedTable(
-            spark,
-            f"{folder}/alerts",
-            "fetch_id bigint, ticker string, fetched_at timestamp, direction string, previous_pe double, pe double",
-        )
+        self._accepted = UpsertedTable(spark, f"{folder}/accepted", _ACCEPTED, merge=last_accepted)
+        self.alerts = AppendedTable(spark, f"{folder}/alerts", _ALERT)
 
     def process(self, batch: DataFrame, number: int) -> None:
         readings = materialize(pe_readings(batch))

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from peerscreen.functions.dates import utc_day
+from peerscreen.functions.dates import MICROS_PER_HOUR, utc_day
 from peerscreen.operators import snapshot
 from peerscreen.operators.lookups import ARRIVAL_ORDER, parse_feed
 from peerscreen.operators.metrics import METRICS_SCHEMA
-from peerscreen.runtime import concurrently, materialize_with
+from peerscreen.runtime import concurrently, materialize, materialize_with
 from peerscreen.scaling.joins import without_stored
 from peerscreen.scaling.ordering import first_by
-from peerscreen.sources.stored import AppendedTable, DailyTable, ReplacedTable
+from peerscreen.sources.stored import AppendedTable, DatedTable, ReplacedTable, UpsertedTable
 from peerscreen.streaming.job import StreamJob
 
 _LOOKUP = "fetch_id bigint, ticker string, fetched_at timestamp, received_at timestamp, fetch_date date"
+_USABLE = f"{_LOOKUP}, price double, {METRICS_SCHEMA}"
+_UNUSABLE = f"{_LOOKUP}, outcome string, error_type string, info_json string"
 _FILLED = "ticker string, fetch_id bigint, info_json string"
+_HOUR = "hour_start timestamp, n_lookups bigint, n_failed bigint, n_throttled bigint, n_late bigint"
 
 
 class PayloadIngest(StreamJob):
@@ -24,10 +28,8 @@ class PayloadIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.metrics = DailyTable(spark, f"{folder}/metrics", f"{_LOOKUP}, price double, {METRICS_SCHEMA}")
-        self.quarantine = AppendedTable(
-            spark, f"{folder}/quarantine", f"{_LOOKUP}, outcome string, error_type string, info_json string"
-        )
+        self.metrics = DatedTable(spark, f"{folder}/metrics", _USABLE, "day")
+        self.quarantine = DatedTable(spark, f"{folder}/quarantine", _UNUSABLE, "month")
 
     def process(self, batch: DataFrame, number: int) -> None:
         is_good = F.col("outcome") == "good"
@@ -35,13 +37,15 @@ class PayloadIngest(StreamJob):
             {"fetch_date": utc_day(F.col("fetched_at")), "info_json": F.when(~is_good, F.col("info_json"))}
         )
         lookups, days = materialize_with(lookups.distinct(), F.collect_set("fetch_date"))
-        # A copy has the day of its original, so only the batch's own days can hold it already.
-        seen_good = self.metrics.read(days, before=number)
-        seen_bad = self.quarantine.read(before=number).where(F.col("fetch_date").isin(days))
+
+        def store(table: DatedTable, rows: DataFrame) -> None:
+            # A copy has the day of its original, so only the batch's own days can hold it already.
+            table.append(without_stored(rows, table.read(days, before=number), "fetch_id"), number)
+
         concurrently(
             self.spark,
-            lambda: self.metrics.append(without_stored(lookups.where(is_good), seen_good, "fetch_id"), number),
-            lambda: self.quarantine.append(without_stored(lookups.where(~is_good), seen_bad, "fetch_id"), number),
+            lambda: store(self.metrics, lookups.where(is_good)),
+            lambda: store(self.quarantine, lookups.where(~is_good)),
         )
 
 
@@ -51,7 +55,7 @@ class SnapshotFill(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._seed = ReplacedTable(spark, f"{folder}/seed", _FILLED)
-        self._inserts = AppendedTable(spark, f"{folder}/inserts", _FILLED)
+        self._inserts = UpsertedTable(spark, f"{folder}/inserts", _FILLED, merge=lambda distinct: distinct)
 
     def seed(self, stored: DataFrame) -> None:
         """Begin from an existing snapshot. Once the job is seeded or has run, this does nothing."""
@@ -65,4 +69,39 @@ class SnapshotFill(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         answers = first_by(batch.select("ticker", *ARRIVAL_ORDER, "info_json"), ["ticker"], ARRIVAL_ORDER)
-        self._inserts.append(snapshot.sanitized(without_stored(answers, self.read(number), "ticker")), number)
+        self._inserts.upsert(snapshot.sanitized(without_stored(answers, self.read(number), "ticker")), number)
+
+
+class ProviderHealth(StreamJob):
+    """Appends a line for each hour of arrival, so that outages and throttling show at once.
+
+    A run treats a failed lookup as an empty payload, so trouble at the provider otherwise only shows
+    as thinner reports. The feed arrives in order of ``received_at``, so here a watermark can close
+    each hour and drop its state; a copy that comes after that has been counted already.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, grace: str = "10 minutes"):
+        super().__init__(spark, folder)
+        self._grace = grace
+        self.hours = AppendedTable(spark, f"{folder}/hours", _HOUR)
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        faults = {
+            "n_failed": F.col("info_json").isNull(),
+            "n_throttled": F.col("error_type") == "rate_limited",
+            "n_late": F.unix_micros("received_at") - F.unix_micros("fetched_at") > MICROS_PER_HOUR,
+        }
+        # Unlike dropDuplicates on a stream, an aggregation merges copies before the shuffle.
+        lookups = (
+            stream.withWatermark("received_at", self._grace)
+            .groupBy(F.window("received_at", "1 hour"), "fetch_id")
+            .agg(*[F.bool_or(fault).alias(name) for name, fault in faults.items()])
+        )
+        hours = lookups.groupBy(F.window("window", "1 hour")).agg(
+            F.count("*").alias("n_lookups"), *[F.count_if(name).alias(name) for name in faults]
+        )
+        return super().start(hours.withColumn("hour_start", F.col("window.start")), every)
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        # Spark saves its state while the batch is computed, so that has to happen on a replay too.
+        self.hours.append(materialize(batch), number)

@@ -2,6 +2,7 @@
 
 import csv
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -144,6 +145,17 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
+def side_by_side(request, check):
+    """Start ``check(name)`` for each selected test that uses the calling fixture, four at a time.
+
+    Small Spark jobs spend their time being planned, so this is several times faster than one by one.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check, name) for name in (test.callspec.params["name"] for test in tests)}
+    pool.shutdown(cancel_futures=True)
+
+
 def _equal(left, right):
     if isinstance(left, float) and isinstance(right, (int, float)):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)

@@ -5,36 +5,41 @@ import re
 import pytest
 
 from peerscreen.queries.catalog import QUERIES
+from tests.helpers import side_by_side
 
 
-def plan(frame, capsys):
-    frame.explain()
-    return capsys.readouterr().out
+def plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    yield from side_by_side(request, lambda name: QUERIES[name](spark, empty_dir))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"screen_run_fresh"}))
-def test_empty_tables_give_a_typed_result_from_a_plan_without_all_pairs(spark, empty_dir, capsys, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_empty_tables_give_a_typed_result_from_a_plan_without_all_pairs(on_empty_tables, name):
+    result = on_empty_tables[name].result()
     assert "void" not in result.schema.simpleString()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(result, capsys))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(result))
     assert len(result.collect()) == (45 if name == "screen_overlap" else 0)
 
 
-def test_an_overall_screen_keeps_only_the_best_rows_of_each_partition(spark, sample_dir, capsys):
-    assert "TakeOrderedAndProject(limit=50" in plan(QUERIES["high_eps_overall"](spark, sample_dir), capsys)
+def test_an_overall_screen_keeps_only_the_best_rows_of_each_partition(spark, sample_dir):
+    assert "TakeOrderedAndProject(limit=50" in plan(QUERIES["high_eps_overall"](spark, sample_dir))
 
 
-def test_an_industry_screen_cuts_each_industry_down_before_the_shuffle(spark, sample_dir, capsys):
-    found = plan(QUERIES["high_eps_per_industry"](spark, sample_dir), capsys)
+def test_an_industry_screen_cuts_each_industry_down_before_the_shuffle(spark, sample_dir):
+    found = plan(QUERIES["high_eps_per_industry"](spark, sample_dir))
     assert re.search(r"WindowGroupLimit .*, 2, Partial", found)
     assert found.count("Exchange hashpartitioning") == 1
 
 
-def test_a_filter_on_metrics_does_not_parse_payloads_again(spark, sample_dir, capsys):
+def test_a_filter_on_metrics_does_not_parse_payloads_again(spark, sample_dir):
     lookups = QUERIES["lookup_metrics"](spark, sample_dir)
     filtered = lookups.where("outcome = 'good' AND pe < 10")
-    assert plan(filtered, capsys).count("from_json") == plan(lookups, capsys).count("from_json") == 2
+    assert plan(filtered).count("from_json") == plan(lookups).count("from_json") == 2
 
 
-def test_finding_misses_does_not_read_payloads(spark, sample_dir, capsys):
-    assert "info_json" not in plan(QUERIES["snapshot_misses"](spark, sample_dir), capsys)
+def test_finding_misses_does_not_read_payloads(spark, sample_dir):
+    assert "info_json" not in plan(QUERIES["snapshot_misses"](spark, sample_dir))

@@ -7,7 +7,7 @@ import pytest
 
 from peerscreen import queries
 from peerscreen.queries.catalog import QUERIES
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, side_by_side
 
 SQL = {
     name.lower(): statement
@@ -18,11 +18,27 @@ SQL = {
 }
 
 
+def comparison(spark, data_dir):
+    return lambda name: assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, sample_dir):
+    yield from side_by_side(request, comparison(spark, sample_dir))
+
+
+@pytest.fixture(scope="module")
+def on_awkward_data(request, spark, awkward_dir):
+    many_partitions = spark.newSession()
+    many_partitions.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield from side_by_side(request, comparison(many_partitions, awkward_dir))
+
+
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), SQL[name], sample_dir)
+def test_on_sample_data(on_sample_data, name):
+    on_sample_data[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_on_awkward_data_in_many_partitions(spark, many_partitions, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), SQL[name], awkward_dir)
+def test_on_awkward_data_in_many_partitions(on_awkward_data, name):
+    on_awkward_data[name].result()

@@ -7,7 +7,7 @@ import pytest
 
 from peerscreen.runtime import new_workspace, shared_folder
 from peerscreen.scaling.ordering import last_by
-from peerscreen.sources.stored import AppendedTable, DailyTable, ReplacedTable, UpsertedTable
+from peerscreen.sources.stored import AppendedTable, DatedTable, ReplacedTable, UpsertedTable
 from tests.helpers import tuples
 
 SCHEMA = "key int, value int"
@@ -38,9 +38,10 @@ def test_a_replayed_batch_is_stored_once(spark, tmp_path):
     assert tuples(table.read(before=1)) == [(0, 0)]
 
 
-def test_a_daily_table_opens_only_the_days_asked_for(spark, tmp_path):
-    schema, days = "fetch_date date, value int", [date(2025, 1, day) for day in (1, 2, 3)]
-    table = DailyTable(spark, str(tmp_path), schema)
+@pytest.mark.parametrize("period", ["day", "month"])
+def test_a_dated_table_opens_only_the_periods_asked_for(spark, tmp_path, period):
+    schema, days = "fetch_date date, value int", [date(2025, 1, 31), date(2025, 2, 1), date(2025, 2, 2)]
+    table = DatedTable(spark, str(tmp_path), schema, period)
     for number in range(2):
         table.append(spark.createDataFrame([(day, number) for day in days[number:][:2]], schema), number)
     assert table.read().count() == 4

@@ -15,7 +15,7 @@ from peerscreen.sources.folders import Location
 from peerscreen.streaming.job import stream_input, stream_listing_files
 from peerscreen.streaming.listings import ListingMaster
 from peerscreen.streaming.market import IndustryDaily, LatestMetrics, LiveScreen, PeAlerts
-from peerscreen.streaming.payloads import PayloadIngest, SnapshotFill
+from peerscreen.streaming.payloads import PayloadIngest, ProviderHealth, SnapshotFill
 from tests import plain
 from tests.helpers import assert_matches_sql, assert_payload_rows, listing_files, read_table, write_file, write_table
 
@@ -39,7 +39,7 @@ def replay(spark, tmp_path, awkward_dir, monkeypatch):
 
         def start():
             job = job_type(spark, str(tmp_path / "job"), *arguments)
-            job.catch_up(stream_input(spark, "payload_feed", str(tmp_path / "landing"), files_per_batch=1))
+            job.catch_up(stream_input(spark, "payload_feed", str(tmp_path / "landing"), batch_bytes=1))
             return job
 
         land(0)
@@ -90,7 +90,7 @@ def test_daily_figures_leave_out_late_lookups_and_keep_them_aside(spark, replay,
     job = replay(IndustryDaily, Market(spark, awkward_dir).companies(), dies_at="figures", in_order=True)
     assert_matches_sql(job.read(), streams_sql.STREAM_INDUSTRY_DAILY, awkward_dir)
     late = "SELECT DISTINCT * FROM payload_feed WHERE received_at > fetched_at + INTERVAL 24 HOURS"
-    assert_matches_sql(job.late.read(), late, awkward_dir)
+    assert_matches_sql(job.late.read().drop("fetch_date"), late, awkward_dir)
 
 
 @pytest.mark.parametrize("dies_at", ["alerts", "accepted"])
@@ -99,6 +99,11 @@ def test_each_alert_is_raised_once(replay, awkward_dir, dies_at):
     assert_matches_sql(job.alerts.read(), streams_sql.STREAM_PE_ALERTS, awkward_dir)
 
 
+def test_each_finished_hour_is_reported_once(replay, awkward_dir):
+    job = replay(ProviderHealth, dies_at="hours", in_order=True)
+    assert_matches_sql(job.hours.read(), streams_sql.STREAM_PROVIDER_HEALTH, awkward_dir)
+
+
 def filled_snapshot(data_dir):
     rows = plain.last_per_ticker(read_table(data_dir, "payload_cache"), "row_ord")
     for row in sorted(read_table(data_dir, "payload_feed"), key=lambda row: (row["received_at"], row["fetch_id"])):
@@ -129,7 +134,7 @@ def test_listing_files_may_land_in_any_order(spark, tmp_path, awkward_dir, monke
         for name, text in some:
             write_file(tmp_path / "landing" / name, text)
         job = ListingMaster(spark, str(tmp_path / "job"))
-        job.catch_up(stream_listing_files(spark, str(tmp_path / "landing"), files_per_batch=6))
+        job.catch_up(stream_listing_files(spark, str(tmp_path / "landing"), batch_bytes=6000))
         return job
 
     land_and_start(files[:6])
