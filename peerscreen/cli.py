@@ -152,6 +152,7 @@ def _parser() -> ArgumentParser:
     run.set_defaults(listing_format=None)
     run.add_argument("--feed", dest="feed_path", help="the Parquet log of the provider's answers")
     run.add_argument("--out", dest="out_dir", help="where run folders are made")
+    run.add_argument("--provider", help="module:function that returns a ticker's payload; else the feed is only read")
     run.add_argument("--max-tickers", type=int, help="screen only the first companies of the list")
     run.add_argument("--cache", dest="cache_enabled", action="store_const", const=True, help="reuse stored payloads")
     run.add_argument("--cache-path", help="the snapshot's folder; default: <out>/snapshot")

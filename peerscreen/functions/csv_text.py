@@ -9,10 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from peerscreen.functions.text import drop_bytes
+
+_BYTE_ORDER_MARK = "\ufeff"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf'(?:{_QUOTED}|[^",]*+)'
 
 
+def without_marks(line: Column) -> Column:
+    """A line without a byte order mark at its start and a carriage return at its end."""
+    mark = line.startswith(_BYTE_ORDER_MARK).cast("int") * len(_BYTE_ORDER_MARK.encode())
+    return drop_bytes(line, mark, line.endswith("\r").cast("int"))
+
+
 def is_well_quoted(line: Column) -> Column:
     """Whether quotes only enclose whole cells, and are doubled inside them."""
     return ~line.contains('"') | line.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z")
@@ -25,5 +34,5 @@ def split_cells(line: Column) -> Column:
 
 def unquote(cell: Column) -> Column:
     """The content of a cell of a well-quoted line."""
-    content = F.substring(cell, 2, F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(content, F.lit('""'), F.lit('"'))).otherwise(cell)
+    content = F.replace(drop_bytes(cell, 1, 1), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), content).otherwise(cell)

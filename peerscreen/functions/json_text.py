@@ -1,4 +1,4 @@
-"""Strict reading and sanitising of JSON objects whose shape is not known in advance.
+"""Strict reading of JSON objects whose shape is not known in advance.
 
 A text is *readable* if all of it is one JSON object. Bare ``NaN``, ``Infinity`` and ``-Infinity``
 count as numbers, and of repeated keys the last one counts.
@@ -14,49 +14,43 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from peerscreen.functions.numbers import parse_decimal
-from peerscreen.functions.text import WHITE_SPACE
+from peerscreen.functions.text import drop_bytes
 
 EMPTY_OBJECT = "{}"
 
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+STRING = f'"{_STRING_BODY}"'
+
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
-_ALL_MEMBERS = "map<string, string>"
-# Keys that enclose a text while it is parsed. They are random, so that no text can imitate them.
-_START_MARK, _END_MARK = f"start_{secrets.token_hex(6)}", f"end_{secrets.token_hex(6)}"
 _STRING_TAG = "$"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_STRING = f'"{_STRING_BODY}"'
+# A key that is added to a text while it is parsed. It is random, so that no text can imitate it.
+_END_MARK = f"end_{secrets.token_hex(6)}"
 
 
-def _spelled(word: str) -> str:
-    """A pattern for ``word`` inside a JSON string, where any character may be a ``\\u`` escape."""
-    return "".join(rf"(?:[{c}]|\\u(?:{ord(c):04x}|{ord(c.upper()):04x}))" for c in word)
+def is_readable(text: Column) -> Column:
+    """Whether the whole text is one JSON object; false for null."""
+    return _values(text, (), "string").isNotNull()
 
 
-_ESCAPED_SPACES = "|".join(f"{ord(c):04x}" for c in WHITE_SPACE)
-_PADDING = rf"(?:[{WHITE_SPACE}]|\\[tnfr]|\\u(?:{_ESCAPED_SPACES}))*+"
-_SIGN = f"(?:{_spelled('+')}|{_spelled('-')})?"
-# The words that stand for a missing number: nan, and inf or infinity with an optional sign.
-_WORDS = f"{_spelled('nan')}|{_SIGN}(?:{_spelled('inf')}|{_spelled('infinity')})"
-_WORD_VALUE = rf'"(?i:{_PADDING}(?:{_WORDS}){_PADDING})"(?!\s*+:)'
-# Without an exponent, a number needs 309 digits to overflow a double.
-_LARGE_NUMBER = r"-?\d(?:[\d.]*+[eE][+-]?\d++|\d{308}[\d.]*+)"
-_SUSPECT = f"{_WORD_VALUE}|NaN|-?Infinity|{_LARGE_NUMBER}"
-# Most strings and numbers can be told from a suspect at a glance, which spares the look-aheads.
-_PLAIN = r'"[A-HJ-MO-Za-hj-mo-z][^"\\]*+"[:, ]*+|-?\d[\d.]{0,99}+[,}\]] ?+'
-_HARMLESS = rf'{_PLAIN}|[^"\dNI-]++|(?!{_WORD_VALUE}){_STRING}|(?!{_LARGE_NUMBER})-?\d[\d.]*+'
+def object_or_empty(text: Column) -> Column:
+    """A readable text unchanged, and ``{}`` for any other."""
+    return F.when(is_readable(text), text).otherwise(EMPTY_OBJECT)
 
 
-def parse_object(text: Column, keys: Sequence[str] | None = None, tagged: bool = False) -> Column:
-    """The top-level members of a readable text; null for any other text.
+def raw_values(text: Column, keys: Sequence[str]) -> Column:
+    """An array with the value of each top-level key, null if absent; null for an unreadable text.
 
-    The result is a struct of ``keys``, or a map of all members if none are named. Strings arrive
-    unescaped and other values as JSON text, so ``"true"`` and ``true`` look alike unless strings
-    are ``tagged``; see ``tagged_string``.
+    A string can be had with ``string_value``. Any other value is given as its JSON text.
     """
-    return _parse_whole(text, _ALL_MEMBERS if keys is None else _struct_of(keys, "string"), tagged)
+    return _values(text, keys, "string", prepare=tag_strings)
 
 
-def parse_numbers(text: Column, keys: Sequence[str]) -> Column:
+def string_value(raw: Column) -> Column:
+    """The content of one of the ``raw_values`` if it is a string, else null."""
+    return F.when(raw.startswith(_STRING_TAG), drop_bytes(raw, len(_STRING_TAG), 0))
+
+
+def numbers(text: Column, keys: Sequence[str]) -> Column:
     """An array with the value of each top-level key as a double; null for an unreadable text.
 
     Numbers, decimal strings and booleans count. Any other value gives NaN, and an absent key or a
@@ -64,91 +58,37 @@ def parse_numbers(text: Column, keys: Sequence[str]) -> Column:
     the others are parsed a second time, as text.
     """
 
-    def values(members: Column) -> Column:
-        return F.when(members.isNotNull(), F.array(*[members[key] for key in keys]))
-
     def number(raw: Column) -> Column:
-        decimal = parse_decimal(F.coalesce(tagged_string(raw), raw))
+        decimal = parse_decimal(F.coalesce(string_value(raw), raw))
         other = F.when(raw == "true", 1.0).when(raw == "false", 0.0).when(raw.isNotNull(), math.nan)
         return F.coalesce(decimal, other)
 
-    plain = _let(_parse_whole(text, _struct_of(keys, "double")), values)
-    return F.coalesce(plain, F.transform(_let(parse_object(text, keys, tagged=True), values), number))
-
-
-def _struct_of(keys: Sequence[str], value_type: str) -> str:
-    return "struct<" + ", ".join(f"`{key}`: {value_type}" for key in (*keys, _END_MARK)) + ">"
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _parse_whole(text: Column, members: str, tagged: bool = False) -> Column:
-    """A text as the struct or map type ``members``; null unless it is readable and fits the type.
-
-    ``from_json`` alone ignores whatever follows the first object and salvages parts of broken ones.
-    So the text is put in a list before an end mark, which has to come out as the second element.
-    """
-    body = _tag_strings(text) if tagged else text
-    wrapped = F.concat(F.lit(f'{{"{_START_MARK}":['), body, F.lit(f',{{"{_END_MARK}":0}}]}}'))
-    parsed = F.from_json(wrapped, f"{_START_MARK} array<{members}>, corrupt string", _STRICT)
-
-    def unwrap(envelope: Column) -> Column:
-        items = envelope[_START_MARK]
-        whole = envelope["corrupt"].isNull() & F.get(items, 1)[_END_MARK].isNotNull()
-        return F.when(whole & ~_has_foreign_infinity(text), F.get(items, 0))
+    return F.coalesce(_values(text, keys, "double"), F.transform(raw_values(text, keys), number))
 
-    return _let(parsed, unwrap)
 
+def members(readable: Column) -> Column:
+    """The top-level ``(key, value)`` pairs of a readable text, with values as unescaped text."""
 
-def _has_foreign_infinity(text: Column) -> Column:
-    """Whether a bare ``+INF``, ``-INF`` or ``+Infinity`` occurs, which Spark's parser lets pass."""
-    free_of_them = text.rlike(rf'\A(?:[^"+-]++|{_STRING}|-(?!IN)|\+(?!I))*+\z')
-    return (text.contains("+I") | text.contains("-IN")) & ~free_of_them
+    def last_per_key(parsed: Column) -> Column:
+        keys, entries = F.map_keys(parsed), F.map_entries(parsed)
+        last = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
+        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
 
+    return _let(F.from_json(readable, "map<string, string>"), last_per_key)
 
-def is_readable(text: Column) -> Column:
-    """Whether the whole text is one JSON object; false for null."""
-    return parse_object(text, ()).isNotNull()
 
+def count_keys(readable: Column) -> Column:
+    """The number of distinct top-level keys of a readable text."""
+    # The first way skips the values and is quicker, but gives up on a bare NaN.
+    keys = F.coalesce(F.json_object_keys(readable), F.map_keys(F.from_json(readable, "map<string, string>")))
+    return F.size(F.array_distinct(keys)).cast("long")
 
-def object_or_empty(text: Column) -> Column:
-    """A readable text unchanged, and ``{}`` for any other."""
-    return F.when(is_readable(text), text).otherwise(EMPTY_OBJECT)
 
+def typed_keys(readable: Column) -> Column:
+    """The ``(key, type)`` of each top-level member of a readable text, by JSON's names of types."""
 
-def count_keys(members: Column) -> Column:
-    """The number of distinct keys in a map from ``parse_object``; 0 for null."""
-    return F.coalesce(F.array_size(F.array_distinct(F.map_keys(members))), F.lit(0)).cast("long")
-
-
-def _last_entries(members: Column) -> Column:
-    """The ``(key, value)`` entries of a map from ``parse_object``, one per key: the last."""
-    keys, entries = F.map_keys(members), F.map_entries(members)
-    unrepeated = F.filter(
-        entries, lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"])
-    )
-    return F.when(count_keys(members) == F.size(keys), entries).otherwise(unrepeated)
-
-
-def _tag_strings(text: Column) -> Column:
-    """Put a tag at the start of every string that is a value and not a key."""
-    up_to_value = rf'\G(?:[^"]++|{_STRING}\s*+:)*+"'
-    return F.regexp_replace(text, f'({up_to_value})({_STRING_BODY}")', rf"$1\{_STRING_TAG}$2")
-
-
-def tagged_string(raw: Column) -> Column:
-    """The content of a member that was parsed with ``tagged`` strings if it is one, else null."""
-    return F.when(raw.startswith(_STRING_TAG), F.substr(raw, F.lit(2)))
-
-
-def typed_keys(text: Column) -> Column:
-    """The ``(key, type)`` of each top-level member, by JSON's names of types; null if unreadable."""
-
-    def typed(entry: Column) -> Column:
-        raw = entry["value"]
+    def typed(member: Column) -> Column:
+        raw = member["value"]
         json_type = (
             F.when(raw.isNull(), "null")
             .when(raw.startswith(_STRING_TAG), "string")
@@ -157,72 +97,56 @@ def typed_keys(text: Column) -> Column:
             .when(raw.isin("true", "false"), "boolean")
             .otherwise("number")
         )
-        return F.struct(entry["key"].alias("key"), json_type.alias("type"))
+        return F.struct(member["key"].alias("key"), json_type.alias("type"))
 
-    return F.transform(_let(parse_object(text, tagged=True), _last_entries), typed)
+    return F.transform(members(tag_strings(readable)), typed)
 
 
-def shape(text: Column) -> Column:
+def shape(readable: Column) -> Column:
     """A readable text with its keys and types, but with 0 for the content of strings and numbers."""
-    up_to_value = rf'\G(?<kept>(?:[^"\d]++|{_STRING}\s*+:)*+)'
+    up_to_value = rf'\G(?<kept>(?:[^"\d]++|{STRING}\s*+:)*+)'
     value = rf'(?:(?<quote>"){_STRING_BODY}"|\d[\d.eE+-]*+)'
-    return F.regexp_replace(text, up_to_value + value, "${kept}${quote}0${quote}")
-
-
-def finite_pieces(text: Column) -> Column:
-    """Cut a readable text into pieces, with null for every value that is NaN or infinite.
+    return F.regexp_replace(readable, up_to_value + value, "${kept}${quote}0${quote}")
 
-    That covers bare and overflowing numbers and the strings that spell such a value, at any depth.
-    Everything between those values stays as it is, so a clean text is a single piece.
-    """
-
-    def unless_non_finite(piece: Column) -> Column:
-        # Only a suspect value can start with a quote, a letter, a digit or a minus sign.
-        overflows = F.when(piece.rlike(r"\A[\d-]"), F.abs(piece.try_cast("double")) == math.inf)
-        return F.when(~F.coalesce(overflows, piece.rlike(r'\A["NI]')), piece)
-
-    pieces = F.regexp_extract_all(text, F.lit(f"(?:{_HARMLESS})++|{_SUSPECT}"), 0)
-    return F.transform(pieces, unless_non_finite)
 
+def tag_strings(text: Column) -> Column:
+    """Tag the start of every string value. Parsed as text, ``"true"`` would else look like ``true``."""
+    up_to_value = rf'\G(?:[^"]++|{STRING}\s*+:)*+"'
+    return F.regexp_replace(text, f'({up_to_value})({_STRING_BODY}")', rf"$1\{_STRING_TAG}$2")
 
-def join_pieces(pieces: Column) -> Column:
-    """The strict JSON text that ``finite_pieces`` stand for."""
-    return F.array_join(pieces, "", "null")
 
+def encode(value: Column) -> Column:
+    """A struct or map as JSON text, with null fields kept and dates and instants in ISO 8601."""
+    options = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
+    return F.to_json(value, options)
 
-def count_nulled(pieces: Column) -> Column:
-    """How many values ``finite_pieces`` nulled, not counting any that a repeated key overrides."""
-    gaps = F.size(pieces) - F.size(F.array_compact(pieces))
-    keys_are_unique = F.try_parse_json(join_pieces(pieces)).isNotNull()
-    return F.when((gaps == 0) | keys_are_unique, gaps).otherwise(_count_live_gaps(pieces)).cast("long")
 
+def _values(
+    text: Column, keys: Sequence[str], value_type: str, prepare: Callable[[Column], Column] | None = None
+) -> Column:
+    """An array of the keys' values; null unless the text is readable and they fit ``value_type``.
 
-def _count_live_gaps(pieces: Column) -> Column:
-    """Fill the gaps with an untagged string, and unpack the text level by level to see which remain."""
-    text = F.array_join(F.transform(pieces, _tag_strings), "", '"gap"')
+    ``from_json`` alone ignores whatever follows the first object and salvages parts of broken ones.
+    So a mark is put before the text's last brace, and has to come out as a member of that object.
+    """
+    closed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(" \t\r\n")))
+    end = F.when(text.contains('"'), f',"{_END_MARK}":0}}').otherwise(f'"{_END_MARK}":0}}')
+    marked = F.when(closed.endswith("}"), F.concat(drop_bytes(closed, 0, 1), end))
+    schema = ", ".join([*(f"`{key}` {value_type}" for key in keys), f"{_END_MARK} int", "corrupt string"])
 
-    def unpack(value: Column) -> Column:
-        return (
-            F.when(value.startswith("{"), _last_entries(F.from_json(value, _ALL_MEMBERS))["value"])
-            .when(value.startswith("["), F.from_json(value, "array<string>"))
-            .otherwise(F.array(value))
-        )
+    def if_whole(parsed: Column) -> Column:
+        whole = parsed["corrupt"].isNull() & parsed[_END_MARK].isNotNull() & ~_has_foreign_infinity(text)
+        return F.when(whole, F.array(*[parsed[key] for key in keys]))
 
-    levels = F.sequence(F.lit(1), F.regexp_count(text, F.lit(r"[{\[]")))
-    leaves = F.aggregate(levels, F.array(text), lambda values, _: F.flatten(F.transform(values, unpack)))
-    return F.size(F.filter(leaves, lambda leaf: leaf == "gap"))
+    return _let(F.from_json(prepare(marked) if prepare else marked, schema, _STRICT), if_whole)
 
 
-def sanitize(text: Column) -> Column:
-    """Any text as a strict JSON object: ``{}`` if unreadable, else with non-finite values nulled."""
-    return join_pieces(finite_pieces(object_or_empty(text)))
+def _has_foreign_infinity(text: Column) -> Column:
+    """Whether a bare ``+INF``, ``-INF`` or ``+Infinity`` occurs, which Spark's parser lets pass."""
+    free_of_them = text.rlike(rf'\A(?:[^"+-]++|{STRING}|-(?!IN)|\+(?!I))*+\z')
+    return (text.contains("+I") | text.contains("-IN")) & ~free_of_them
 
 
-def encode(value: Column) -> Column:
-    """A struct or map as JSON text, with null fields kept and dates and instants in ISO 8601."""
-    options = {
-        "ignoreNullFields": "false",
-        "timeZone": "UTC",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
-    }
-    return F.to_json(value, options)
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]

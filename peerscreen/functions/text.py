@@ -21,6 +21,12 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def drop_bytes(text: Column, leading: Column | int, trailing: Column | int) -> Column:
+    """``text`` without known characters at its ends. Unlike ``substring``, this need not count characters."""
+    length = F.octet_length(text) - leading - trailing
+    return F.substring(text.cast("binary"), leading + 1, length).cast("string")
+
+
 def provider_ticker(code: Column, suffix: str = EXCHANGE_SUFFIX) -> Column:
     """The trimmed exchange code, plus ``suffix`` unless a dot shows that it has one already."""
     return F.concat(strip(code), F.when(code.contains("."), "").otherwise(suffix))

@@ -27,7 +27,7 @@ def suggest_industries(companies: DataFrame, stored: DataFrame, held_out: Column
     The model learns from the companies that have an industry and are not ``held_out``. Texts are
     reduced to their distinct words where they are read, so long descriptions are not shuffled.
     """
-    description = json_text.parse_object(F.col("info_json"), [DESCRIPTION_KEY])[DESCRIPTION_KEY]
+    description = json_text.string_value(json_text.raw_values(F.col("info_json"), [DESCRIPTION_KEY])[0])
     described = last_written(stored.select("row_ord", "ticker", _words(description).alias("described")))
     # A word in the name says something else than the same word in the description.
     named = F.transform(_words(F.col("company_name")), lambda word: F.concat(F.lit("name:"), word))

@@ -117,7 +117,7 @@ def parse_lines(
     One pass finds the headers, and a second reads every line against its file's header. Lines are
     never grouped by file, so one very large file is parsed by many tasks.
     """
-    lines = lines.withColumn("text", _without_marks(F.col("line_text")))
+    lines = lines.withColumn("text", csv_text.without_marks(F.col("line_text")))
     files = measured(_find_headers(lines))
     text = F.col("text")
     is_record = (F.col("line_no") > F.col("header_line")) & text.rlike(r"[^ \t]")
@@ -144,13 +144,6 @@ def parse_lines(
     return ParsedListing(files, records.withColumn("ticker", provider_ticker(F.col("asx_code"), suffix)))
 
 
-def _without_marks(line: Column) -> Column:
-    """A line without a byte order mark at its start and a carriage return at its end."""
-    start = F.when(line.startswith("\ufeff"), 2).otherwise(1)
-    end = F.length(line) - line.endswith("\r").cast("int")
-    return F.substring(line, start, end - start + 1)
-
-
 def _find_headers(lines: DataFrame) -> DataFrame:
     """Per file: its status, its header line, and the header's width and column positions."""
     text = F.col("text")

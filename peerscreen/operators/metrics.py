@@ -41,7 +41,7 @@ def with_info(payloads: DataFrame, keys: Sequence[str] = PAYLOAD_KEYS) -> DataFr
 def _info_expressions(keys: tuple[str, ...]) -> tuple[Column, Column]:
     fields = [F.get("info", i).alias(key) for i, key in enumerate(keys)]
     info = F.struct(F.col("info").isNotNull().alias("readable"), *fields)
-    return json_text.parse_numbers(F.col("info_json"), keys), info
+    return json_text.numbers(F.col("info_json"), keys), info
 
 
 @cache

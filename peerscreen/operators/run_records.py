@@ -27,6 +27,8 @@ RECORD_SCHEMA: Mapping[str, tuple[str, str]] = {
     "n_outputs": ("output_files", "length"),
 }
 
+_TOP_KEYS = list(dict.fromkeys(path.partition(".")[0] for path, _ in RECORD_SCHEMA.values()))
+
 
 def parse_records(records: DataFrame) -> DataFrame:
     """``run_id`` and the ``RECORD_SCHEMA`` columns of each ``record_json``.
@@ -34,8 +36,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     A value of the wrong JSON type nulls only its own column. A broken record has the status
     ``unreadable`` and nothing else.
     """
-    top_keys = list(dict.fromkeys(path.partition(".")[0] for path, _ in RECORD_SCHEMA.values()))
-    members = json_text.parse_object(F.col("record_json"), top_keys, tagged=True)
+    members = json_text.raw_values(F.col("record_json"), _TOP_KEYS)
     raw = F.struct(*[_member(path).alias(name) for name, (path, _) in RECORD_SCHEMA.items()])
     parsed = with_column_once(with_column_once(records, "members", members), "raw", raw)
     columns = {name: _typed(F.col("raw")[name], kind) for name, (_, kind) in RECORD_SCHEMA.items()}
@@ -45,15 +46,15 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def _member(path: str) -> Column:
     outer, _, inner = path.partition(".")
-    raw = F.col("members")[outer]
+    raw = F.col("members")[_TOP_KEYS.index(outer)]
     return F.when(raw.startswith("{"), F.from_json(raw, f"{inner} string")[inner]) if inner else raw
 
 
 def _typed(raw: Column, kind: str) -> Column:
     if kind == "string":
-        return json_text.tagged_string(raw)
+        return json_text.string_value(raw)
     if kind == "timestamp":
-        return parse_instant(json_text.tagged_string(raw))
+        return parse_instant(json_text.string_value(raw))
     if kind == "boolean":
         return F.when(raw.isin("true", "false"), raw == "true")
     if kind == "length":

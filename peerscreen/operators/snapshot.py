@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerscreen.functions import json_text
+from peerscreen.functions import json_text, sanitizing
 from peerscreen.operators.lookups import FETCH_ORDER, latest_payloads, latest_per_ticker, parse_feed
 from peerscreen.operators.metrics import METRICS, metric_value, payload_metrics, with_info
 from peerscreen.runtime import materialize, materialize_with
@@ -28,14 +28,11 @@ def last_written(stored: DataFrame, *totals: Column) -> DataFrame:
 def scan(stored: DataFrame) -> DataFrame:
     """Each ticker's payload, ``{}`` if unreadable, with its number of keys and of stored rows."""
     winners = last_written(stored, F.count("*").alias("n_rows"))
-    parsed = with_column_once(winners, "members", json_text.parse_object(F.col("info_json")))
-    readable = F.col("members").isNotNull()
-    return parsed.select(
-        "ticker",
-        F.when(readable, F.col("info_json")).otherwise(json_text.EMPTY_OBJECT).alias("info_json"),
-        readable.alias("readable"),
-        json_text.count_keys(F.col("members")).alias("n_keys"),
-        "n_rows",
+    text = F.col("info_json")
+    return (
+        with_column_once(winners, "readable", json_text.is_readable(text))
+        .withColumn("info_json", F.when(F.col("readable"), text).otherwise(json_text.EMPTY_OBJECT))
+        .select("ticker", "info_json", "readable", json_text.count_keys(text).alias("n_keys"), "n_rows")
     )
 
 
@@ -45,22 +42,22 @@ def stored_metrics(stored: DataFrame, metrics: Sequence[str] = METRICS) -> DataF
 
 
 def describe(payloads: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Add to each payload its number of top-level keys, as ``n_keys``, and the named metrics."""
-    n_keys = json_text.count_keys(json_text.parse_object(F.col("info_json"))).alias("n_keys")
+    """Add to each readable payload its number of top-level keys, as ``n_keys``, and the named metrics."""
+    n_keys = json_text.count_keys(F.col("info_json")).alias("n_keys")
     return payload_metrics(payloads, *payloads.columns, n_keys, metrics=metrics)
 
 
 def sanitized(payloads: DataFrame) -> DataFrame:
     """Turn ``info_json`` into strict JSON: ``{}`` if unreadable, and non-finite values nulled."""
-    return payloads.withColumn("info_json", json_text.sanitize(F.col("info_json")))
+    return payloads.withColumn("info_json", sanitizing.sanitize(F.col("info_json")))
 
 
 def sanitized_with_count(payloads: DataFrame) -> DataFrame:
     """As ``sanitized``, with ``n_nulled`` counting the values that were turned to null."""
-    pieces = json_text.finite_pieces(json_text.object_or_empty(F.col("info_json")))
+    pieces = sanitizing.finite_pieces(F.col("info_json"))
     results = {
-        "info_json": json_text.join_pieces(F.col("_pieces")),
-        "n_nulled": json_text.count_nulled(F.col("_pieces")),
+        "info_json": sanitizing.join_pieces(F.col("_pieces")),
+        "n_nulled": sanitizing.count_nulled(F.col("_pieces")),
     }
     return with_column_once(payloads, "_pieces", pieces).withColumns(results).drop("_pieces")
 

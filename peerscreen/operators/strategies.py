@@ -16,7 +16,6 @@ class UnknownStrategyError(ValueError):
 
     def __init__(self, name: str | None):
         super().__init__(f"Unknown strategy: {name or ''}")
-        self.name = name
 
 
 @dataclass(frozen=True)
@@ -60,11 +59,14 @@ class Strategies(Mapping[str, Strategy]):
         """A registry that also has ``strategies``."""
         return Strategies(*self.values(), *strategies)
 
+    def unknown(self, specs: Iterable[ScreenSpec]) -> list[str | None]:
+        """The names in ``specs`` that are not registered, even where both modes are off."""
+        return [spec.strategy for spec in specs if spec.strategy not in self]
+
     def check(self, specs: Iterable[ScreenSpec]) -> None:
-        """Raise for the first spec with an unknown strategy, even if both its modes are off."""
-        for spec in specs:
-            if spec.strategy not in self:
-                raise UnknownStrategyError(spec.strategy)
+        """Raise for the first unknown name."""
+        if names := self.unknown(specs):
+            raise UnknownStrategyError(names[0])
 
     def __getitem__(self, name: str) -> Strategy:
         return self._by_name[name]

@@ -52,7 +52,7 @@ def recorded_run(spark: SparkSession, out_dir: str, config: Mapping[str, Any]) -
             "spark": {"version": spark.version, "application_id": spark.sparkContext.applicationId},
             "config": config,
             "counts": run.counts,
-            "output_files": run.outputs,
+            "output_files": sorted(run.outputs),
             **outcome,
         }
         Location(spark, f"{run.folder}/{RECORD_FILE}").write_text(json.dumps(record, indent=2))

@@ -35,6 +35,9 @@ class RunConfig:
             such files' lines, ``table`` for a Parquet table of companies.
         max_tickers: screen only this many companies from the top of the list.
         ticker_suffix: what turns an exchange code into the provider's ticker.
+        provider: ``module:function`` of a client that returns a ticker's payload. Its answers are
+            added to the feed. Without one, the run takes the latest answers that the feed has.
+        connections: how many lookups the provider is sent at a time.
         cache_enabled: reuse stored payloads, look up only the rest, and store those too.
         cache_path: the folder of the snapshot; by default ``<out_dir>/snapshot``.
         cache_seed_path: a plain Parquet snapshot to start from while ``cache_path`` is empty.
@@ -49,6 +52,8 @@ class RunConfig:
     listing_format: str = "csv"
     max_tickers: int | None = None
     ticker_suffix: str = EXCHANGE_SUFFIX
+    provider: str | None = None
+    connections: int = 8
     cache_enabled: bool = False
     cache_path: str | None = None
     cache_seed_path: str | None = None

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from peerscreen.operators.reports import LONG_COLUMNS, long_order
 from peerscreen.operators.screens import run_screens
 from peerscreen.operators.strategies import BUILT_IN, ScreenSpec, Strategies, UnknownStrategyError
-from peerscreen.plans.audit import new_run_id, recorded_run
+from peerscreen.plans.audit import Run, new_run_id, recorded_run
 from peerscreen.runtime import concurrently, literal_table, materialize, materialize_with
 from peerscreen.sources.csv_reports import write_report_per
 
@@ -55,22 +55,25 @@ def run_profiles(
     """
     spark = metrics.sparkSession
     metrics, n_companies = materialize_with(metrics, F.count("*"))
-    runs, rejected = {}, {}
+
+    @contextmanager
+    def run_of(profile_id: int) -> Iterator[Run]:
+        config = {"profile_id": profile_id, "screens": [asdict(spec) for spec in profiles[profile_id].values()]}
+        with recorded_run(spark, out_dir, config) as run:
+            run.counts["tickers_loaded"] = n_companies
+            yield run
+
+    unknown = {profile_id: registry.unknown(specs.values()) for profile_id, specs in profiles.items()}
+    accepted = [profile_id for profile_id, names in unknown.items() if not names]
+    rejected = {profile_id: names[0] for profile_id, names in unknown.items() if names}
+    for profile_id, name in rejected.items():
+        _log.warning("Profile %s is rejected: unknown strategy %r", profile_id, name)
+        with suppress(UnknownStrategyError), run_of(profile_id):
+            raise UnknownStrategyError(name)
+
     with ExitStack() as open_runs:
-        for profile_id, specs in profiles.items():
-            config = {"profile_id": profile_id, "screens": [asdict(spec) for spec in specs.values()]}
-            try:
-                with ExitStack() as this_run:
-                    run = this_run.enter_context(recorded_run(spark, out_dir, config))
-                    run.counts["tickers_loaded"] = n_companies
-                    registry.check(specs.values())
-                    open_runs.push(this_run.pop_all())
-                    runs[profile_id] = run
-            except UnknownStrategyError as failure:
-                _log.warning("Profile %s is rejected: unknown strategy %r", profile_id, failure.name)
-                rejected[profile_id] = failure.name
-
-        picks = materialize(_profile_picks(metrics, profiles, list(runs), registry))
+        runs = {profile_id: open_runs.enter_context(run_of(profile_id)) for profile_id in accepted}
+        picks = materialize(_profile_picks(metrics, profiles, accepted, registry))
         path = f"{out_dir}/profiles/{new_run_id()}"
         counts, folders = concurrently(
             spark,

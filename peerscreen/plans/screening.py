@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from peerscreen.operators import listing
 from peerscreen.operators.lookups import latest_payloads
 from peerscreen.operators.metrics import company_metrics, payload_metrics
 from peerscreen.operators.screens import run_screens
+from peerscreen.operators.snapshot import misses
 from peerscreen.plans.audit import Run, recorded_run
 from peerscreen.plans.config import RunConfig
 from peerscreen.plans.exports import ReportFolder
@@ -20,6 +22,7 @@ from peerscreen.plans.listing_loads import read_companies
 from peerscreen.plans.snapshot_upkeep import refresh_snapshot
 from peerscreen.runtime import concurrently, materialize, materialize_with
 from peerscreen.sources.inputs import read_input
+from peerscreen.sources.provider import fetch_into_feed
 from peerscreen.sources.snapshots import SnapshotStore
 
 LISTING_LOADED = "listing loaded"
@@ -49,35 +52,50 @@ def run_screening(spark: SparkSession, config: RunConfig, on_stage: Callable[[st
     """
     with recorded_run(spark, config.out_dir, asdict(config)) as run:
         config.validate()
-
-        def quarantine(rejects: DataFrame) -> None:
-            rejects.write.parquet(f"{run.folder}/quarantine")
-            run.outputs.append(f"{run.folder}/quarantine")
-
-        companies = read_companies(spark, config.listing_path, config.listing_format, config.ticker_suffix, quarantine)
-        companies = listing.head(companies, config.max_tickers)
-        companies, run.counts["tickers_loaded"] = materialize_with(companies, F.count("*"))
+        companies = _load_companies(spark, config, run)
         on_stage(LISTING_LOADED)
 
-        feed = read_input(spark, "payload_feed", config.feed_path)
         if config.cache_enabled:
             store = SnapshotStore(spark, config.snapshot_path, config.cache_seed_path)
+            feed = _feed(spark, config, wanted=lambda: misses(companies, store.load()))
             payloads, run.counts["cache_misses"] = refresh_snapshot(store, companies, feed)
             on_stage(SNAPSHOT_SAVED)
         else:
+            feed = _feed(spark, config, wanted=lambda: companies)
             payloads = latest_payloads(feed, companies.select("ticker").distinct())
         metrics = materialize(company_metrics(companies, payload_metrics(payloads, "ticker")))
         on_stage(METRICS_BUILT)
 
         reports = ReportFolder(spark, run.folder, config.screens, config.reports)
-
-        def pick() -> DataFrame:
-            picks = run_screens(metrics, config.screens, config.registry)
-            picks, run.counts["selected_rows"] = materialize_with(picks, F.count("*"))
-            run.outputs.extend(reports.write_picks(picks))
-            return picks
-
-        picks, _ = concurrently(spark, pick, lambda: run.outputs.append(reports.write_summary(metrics)))
-        run.outputs.sort()
+        picks, _ = concurrently(
+            spark,
+            lambda: _screen(metrics, config, reports, run),
+            lambda: run.outputs.append(reports.write_summary(metrics)),
+        )
         on_stage(REPORTS_WRITTEN)
     return Screening(run, reports, metrics, picks)
+
+
+def _load_companies(spark: SparkSession, config: RunConfig, run: Run) -> DataFrame:
+    def quarantine(rejects: DataFrame) -> None:
+        path = f"{run.folder}/quarantine"
+        rejects.write.parquet(path)
+        run.outputs.append(path)
+
+    listed = read_companies(spark, config.listing_path, config.listing_format, config.ticker_suffix, quarantine)
+    companies, run.counts["tickers_loaded"] = materialize_with(listing.head(listed, config.max_tickers), F.count("*"))
+    return companies
+
+
+def _feed(spark: SparkSession, config: RunConfig, wanted: Callable[[], DataFrame]) -> DataFrame:
+    """The feed, after the provider, if there is one, has been asked for the ``wanted`` tickers."""
+    if config.provider:
+        fetch_into_feed(wanted(), resolve_name(config.provider), config.feed_path, config.connections)
+    return read_input(spark, "payload_feed", config.feed_path)
+
+
+def _screen(metrics: DataFrame, config: RunConfig, reports: ReportFolder, run: Run) -> DataFrame:
+    picks = run_screens(metrics, config.screens, config.registry)
+    picks, run.counts["selected_rows"] = materialize_with(picks, F.count("*"))
+    run.outputs.extend(reports.write_picks(picks))
+    return picks

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from peerscreen.functions import json_text
+from peerscreen.functions import json_text, sanitizing
 from peerscreen.operators.snapshot import sanitized_with_count
 from tests import awkward, plain
 from tests.helpers import records
@@ -24,11 +24,12 @@ SCALARS = [
 TEXTS = [
     *awkward.BROKEN,
     *('{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1}],"x":[{}', '{"a":1}]}', '{"a":1,}'),
-    *('{"a":[1,}],"b":1}', '{"a":{"x":[1,}]},"b":1}', '{"a":"x" "b":1}'),
+    *('{"a":[1,}],"b":1}', '{"a":{"x":[1,}]},"b":1}', '{"a":"x" "b":1}', "}", "{,}", "{1}", "{ }", '{"a}', '{"a":"x}'),
     *('{"a":1}],"items":[{"a":2}', '{"a":1},{"end":0}', '{"a":1},{"end":0}]} more', '{"end":"x","a":1}'),
     *('\ufeff{"a":1}', '{a:1}', '{"a":1}//', '\r\n\t {"a" : 1 } \n', '{"corrupt":"x","items":3,"a":2}', '{"":NaN}'),
     *('{"a":1,"a":null}', '{"a":NaN,"a":2}', '{"a":true,"a":"true"}', '{"a":{"x":NaN,"x":1},"b":[{"y":1,"y":NaN}]}'),
     *('{"\\u0061":3}', '{"nan" :"nan" ,"inf"\n:1}', '{"a":NaN,"b":[{"c":" +INF "}],"inf":"-nan"}', "3", '"text"'),
+    ' {"A": [], "A": "Infinity"}',
     '{"long":"' + 'It finances \\"things\\". ' * 20_000 + '","a":"Infinity"}',
     '{"wide":[' + "1.5, NaN, " * 20_000 + '0],"a":7}',
     '{"deep":' + "[" * 200 + "NaN" + "]" * 200 + "}",
@@ -74,7 +75,7 @@ def test_readable_means_exactly_one_object(texts):
 
 
 def test_numbers_tell_absent_from_unusable(texts):
-    for text, numbers in evaluate(texts, json_text.parse_numbers(F.col("text"), KEYS)):
+    for text, numbers in evaluate(texts, json_text.numbers(F.col("text"), KEYS)):
         payload = plain.read(text)
         assert (numbers is None) == (payload is None), text
         for key, found in zip(KEYS, numbers or []):
@@ -85,15 +86,15 @@ def test_numbers_tell_absent_from_unusable(texts):
 def test_keys_are_counted_once_and_typed_by_their_last_value(texts):
     names = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string"}
     names |= {list: "array", dict: "object"}
-    text = F.col("text")
+    texts, text = texts.withColumn("readable", json_text.object_or_empty(F.col("text"))), F.col("readable")
     results = {
-        "n": json_text.count_keys(json_text.parse_object(text)),
+        "n": json_text.count_keys(text),
         "types": json_text.typed_keys(text),
-        "types_of_shape": F.when(json_text.is_readable(text), json_text.typed_keys(json_text.shape(text))),
+        "types_of_shape": json_text.typed_keys(json_text.shape(text)),
     }
     for row in records(texts.withColumns(results)):
         payload = plain.read(row["text"]) or {}
-        found = sorted((entry["key"], entry["type"]) for entry in row["types"] or [])
+        found = sorted((entry["key"], entry["type"]) for entry in row["types"])
         assert found == sorted((key, names[type(value)]) for key, value in payload.items())
         assert (row["n"], row["types_of_shape"]) == (len(payload), row["types"])
 
@@ -104,6 +105,6 @@ def test_sanitising_nulls_exactly_the_non_finite_values(texts):
 
 
 def test_sanitising_again_changes_nothing(texts):
-    once = texts.select(json_text.sanitize(F.col("text")).alias("text"))
+    once = texts.select(sanitizing.sanitize(F.col("text")).alias("text"))
     for row in records(sanitized_with_count(once.withColumn("info_json", F.col("text")))):
         assert (row["info_json"], row["n_nulled"]) == (row["text"], 0)

@@ -1,10 +1,13 @@
 """Whole runs: what they leave on disk when they succeed, fail and are started again."""
 
 import json
+import math
 import re
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from peerscreen import DEFAULT_SCREENS, ReportFolder, ReportNames, RunConfig, ScreenSpec, Strategy, run_screening
@@ -18,7 +21,7 @@ from peerscreen.plans.profiles import read_profiles, run_profiles
 from peerscreen.plans.screening import SNAPSHOT_SAVED
 from peerscreen.queries.hindsight_sql import SCREEN_BACKFILL
 from peerscreen.queries.market import Market
-from peerscreen.runtime import materialize
+from peerscreen.runtime import materialize, ship_with_tasks
 from peerscreen.sources.snapshots import SnapshotStore
 from peerscreen.sources.stored import VersionedFolder
 from tests import awkward
@@ -149,6 +152,32 @@ def test_a_failed_cached_run_is_finished_from_its_snapshot(spark, tmp_path, awkw
         assert_rows(report(third.reports), tuples(report(second.reports)))
 
 
+def made_up_provider(ticker):
+    if ticker == "DOWN.AX":
+        raise TimeoutError
+    return {"trailingPE": math.inf, "forwardPE": np.int64(len(ticker)), "asOf": date(2025, 1, 2), "name": "Été"}
+
+
+def test_a_run_with_a_provider_asks_it_only_for_what_is_not_cached(spark, tmp_path):
+    listing_path, feed_path = tmp_path / "list.csv", str(tmp_path / "feed")
+    provider = f"{__name__}:made_up_provider"
+    config = RunConfig(str(listing_path), feed_path, str(tmp_path), provider=provider, cache_enabled=True)
+    ship_with_tasks(__name__)
+
+    write_file(listing_path, "Company name,ASX code\nAy,A\nAgain,A\nDown,DOWN\nNo code\n")
+    assert run_screening(spark, config).picks.isEmpty()
+    write_file(listing_path, "Company name,ASX code\nAy,A\nDown,DOWN\nNew,NEW\n")
+    metrics = run_screening(spark, config).metrics
+    assert tuples(metrics, "ticker", "pe") == [("A.AX", 4), ("DOWN.AX", None), ("NEW.AX", None)]
+
+    feed = spark.read.parquet(feed_path)
+    assert tuples(feed, "ticker", "error_type") == [("A.AX", None), ("DOWN.AX", "TimeoutError"), ("NEW.AX", None)]
+    assert feed.select("fetch_id").distinct().count() == 3
+    saved = dict(tuples(SnapshotStore(spark, config.snapshot_path).read()))
+    assert saved["A.AX"] == '{"trailingPE": null, "forwardPE": 4, "asOf": "2025-01-02", "name": "Été"}'
+    assert saved["DOWN.AX"] == "{}"
+
+
 def test_exporting_again_leaves_no_doubled_records(spark, tmp_path, awkward_dir):
     picks, exports = materialize(Market(spark, awkward_dir).picks()), VersionedFolder(spark, str(tmp_path))
     for _ in range(2):
