@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from peerscreen.operators import editions
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.command(args)
-    except ValueError as problem:
+    except (ValueError, AnalysisException) as problem:
         parser.exit(2, f"peerscreen: {problem}\n")
 
 

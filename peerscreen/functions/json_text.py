@@ -129,7 +129,7 @@ def _values(
     ``from_json`` alone ignores whatever follows the first object and salvages parts of broken ones.
     So a mark is put before the text's last brace, and has to come out as a member of that object.
     """
-    closed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(" \t\r\n")))
+    closed = F.when(text.endswith("}"), text).otherwise(F.btrim(text, F.lit(" \t\r\n")))
     end = F.when(text.contains('"'), f',"{_END_MARK}":0}}').otherwise(f'"{_END_MARK}":0}}')
     marked = F.when(closed.endswith("}"), F.concat(drop_bytes(closed, 0, 1), end))
     schema = ", ".join([*(f"`{key}` {value_type}" for key in keys), f"{_END_MARK} int", "corrupt string"])

@@ -76,8 +76,8 @@ def run_screens(
 def rank_all(metrics: DataFrame, mode: str, registry: Strategies = BUILT_IN) -> DataFrame:
     """Every eligible company's ``rank`` among ``n_eligible`` under every strategy, without a limit."""
     per_industry = mode == PER_INDUSTRY
-    keep = ["row_ord", "ticker", "industry"]
-    candidates = _candidates(materialize(metrics), list(registry.values()), keep, (), per_industry)
+    companies, keep = materialize(metrics.drop("company_name", "asx_code")), ["row_ord", "ticker", "industry"]
+    candidates = _candidates(companies, list(registry.values()), keep, within=(), show_means=per_industry)
     if per_industry:
         candidates, keys = candidates.where(F.col("industry").isNotNull()), ["strategy_no", "industry"]
     else:

@@ -74,6 +74,6 @@ def read_run_records(spark: SparkSession, out_dir: str) -> DataFrame:
     """``run_id`` and ``record_json`` of every run under ``out_dir``."""
     if not Location(spark, f"{out_dir}/runs").exists():
         return literal_table(spark, [], SCHEMAS["run_records"])
-    files = spark.read.text(f"{out_dir}/runs/*/{RECORD_FILE}", wholetext=True)
+    files = spark.read.text(f"{out_dir}/runs", wholetext=True, pathGlobFilter=RECORD_FILE, recursiveFileLookup=True)
     run_id = F.element_at(F.split("_metadata.file_path", "/"), -2)
     return files.select(run_id.alias("run_id"), F.col("value").alias("record_json"))

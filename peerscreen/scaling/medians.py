@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from peerscreen.scaling.joins import attach
 
-MAX_DISTINCT_VALUES = 50_000
+MAX_DISTINCT_VALUES = 100_000
 
 _QUANTILES = 1000
 _SKETCH_ACCURACY = 5 * _QUANTILES
@@ -40,7 +40,7 @@ def exact_medians(
         return exact_medians(one_group, ["_all"], medians, *totals, max_distinct=max_distinct).drop("_all")
 
     columns = list(medians.values())
-    in_range = rows.count()
+    in_range = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if in_range <= max_distinct:
         return rows.groupBy(*keys).agg(*[F.median(c).alias(name) for name, c in medians.items()], *totals)
 

@@ -52,6 +52,7 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) ->
     if k > threshold:
         return number_rows(rows, keys, order).where(F.col("rank") <= k)
     if not keys:
+        # Each partition keeps a heap of k rows, so the window below sees no more than k.
         rows = rows.orderBy(*order).limit(k)
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("long"))
@@ -77,6 +78,7 @@ def number_slices(rows: DataFrame, keys: Sequence[str], number: str, size: str |
     """
     rows = materialize(rows.withColumn(_SEQUENCE, F.monotonically_increasing_id()))
     slices = rows.groupBy(*keys, SLICE).agg(F.count("*").alias("_n"), F.max(_SEQUENCE).alias("_last"))
+    # This window sees one row per slice, even without any keys.
     group = Window.partitionBy(*keys)
     offsets = slices.select(
         *keys,
