@@ -86,7 +86,7 @@ def _snapshot(args: Namespace) -> None:
     else:
         job = snapshot_upkeep.refresh_snapshot if args.action == "refresh" else snapshot_upkeep.upsert_snapshot
         job(store, _companies(spark, args), read_input(spark, "payload_feed", _required(args, "feed")))
-    print(store.current_folder())
+    print(f"{store.read().count()} tickers in {args.store}")
 
 
 def _backfill(args: Namespace) -> None:

@@ -14,7 +14,8 @@ from peerscreen.scaling.joins import attach
 
 DESCRIPTION_KEY = "longBusinessSummary"
 
-VOCABULARY_SIZE = 2**16
+# The model has a weight per word and industry, and goes to every task. This bounds it at 32 MiB.
+MAX_WEIGHTS = 2**22
 MIN_COMPANIES_PER_WORD = 5
 
 # A token of every company, which keeps the vocabulary from being empty. No text can yield it.
@@ -45,7 +46,7 @@ def suggest_industries(companies: DataFrame, stored: DataFrame, held_out: Column
     vocabulary = CountVectorizer(
         inputCol="words",
         outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
+        vocabSize=max(MAX_WEIGHTS // len(labels.labels), 1),
         minDF=min(MIN_COMPANIES_PER_WORD, n_teaching),
     ).fit(training)
     model = NaiveBayes(smoothing=1.0).fit(vocabulary.transform(labels.transform(training)))

@@ -57,11 +57,11 @@ def run_screens(
         for spec_no, spec in enumerate(specs)
         for mode, limit in spec.limits.items()
     ]
-    keep = [*within, "row_ord", *_LABELS]
+    keep = [*within, "row_ord", *[label for label in _LABELS if label in metrics.columns]]
     if screens:
-        depths = [max(spec.limits.get(mode, 0) for spec in specs) for mode in MODES]
-        candidates = _candidates(metrics, [registry[name] for name in names], keep, within, depths[1] > 0)
-        leaders = _leaders(candidates, [*within, "strategy_no"] if len(names) > 1 else within, *depths)
+        overall, per_industry = (max(spec.limits.get(mode, 0) for spec in specs) for mode in MODES)
+        candidates = _candidates(metrics, [registry[name] for name in names], keep, within, show_means=per_industry > 0)
+        leaders = _leaders(candidates, [*within, "strategy_no"] if len(names) > 1 else within, overall, per_industry)
     else:
         nothing = literal_table(metrics.sparkSession, [], _RANK_SCHEMA)
         leaders = metrics.select(*keep).limit(0).unionByName(nothing, allowMissingColumns=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from peerscreen.functions import json_text, sanitizing
 from peerscreen.operators.lookups import FETCH_ORDER, latest_payloads, latest_per_ticker, parse_feed
 from peerscreen.operators.metrics import METRICS, metric_value, payload_metrics, with_info
-from peerscreen.runtime import materialize, materialize_with
+from peerscreen.runtime import materialize
 from peerscreen.scaling.joins import attach, prefilter
 from peerscreen.scaling.ordering import last_by, number_rows
 from peerscreen.scaling.projection import with_column_once
@@ -108,19 +108,10 @@ def refetch_queue(companies: DataFrame, stored: DataFrame, feed: DataFrame) -> D
     return number_rows(queue, [], ["is_unknown", "last_asked_at", "ticker"], "queue_pos").drop("is_unknown")
 
 
-def extend(companies: DataFrame, stored: DataFrame, feed: DataFrame) -> tuple[DataFrame, int]:
-    """The snapshot with the misses inserted as they came, and the number of tickers looked up.
-
-    ``origin`` is ``stored``, ``fetched``, or ``empty`` for a miss without a readable answer.
-    Without misses the feed is not read.
-    """
-    kept = last_written(stored).select("ticker", F.lit("stored").alias("origin"), "info_json")
-    missing, n_missing = materialize_with(misses(companies, stored).select("ticker"), F.count("*"))
-    if not n_missing:
-        return kept, 0
-    answers = latest_payloads(feed, missing)
+def answer_misses(missing: DataFrame, feed: DataFrame) -> DataFrame:
+    """The last answer for each missing ticker as it came; ``origin`` is ``fetched``, or ``empty`` if unreadable."""
     origin = F.when(json_text.is_readable(F.col("info_json")), "fetched").otherwise("empty")
-    return kept.unionByName(answers.withColumn("origin", origin)), n_missing
+    return latest_payloads(feed, missing).withColumn("origin", origin)
 
 
 def upsert_actions(companies: DataFrame, stored: DataFrame, feed: DataFrame) -> DataFrame:

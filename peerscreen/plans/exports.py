@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerscreen.operators import industries, reports
-from peerscreen.operators.strategies import DEFAULT_SCREENS, ScreenSpec, screen_names
+from peerscreen.operators.screens import run_screens
+from peerscreen.operators.strategies import BUILT_IN, DEFAULT_SCREENS, ScreenSpec, Strategies, screen_names
 from peerscreen.plans.config import ReportNames
 from peerscreen.runtime import concurrently, materialize
+from peerscreen.scaling.ordering import SLICE, number_slices
 from peerscreen.sources.csv_reports import read_report, write_report, write_report_per
+from peerscreen.sources.stored import VersionedFolder
 
 
 class ReportFolder:
     """The CSV reports of one screening. Each ``write_`` method returns what it wrote.
 
-    A report is never written over. To export again, take a new folder, as a run or
-    ``VersionedFolder.publish`` does.
+    A report is never written over. Each run has a folder of its own, and ``export_reports`` and
+    ``export_screens`` take a new version of theirs.
     """
 
     def __init__(
@@ -38,7 +42,7 @@ class ReportFolder:
 
     def write_screens(self, picks: DataFrame) -> list[str]:
         """One report per strategy and mode."""
-        named = picks.withColumn("screen", reports.screen_name())
+        named = materialize(picks).withColumn("screen", reports.screen_name())
         order = reports.long_order()
         return write_report_per(named, self._paths.screens, order, reports.LONG_COLUMNS, "screen", self._screens)
 
@@ -77,3 +81,47 @@ class ReportFolder:
         """The records of all per-screen reports, each with the name of its ``screen``."""
         records = read_report(self._spark, self._paths.screens, f"{reports.LONG_SCHEMA}, screen string")
         return records.select("screen", *reports.LONG_COLUMNS)
+
+    def outline(self) -> DataFrame:
+        """Each record of the four main reports: its position, first field and number of empty fields."""
+        written = {"summary": self.summary(), "tickers": self.tickers(), "long": self.long(), "wide": self.wide()}
+        records = [
+            report.select(
+                F.lit(name).alias("report"),
+                F.col("_metadata.file_name").alias(SLICE),
+                F.col(report.columns[0]).alias("first_field"),
+                F.expr(" + ".join(f"bigint({column} IS NULL)" for column in report.columns)).alias("n_empty"),
+            )
+            for name, report in written.items()
+        ]
+        numbered = number_slices(reduce(DataFrame.unionByName, records), ["report"], "report_pos")
+        return numbered.select("report", "report_pos", "first_field", "n_empty")
+
+
+def export_reports(
+    metrics: DataFrame, path: str, specs: Sequence[ScreenSpec] = DEFAULT_SCREENS, registry: Strategies = BUILT_IN
+) -> ReportFolder:
+    """Publish the summary, ticker, long and wide reports together, in place of those at ``path``."""
+    spark, metrics = metrics.sparkSession, materialize(metrics)
+
+    def write(folder: ReportFolder) -> None:
+        concurrently(
+            spark,
+            lambda: folder.write_summary(metrics),
+            lambda: folder.write_combined(run_screens(metrics, specs, registry)),
+        )
+
+    return _publish(spark, path, specs, write)
+
+
+def export_screens(picks: DataFrame, path: str, specs: Sequence[ScreenSpec] = DEFAULT_SCREENS) -> ReportFolder:
+    """Publish one report per strategy and mode, in place of those at ``path``."""
+    return _publish(picks.sparkSession, path, specs, lambda folder: folder.write_screens(picks))
+
+
+def _publish(
+    spark: SparkSession, path: str, specs: Sequence[ScreenSpec], write: Callable[[ReportFolder], object]
+) -> ReportFolder:
+    versions = VersionedFolder(spark, path)
+    versions.publish(lambda folder: write(ReportFolder(spark, folder, specs)))
+    return ReportFolder(spark, versions.current_folder(), specs)

@@ -58,12 +58,13 @@ def run_screening(spark: SparkSession, config: RunConfig, on_stage: Callable[[st
         if config.cache_enabled:
             store = SnapshotStore(spark, config.snapshot_path, config.cache_seed_path)
             feed = _feed(spark, config, wanted=lambda: misses(companies, store.load()))
-            payloads, run.counts["cache_misses"] = refresh_snapshot(store, companies, feed)
+            refresh = refresh_snapshot(store, companies, feed)
+            per_ticker, run.counts["cache_misses"] = refresh.metrics(), refresh.n_misses
             on_stage(SNAPSHOT_SAVED)
         else:
             feed = _feed(spark, config, wanted=lambda: companies)
-            payloads = latest_payloads(feed, companies.select("ticker").distinct())
-        metrics = materialize(company_metrics(companies, payload_metrics(payloads, "ticker")))
+            per_ticker = payload_metrics(latest_payloads(feed, companies.select("ticker").distinct()), "ticker")
+        metrics = materialize(company_metrics(companies, per_ticker))
         on_stage(METRICS_BUILT)
 
         reports = ReportFolder(spark, run.folder, config.screens, config.reports)

@@ -2,29 +2,50 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerscreen.operators import snapshot
-from peerscreen.runtime import materialize
+from peerscreen.operators.metrics import payload_metrics
+from peerscreen.runtime import materialize, materialize_with
 from peerscreen.sources.snapshots import SnapshotStore
 
 
+@dataclass(frozen=True)
+class Refresh:
+    """What a snapshot held before a refresh and what was fetched for it, both not yet sanitised."""
+
+    stored: DataFrame
+    fetched: DataFrame
+    n_misses: int
+
+    def metrics(self) -> DataFrame:
+        """Each ticker's metrics, from its payload as it came."""
+        return snapshot.stored_metrics(self.stored).unionByName(payload_metrics(self.fetched, "ticker"))
+
+
 def compact_snapshot(store: SnapshotStore) -> None:
     """Rewrite the snapshot with one sanitised payload per ticker."""
     store.replace(snapshot.sanitized(snapshot.last_written(store.load())))
 
 
-def refresh_snapshot(store: SnapshotStore, companies: DataFrame, feed: DataFrame) -> tuple[DataFrame, int]:
+def refresh_snapshot(store: SnapshotStore, companies: DataFrame, feed: DataFrame) -> Refresh:
     """Add the listed tickers that the snapshot lacks. Stored payloads never expire.
 
-    Returns the payloads as they were before sanitising, each with its ``origin``, and the number of
-    tickers that had to be looked up.
+    Only a seed has to be rewritten. After that just the new tickers are written, and if there are
+    none, the feed is not even read.
     """
-    payloads, n_misses = snapshot.extend(companies, store.load(), feed)
-    payloads = materialize(payloads)
-    store.replace(snapshot.sanitized(payloads))
-    return payloads, n_misses
+    stored = store.load()
+    missing, n_misses = materialize_with(snapshot.misses(companies, stored).select("ticker"), F.count("*"))
+    fetched = materialize(snapshot.answer_misses(missing, feed if n_misses else feed.limit(0)))
+    if not store.versions():
+        everything = snapshot.last_written(stored).unionByName(fetched, allowMissingColumns=True)
+        store.replace(snapshot.sanitized(everything))
+    elif n_misses:
+        store.upsert(snapshot.sanitized(fetched))
+    return Refresh(stored, fetched, n_misses)
 
 
 def upsert_snapshot(store: SnapshotStore, companies: DataFrame, feed: DataFrame) -> DataFrame:

@@ -52,5 +52,5 @@ def industry_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_of(market: Market, lookups: DataFrame) -> tuple[DataFrame, Editions]:
-    companies, editions = with_editions(market.past_listings().companies())
+    companies, editions = with_editions(market.past_listings().companies().drop("company_name", "asx_code"))
     return hindsight.metrics_as_of(companies, lookups, editions), editions

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from peerscreen.operators import listing
 from peerscreen.operators.metrics import METRICS, company_metrics
 from peerscreen.operators.screens import run_screens
 from peerscreen.operators.snapshot import stored_metrics
+from peerscreen.operators.strategies import BUILT_IN, DEFAULT_SCREENS, ScreenSpec
 from peerscreen.sources.inputs import DataFolder
 from peerscreen.sources.snapshots import read_snapshot
 
@@ -34,6 +37,7 @@ class Market(DataFolder):
         """Every company with the named metrics of its stored payload, or with all five."""
         return company_metrics(self.companies(), stored_metrics(self.stored(), names or METRICS))
 
-    def picks(self) -> DataFrame:
-        """What the ten standard screens pick."""
-        return run_screens(self.metrics())
+    def picks(self, specs: Sequence[ScreenSpec] = DEFAULT_SCREENS) -> DataFrame:
+        """What built-in strategies pick, reading only the metrics that they need."""
+        needed = dict.fromkeys(BUILT_IN[spec.strategy].expression for spec in specs)
+        return run_screens(self.metrics(*needed), specs)

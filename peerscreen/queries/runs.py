@@ -1,12 +1,10 @@
-"""Whole runs and exports. Each writes its reports and returns what it reads back from them."""
+"""Whole runs and exports, and the records that runs leave behind."""
 
 from __future__ import annotations
 
 from contextlib import suppress
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from peerscreen.operators.reports import long_report
 from peerscreen.operators.run_records import parse_records, with_last_success
@@ -14,14 +12,12 @@ from peerscreen.operators.screens import run_screens
 from peerscreen.operators.strategies import BUILT_IN, TOP_OVERALL, TOP_PER_INDUSTRY, ScreenSpec, Strategy
 from peerscreen.plans.audit import read_run_records
 from peerscreen.plans.config import RunConfig
-from peerscreen.plans.exports import ReportFolder
+from peerscreen.plans.exports import ReportFolder, export_reports, export_screens
 from peerscreen.plans.profiles import read_profiles, run_profiles
 from peerscreen.plans.screening import SNAPSHOT_SAVED, run_screening
 from peerscreen.queries.listings import TRIAL_SIZE
 from peerscreen.queries.market import Market
-from peerscreen.runtime import concurrently, materialize, new_workspace
-from peerscreen.scaling.ordering import SLICE, number_slices
-from peerscreen.sources.stored import VersionedFolder
+from peerscreen.runtime import materialize, new_workspace
 
 BOOK_VALUE_STRATEGIES = (
     Strategy("low_price_to_book", "price_to_book", ascending=True, admits="price_to_book > 0"),
@@ -101,31 +97,12 @@ def custom_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one CSV report per strategy and mode, and return their records."""
-    picks = materialize(Market(spark, data_dir).picks())
-    exports = VersionedFolder(spark, new_workspace(spark, "reports"))
-    exports.publish(lambda folder: ReportFolder(spark, folder).write_screens(picks))
-    return ReportFolder(spark, exports.current_folder()).screens()
+    return export_screens(Market(spark, data_dir).picks(), new_workspace(spark, "reports")).screens()
 
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the summary, ticker, long and wide reports, and list their records in file order."""
-    metrics = materialize(Market(spark, data_dir).metrics())
-    folder = ReportFolder(spark, new_workspace(spark, "reports"))
-    concurrently(spark, lambda: folder.write_summary(metrics), lambda: folder.write_combined(run_screens(metrics)))
-    written = {"summary": folder.summary(), "tickers": folder.tickers(), "long": folder.long(), "wide": folder.wide()}
-    records = reduce(DataFrame.unionByName, [_outline(name, report) for name, report in written.items()])
-    return number_slices(records, ["report"], "report_pos").select("report", "report_pos", "first_field", "n_empty")
-
-
-def _outline(name: str, report: DataFrame) -> DataFrame:
-    """Each record's file, first field and number of empty fields."""
-    n_empty = F.expr(" + ".join(f"bigint({column} IS NULL)" for column in report.columns))
-    return report.select(
-        F.lit(name).alias("report"),
-        F.col("_metadata.file_name").alias(SLICE),
-        F.col(report.columns[0]).alias("first_field"),
-        n_empty.alias("n_empty"),
-    )
+    return export_reports(Market(spark, data_dir).metrics(), new_workspace(spark, "reports")).outline()
 
 
 def _config(market: Market, listing: str, **settings: object) -> RunConfig:

@@ -175,13 +175,10 @@ def nearest_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _overall(market: Market, *strategies: str) -> DataFrame:
-    return _long_report(market, [ScreenSpec(name, top_overall=TOP_OVERALL) for name in strategies])
+    specs = [ScreenSpec(name, top_overall=TOP_OVERALL) for name in strategies]
+    return reports.long_report(market.picks(specs))
 
 
 def _per_industry(market: Market, *strategies: str) -> DataFrame:
-    return _long_report(market, [ScreenSpec(name, top_per_industry=TOP_PER_INDUSTRY) for name in strategies])
-
-
-def _long_report(market: Market, specs: list[ScreenSpec]) -> DataFrame:
-    needed = dict.fromkeys(BUILT_IN[spec.strategy].expression for spec in specs)
-    return reports.long_report(run_screens(market.metrics(*needed), specs))
+    specs = [ScreenSpec(name, top_per_industry=TOP_PER_INDUSTRY) for name in strategies]
+    return reports.long_report(market.picks(specs))

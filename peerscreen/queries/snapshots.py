@@ -10,6 +10,7 @@ from peerscreen.operators.metrics import METRICS, payload_metrics
 from peerscreen.plans import snapshot_upkeep
 from peerscreen.queries.market import Market
 from peerscreen.runtime import new_workspace
+from peerscreen.scaling.joins import attach
 from peerscreen.sources.snapshots import SnapshotStore, read_snapshot
 
 
@@ -60,8 +61,9 @@ def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the missing tickers into the snapshot, and show where each stored payload came from."""
     market = Market(spark, data_dir)
     store = _working_copy(market)
-    payloads, _ = snapshot_upkeep.refresh_snapshot(store, market.companies(), market.feed())
-    return payloads.select("ticker", "origin").join(snapshot.describe(store.read(), ["pe"]), "ticker")
+    fetched = snapshot_upkeep.refresh_snapshot(store, market.companies(), market.feed()).fetched
+    saved = attach(store.read(), fetched.select("ticker", "origin"), ["ticker"], "left").fillna({"origin": "stored"})
+    return snapshot.describe(saved.select("ticker", "origin", "info_json"), ["pe"])
 
 
 def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from peerscreen.functions import json_text
 from peerscreen.runtime import literal_table
 from peerscreen.sources.folders import Location
 from peerscreen.sources.inputs import SCHEMAS, spread
-from peerscreen.sources.stored import ReplacedTable
+from peerscreen.sources.stored import UpsertedTable
 
 SNAPSHOT_SCHEMA = "ticker string, info_json string"
 
@@ -27,7 +27,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
     A missing snapshot is empty, but a corrupt one is an error: its payloads cannot be had again.
     Nested payloads are encoded as JSON text. Without a ``row_ord`` column, the order of the rows in
-    their files stands for the order of writing. Of a ``SnapshotStore``, the current version is read.
+    their files stands for the order of writing. The folder of a ``SnapshotStore`` can be read too.
     """
     children = Location(spark, path).children()
     if any(name.startswith("version=") for name in children):
@@ -52,8 +52,8 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spread(rows.select(row_ord.alias("row_ord"), "ticker", text.alias("info_json")), "ticker")
 
 
-class SnapshotStore(ReplacedTable):
-    """The versions of a snapshot, each with one sanitised payload per ticker.
+class SnapshotStore(UpsertedTable):
+    """A snapshot with one sanitised payload per ticker, which takes new tickers without being rewritten.
 
     ``seed_path`` names a plain Parquet snapshot to start from. It is read until the store has a
     version of its own, and is never written to.
@@ -67,7 +67,6 @@ class SnapshotStore(ReplacedTable):
 
     def load(self) -> DataFrame:
         """The current rows as ``read_snapshot`` gives them."""
-        path = self.current_folder() or self._seed_path
-        if path is None:
-            return literal_table(self.spark, [], SCHEMAS["payload_cache"])
-        return read_snapshot(self.spark, path)
+        if self._seed_path and not self.versions():
+            return read_snapshot(self.spark, self._seed_path)
+        return self.read().select(F.lit(0).cast("long").alias("row_ord"), "*")

@@ -160,8 +160,8 @@ class EditionTable(_Table):
 class UpsertedTable(_Table):
     """A keyed table that stores each write as a small change and merges the changes on reading.
 
-    ``merge`` reduces any stored rows to one per key. Every ``compact_every``-th write stores the
-    whole merged table, so a reader never opens more versions than that.
+    ``merge`` reduces any stored rows to one per key; a table that only gets new keys needs none.
+    Every ``compact_every``-th write stores the whole table, so a reader never opens more versions.
     """
 
     _WHOLE = "whole"
@@ -171,21 +171,23 @@ class UpsertedTable(_Table):
         spark: SparkSession,
         path: str,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         compact_every: int = 16,
     ):
         super().__init__(spark, path, schema)
         self._merge = merge
         self._compact_every = compact_every
 
+    def replace(self, rows: DataFrame, number: int | None = None) -> None:
+        self._write(rows, number, self._WHOLE)
+
     def upsert(self, changes: DataFrame, number: int | None = None) -> None:
         """Store ``changes``, which hold at most one row per key."""
         live = self._live_folders(number)
         if len(live) < self._compact_every:
             self._write(changes, number)
         else:
-            everything = self._read(live).unionByName(self._conformed(changes))
-            self._write(self._merge(everything), number, self._WHOLE)
+            self.replace(self._merge(self._read(live).unionByName(self._conformed(changes))), number)
 
     def read(self, before: int | None = None) -> DataFrame:
         live = self._live_folders(before)

@@ -33,8 +33,11 @@ class PayloadIngest(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         is_good = F.col("outcome") == "good"
-        lookups = parse_feed(batch).drop("pe_key", "eps_key").withColumns(
-            {"fetch_date": utc_day(F.col("fetched_at")), "info_json": F.when(~is_good, F.col("info_json"))}
+        lookups = (
+            parse_feed(batch)
+            .drop("pe_key", "eps_key")
+            .withColumn("fetch_date", utc_day(F.col("fetched_at")))
+            .withColumn("info_json", F.when(~is_good, F.col("info_json")))
         )
         lookups, days = materialize_with(lookups.distinct(), F.collect_set("fetch_date"))
 
@@ -55,7 +58,7 @@ class SnapshotFill(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._seed = ReplacedTable(spark, f"{folder}/seed", _FILLED)
-        self._inserts = UpsertedTable(spark, f"{folder}/inserts", _FILLED, merge=lambda distinct: distinct)
+        self._inserts = UpsertedTable(spark, f"{folder}/inserts", _FILLED)
 
     def seed(self, stored: DataFrame) -> None:
         """Begin from an existing snapshot. Once the job is seeded or has run, this does nothing."""

@@ -17,13 +17,13 @@ from peerscreen.operators.run_records import parse_records
 from peerscreen.operators.strategies import screen_names
 from peerscreen.plans.audit import read_run_records
 from peerscreen.plans.backfill import PastPicks
+from peerscreen.plans.exports import export_screens
 from peerscreen.plans.profiles import read_profiles, run_profiles
 from peerscreen.plans.screening import SNAPSHOT_SAVED
 from peerscreen.queries.hindsight_sql import SCREEN_BACKFILL
 from peerscreen.queries.market import Market
 from peerscreen.runtime import materialize, ship_with_tasks
 from peerscreen.sources.snapshots import SnapshotStore
-from peerscreen.sources.stored import VersionedFolder
 from tests import awkward
 from tests.helpers import assert_matches_sql, assert_rows, at, contents, read_csv, tuples, write_file, write_market
 
@@ -179,10 +179,9 @@ def test_a_run_with_a_provider_asks_it_only_for_what_is_not_cached(spark, tmp_pa
 
 
 def test_exporting_again_leaves_no_doubled_records(spark, tmp_path, awkward_dir):
-    picks, exports = materialize(Market(spark, awkward_dir).picks()), VersionedFolder(spark, str(tmp_path))
-    for _ in range(2):
-        exports.publish(lambda folder: ReportFolder(spark, folder).write_screens(picks))
-    assert ReportFolder(spark, exports.current_folder()).screens().count() == picks.count()
+    picks = materialize(Market(spark, awkward_dir).picks())
+    export_screens(picks, str(tmp_path))
+    assert export_screens(picks, str(tmp_path)).screens().count() == picks.count()
 
 
 def test_each_profile_gets_a_record_and_each_valid_one_a_report(spark, tmp_path, awkward_dir):

@@ -73,6 +73,18 @@ def test_a_corrupt_snapshot_is_an_error_and_nothing_is_written(spark, tmp_path):
     assert contents(tmp_path) == before
 
 
+def test_a_damaged_store_is_not_taken_for_an_empty_one(spark, tmp_path, awkward_dir):
+    market = Market(spark, awkward_dir)
+    store = SnapshotStore(spark, str(tmp_path), market.path("payload_cache"))
+    snapshot_upkeep.compact_snapshot(store)
+    # Made up for the test: damage to one of the stored files.
+    next(tmp_path.glob("version=*/*.parquet")).write_text("not Parquet")
+    before = contents(tmp_path)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        snapshot_upkeep.refresh_snapshot(store, market.companies(), market.feed())
+    assert contents(tmp_path) == before
+
+
 def test_without_row_ord_the_last_row_of_the_file_wins(spark, tmp_path):
     path = str(tmp_path / "plain.parquet")
     pq.write_table(pa.table({"ticker": ["A", "B", "A"], "info_json": ['{"v": 1}', '{"v": 2}', "{cut"]}), path, 1)
@@ -93,6 +105,15 @@ def test_a_stop_while_writing_leaves_the_earlier_snapshot_readable(spark, tmp_pa
     assert tuples(store.read()) == before
 
 
+def test_a_later_refresh_writes_only_the_new_tickers(spark, tmp_path, awkward_dir):
+    market, store = Market(spark, awkward_dir), SnapshotStore(spark, str(tmp_path))
+    snapshot_upkeep.refresh_snapshot(store, market.companies().where("ticker != 'C00.AX'"), market.feed())
+    refreshes = [snapshot_upkeep.refresh_snapshot(store, market.companies(), market.feed()) for _ in range(2)]
+    assert [refresh.n_misses for refresh in refreshes] == [1, 0]
+    assert tuples(spark.read.parquet(store.current_folder()), "ticker") == [("C00.AX",)]
+    assert tuples(store.read(), "ticker") == tuples(market.companies().select("ticker").dropna().distinct())
+
+
 @pytest.mark.parametrize("job", [snapshot_upkeep.refresh_snapshot, snapshot_upkeep.upsert_snapshot])
 def test_applying_the_same_feed_again_changes_no_payload(spark, tmp_path, awkward_dir, job):
     market = Market(spark, awkward_dir)
