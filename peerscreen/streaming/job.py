@@ -38,7 +38,8 @@ def stream_listing_files(spark: SparkSession, folder: str, batch_bytes: int | No
 
 
 def _reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default Spark skips a file whose time stamp is a week older than the newest that it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 

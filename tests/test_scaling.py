@@ -6,8 +6,10 @@ import random
 import statistics
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from peerscreen.runtime import materialize_with
 from peerscreen.scaling.clipping import clipped_means
 from peerscreen.scaling.components import least_connected
 from peerscreen.scaling.joins import attach
@@ -80,6 +82,17 @@ def test_rows_are_numbered_across_slices(spark, keys):
     assert_rows(number_rows(spark.createDataFrame(rows, SCHEMA), keys, ["value", "row_ord"], size="n"), expected)
 
 
+def test_tasks_that_fail_half_way_and_run_again_count_and_number_each_row_once(spark):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(1000, numPartitions=4).mapInArrow(fail_at_first, "id bigint")
+    assert materialize_with(rows, F.count("*"))[1] == 1000
+    assert_rows(number_rows(rows, [], ["id"]), [(number, number + 1) for number in range(1000)])
+
+
 @pytest.mark.parametrize("k", [0, 3, 1100])
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_top_k_for_small_and_large_k(spark, keys, k):

@@ -126,13 +126,13 @@ def test_the_snapshot_is_filled_from_a_stored_feed(spark, sample_dir):
     assert_payload_rows(streams.stream_snapshot_fill(spark, sample_dir), filled_snapshot(sample_dir))
 
 
-def test_listing_files_may_land_in_any_order(spark, tmp_path, awkward_dir, monkeypatch):
+def test_listing_files_may_land_in_any_order_and_with_any_age(spark, tmp_path, awkward_dir, monkeypatch):
     files = list(listing_files(awkward_dir).items())
     random.Random(0).shuffle(files)
 
-    def land_and_start(some):
+    def land_and_start(some, time_stamps=None):
         for name, text in some:
-            write_file(tmp_path / "landing" / name, text)
+            os.utime(write_file(tmp_path / "landing" / name, text), time_stamps)
         job = ListingMaster(spark, str(tmp_path / "job"))
         job.catch_up(stream_listing_files(spark, str(tmp_path / "landing"), batch_bytes=6000))
         return job
@@ -141,7 +141,7 @@ def test_listing_files_may_land_in_any_order(spark, tmp_path, awkward_dir, monke
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(Location, "rename", dying_at("master"))
         land_and_start(files[6:12])
-    job = land_and_start(files[12:])
+    job = land_and_start(files[12:], time_stamps=(1, 1))
     assert_matches_sql(job.read(), streams_sql.STREAM_LISTING_MASTER, awkward_dir)
     rejects = f"SELECT * EXCLUDE (line_text) FROM ({LISTING_REJECTS})"
     assert_matches_sql(job.quarantine.read().drop("line_text"), rejects, awkward_dir)
