@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscreen.runtime import materialize, materialize_with
@@ -22,7 +22,7 @@ def fair_pe(metrics: DataFrame) -> DataFrame:
     complete = metrics.where("industry IS NOT NULL AND pe > 0 AND market_cap > 0 AND price_to_book > 0")
     companies = materialize(complete.select("row_ord", "ticker", "industry", "pe", *_PREDICTORS))
     variables = (*_PREDICTORS, "pe")
-    products = [F.covar_pop(F.log(a), F.log(b)) * F.count("*") for a in _PREDICTORS for b in variables]
+    products = [_centred_product(a, b) for a in _PREDICTORS for b in variables]
     industries, totals = materialize_with(
         companies.groupBy("industry").agg(
             F.struct(*[F.avg(F.log(name)).alias(name) for name in variables]).alias("mean"),
@@ -38,6 +38,15 @@ def fair_pe(metrics: DataFrame) -> DataFrame:
     )
 
 
+def _centred_product(a: str, b: str) -> Column:
+    """Aggregate: the summed product of two logs around their means.
+
+    For a constant it has to be exactly 0, as rounding noise would be fitted with a huge slope.
+    """
+    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    return F.when(both_vary, F.covar_pop(F.log(a), F.log(b)) * F.count("*")).otherwise(0.0)
+
+
 def _solve(equations: np.ndarray) -> list[float]:
     """A solution of the normal equations, also where a predictor is constant or repeats the other."""
     gram, target = equations[:, :-1], equations[:, -1]

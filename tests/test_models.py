@@ -81,6 +81,20 @@ def test_fair_pe_is_unique_where_the_slopes_are_not(spark, book):
     assert_rows(fair_value.fair_pe(companies), least_squares(companies.toArrow().to_pandas()))
 
 
+def test_a_predictor_that_is_constant_within_each_industry_has_no_effect(spark):
+    rng = random.Random(0)
+    rows = [(no, "T", str(no % 40), rng.uniform(5, 30), rng.uniform(1, 99), 0.3 + no % 40 / 7) for no in range(1000)]
+    companies = spark.createDataFrame(rows, SCHEMA)
+    assert_rows(fair_value.fair_pe(companies), least_squares(companies.toArrow().to_pandas()))
+
+
+def test_a_single_industry_is_suggested_for_everyone(spark, awkward_dir):
+    market = Market(spark, awkward_dir)
+    companies = market.companies().withColumn("industry", F.when(F.col("row_ord") % 2 == 0, ""))
+    suggested = suggest_industries(companies, market.stored(), held_out=F.lit(False))
+    assert set(tuples(suggested, "predicted_industry")) == {("",)}
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
 def test_suggested_industries_beat_the_commonest_one_on_held_out_rows(spark, request, folder):
     rows = records(models.industry_classifier(spark, request.getfixturevalue(folder)))
