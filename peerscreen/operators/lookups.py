@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerscreen.functions.numbers import positive
-from peerscreen.operators.metrics import METRICS, PAYLOAD_KEYS, metric_value, source_key, with_info
+from peerscreen.operators.metrics import METRICS, PAYLOAD_KEYS, has_no_metric, metric_value, source_key, with_info
 from peerscreen.scaling.joins import measured, prefilter
 from peerscreen.scaling.ordering import last_by
-from peerscreen.scaling.projection import with_column_once
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 ARRIVAL_ORDER = ("received_at", "fetch_id")
@@ -30,21 +29,20 @@ def parse_feed(feed: DataFrame, amounts: Mapping[str, str] = PRICE) -> DataFrame
     The outcome is ``failed`` without a payload, ``unreadable`` for a broken one, ``empty`` if it
     has none of the metrics, and else ``good``. An amount is null unless it is above 0.
     """
-    figures = F.struct(
-        "info.readable",
+    outcome = (
+        F.when(F.col("info_json").isNull(), "failed")
+        .when(~F.col("info.readable"), "unreadable")
+        .when(has_no_metric(), "empty")
+        .otherwise("good")
+    )
+    return with_info(feed, [*PAYLOAD_KEYS, *amounts.values()]).select(
+        *feed.columns,
+        outcome.alias("outcome"),
         *map(metric_value, METRICS),
         *[positive(F.col(f"info.{key}")).alias(name) for name, key in amounts.items()],
         source_key("pe").alias("pe_key"),
         source_key("eps").alias("eps_key"),
     )
-    parsed = with_column_once(with_info(feed, [*PAYLOAD_KEYS, *amounts.values()]), "_figures", figures)
-    outcome = (
-        F.when(F.col("info_json").isNull(), "failed")
-        .when(~F.col("_figures.readable"), "unreadable")
-        .when(F.coalesce(*[f"_figures.{metric}" for metric in METRICS]).isNull(), "empty")
-        .otherwise("good")
-    )
-    return parsed.select(*feed.columns, outcome.alias("outcome"), "_figures.*").drop("readable")
 
 
 def good_lookups(feed: DataFrame, amounts: Mapping[str, str] = PRICE) -> DataFrame:

@@ -67,6 +67,11 @@ def metric_value(metric: str) -> Column:
     return clean(metric, raw_value(metric)).alias(metric)
 
 
+def has_no_metric() -> Column:
+    """Whether ``info`` gives none of the metrics."""
+    return F.coalesce(*map(metric_value, METRICS)).isNull()
+
+
 def payload_metrics(payloads: DataFrame, *keep: Column | str, metrics: Sequence[str] = METRICS) -> DataFrame:
     """The ``keep`` columns and the metrics of each row's ``info_json``."""
     keys = [key for metric in metrics for key in METRIC_KEYS[metric]]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from peerscreen.functions import json_text, sanitizing
 from peerscreen.operators.lookups import FETCH_ORDER, latest_payloads, latest_per_ticker, parse_feed
-from peerscreen.operators.metrics import METRICS, metric_value, payload_metrics, with_info
+from peerscreen.operators.metrics import METRICS, has_no_metric, payload_metrics, with_info
 from peerscreen.runtime import materialize
 from peerscreen.scaling.joins import attach, prefilter
 from peerscreen.scaling.ordering import last_by, number_rows
@@ -90,8 +90,7 @@ def refetch_queue(companies: DataFrame, stored: DataFrame, feed: DataFrame) -> D
     good. ``reason`` is ``not_cached``, ``unreadable`` or ``empty``. Those never asked for come first,
     then those asked for longest ago, and last those that the provider said it does not know.
     """
-    reason = F.when(~F.col("info.readable"), "unreadable")
-    reason = reason.when(F.coalesce(*map(metric_value, METRICS)).isNull(), "empty").otherwise("usable")
+    reason = F.when(~F.col("info.readable"), "unreadable").when(has_no_metric(), "empty").otherwise("usable")
     states = last_written(with_info(stored).select("row_ord", "ticker", reason.alias("reason")))
     listed = companies.select("ticker").dropna().distinct()
     blank = listed.join(states, "ticker", "left").fillna({"reason": "not_cached"}).where("reason != 'usable'")

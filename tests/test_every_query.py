@@ -1,12 +1,16 @@
-"""What holds for all queries: they cope with empty tables, and their plans scale."""
+"""What holds for all queries: they are documented, cope with empty tables, and have plans that scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from peerscreen.queries.catalog import QUERIES
 from tests.helpers import side_by_side
 
+CATALOGUE = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+DOCUMENTED = dict(re.findall(r"^\| `(\w+)` \|.*\| (.*) \|$", CATALOGUE, re.MULTILINE))
+
 
 def plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
@@ -20,11 +24,16 @@ def on_empty_tables(request, spark, empty_dir):
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"screen_run_fresh"}))
 def test_empty_tables_give_a_typed_result_from_a_plan_without_all_pairs(on_empty_tables, name):
     result = on_empty_tables[name].result()
+    assert result.columns == DOCUMENTED[name].split(", ")
     assert "void" not in result.schema.simpleString()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(result))
     assert len(result.collect()) == (45 if name == "screen_overlap" else 0)
 
 
+def test_every_query_is_documented():
+    assert DOCUMENTED.keys() == QUERIES.keys()
+
+
 def test_an_overall_screen_keeps_only_the_best_rows_of_each_partition(spark, sample_dir):
     assert "TakeOrderedAndProject(limit=50" in plan(QUERIES["high_eps_overall"](spark, sample_dir))
 
