@@ -7,6 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from peerscreen.operators.strategies import PER_INDUSTRY
 from peerscreen.scaling.ordering import number_rows
@@ -54,10 +55,14 @@ def wide_report(picks: DataFrame, screens: Sequence[str]) -> DataFrame:
     """One row per picked ticker, with its best rank and first value in each of ``screens``.
 
     ``industry`` is its first non-null one in the long report, and ``selected_in`` names the screens
-    that picked it. Conditional aggregates do this in one shuffle, where a pivot takes two.
+    that picked it. Conditional aggregates do this in one shuffle, where a pivot takes two. A column
+    that ``picks`` lacks counts as null, so a long report that was read back will do as well.
     """
-    placed = picks.where(F.col("ticker") != "").withColumns(
-        {"screen": screen_name(), "place": F.struct(*long_order())}
+    absent = [field for field in StructType.fromDDL(f"spec_no int, {LONG_SCHEMA}") if field.name not in picks.columns]
+    placed = (
+        picks.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+        .where(F.col("ticker") != "")
+        .withColumns({"screen": screen_name(), "place": F.struct(*long_order())})
     )
     wide = placed.groupBy("ticker").agg(
         F.expr("min_by(industry, place) FILTER (WHERE industry IS NOT NULL) AS industry"),

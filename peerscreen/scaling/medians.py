@@ -61,7 +61,7 @@ def _narrowed(column: str) -> Column:
     """Aggregate: a narrower range that still holds both middle values."""
     value, low, high = F.col(column), F.col(_range_of(column))["low"], F.col(_range_of(column))["high"]
     inside = F.when((value > low) & (value < high), value)
-    steps = F.expr("array(" + ", ".join(f"{i / _QUANTILES}d" for i in range(_QUANTILES + 1)) + ")")
+    steps = F.from_json(F.lit(str([i / _QUANTILES for i in range(_QUANTILES + 1)])), "array<double>")
     quantiles = F.percentile_approx(inside, steps, _SKETCH_ACCURACY)
     middle = F.count(value) / 2 - F.count_if(value <= low)
     below = F.floor(F.try_divide((middle - 2) * _QUANTILES, F.count(inside))) - 1

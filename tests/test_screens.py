@@ -84,6 +84,12 @@ def test_the_wide_report_names_the_screens_that_picked_a_ticker(metrics):
     )
 
 
+def test_columns_that_the_picks_lack_are_null_in_the_wide_report(metrics):
+    specs = [ScreenSpec("high_eps", top_overall=1)]
+    bare = run_screens(metrics, specs).select("ticker", "strategy", "mode", "rank")
+    assert_rows(reports.wide_report(bare, screen_names(specs)), [("GGG.AX", None, 1, None, "high_eps_overall")])
+
+
 def test_a_code_listed_twice_takes_two_ranks_but_one_wide_row(metrics):
     again = metrics.where("ticker = 'GGG.AX'").withColumns({"row_ord": F.lit(99), "industry": F.lit("Late")})
     specs = [ScreenSpec("high_eps", top_overall=2)]
