@@ -63,7 +63,7 @@ class ListingArchive:
         _, found = editions.with_editions(parsed.files)
         concurrently(
             self._spark,
-            lambda: self.quarantine.replace(parsed.rejects(), found.days),
+            lambda: self.quarantine.replace(parsed.rejects().hint("rebalance"), found.days),
             lambda: self.companies.replace(parsed.companies(), found.days),
         )
         return found.days

@@ -80,7 +80,7 @@ def run_screening(spark: SparkSession, config: RunConfig, on_stage: Callable[[st
 def _load_companies(spark: SparkSession, config: RunConfig, run: Run) -> DataFrame:
     def quarantine(rejects: DataFrame) -> None:
         path = f"{run.folder}/quarantine"
-        rejects.write.parquet(path)
+        rejects.hint("rebalance").write.parquet(path)
         run.outputs.append(path)
 
     listed = read_companies(spark, config.listing_path, config.listing_format, config.ticker_suffix, quarantine)

@@ -81,8 +81,7 @@ class _Table(VersionedFolder):
 
     def _write_by(self, rows: DataFrame, column: str, number: int | None, note: str = "") -> None:
         def write(version: str) -> None:
-            # Rebalancing gives a small folder one file and splits a large one among several tasks.
-            labelled = rows.hint("rebalance", column).withColumn("version", F.lit(version))
+            labelled = rows.withColumn("version", F.lit(version))
             labelled.write.mode("append").partitionBy(column, "version").parquet(self.path)
 
         self._commit(write, number, note)
@@ -124,7 +123,9 @@ class DatedTable(_Table):
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         label = F.substring(F.col("fetch_date").cast("string"), 1, self._label_length)
-        self._write_by(self._conformed(rows).withColumn(self._period, label), self._period, number)
+        labelled = self._conformed(rows).withColumn(self._period, label)
+        # Rebalancing gives a small period one file and splits a large one among several tasks.
+        self._write_by(labelled.hint("rebalance", self._period), self._period, number)
 
     def read(self, days: Collection[date] | None = None, before: int | None = None) -> DataFrame:
         """The rows of the given days, or of all. Folders of other periods are not even listed."""

@@ -30,6 +30,6 @@ class ListingMaster(StreamJob):
         parsed = listing.parse_lines(lines).materialized()
         concurrently(
             self.spark,
-            lambda: self.quarantine.append(parsed.rejects(), number),
+            lambda: self.quarantine.append(parsed.rejects().hint("rebalance"), number),
             lambda: self._master.upsert(editions.master_entries(parsed.companies()), number),
         )
