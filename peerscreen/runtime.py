@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
@@ -71,9 +71,20 @@ def materialize_with(rows: DataFrame, total: Column) -> tuple[DataFrame, Any]:
     """Materialize ``rows`` and take one aggregate over all of them in the same pass."""
     if rows in _materialized:
         return rows, rows.agg(total).first()[0]
-    observation = Observation()
-    stored = materialize(rows.observe(observation, total.alias("total")))
-    return stored, observation.get["total"]
+    # The metric goes by name: an `Observation` object leaves the session unserialisable, which breaks MLlib models.
+    name = private_name("total")
+    observed = rows.observe(name, total.alias("total"))
+    stored = materialize(observed)
+    metrics = observed._jdf.queryExecution().observedMetrics()
+    if not metrics.contains(name):
+        return stored, stored.agg(total).first()[0]
+    spark, row = rows.sparkSession, metrics.apply(name)
+    return stored, DataFrame(spark._jsparkSession.createDataFrame([row], row.schema()), spark).collect()[0][0]
+
+
+def private_name(stem: str) -> str:
+    """A name for a working column that cannot clash with any of the caller's."""
+    return f"_{stem}_{uuid.uuid4().hex[:12]}"
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import weakref
 from collections.abc import Sequence
 
@@ -9,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
-from peerscreen.runtime import materialize, materialize_with
+from peerscreen.runtime import materialize, materialize_with, private_name
 
+BROADCAST_SETTING = "spark.peerscreen.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEY_SHARE = 0.002
 
-_SALT = "_salt"
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 _sizes: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
 
@@ -27,21 +29,28 @@ def measured(lookup: DataFrame) -> DataFrame:
     return lookup
 
 
+def fits_broadcast(lookup: DataFrame, limit: int | None = None) -> bool:
+    """Whether a ``measured`` table is within ``limit`` bytes, by default the session's ``BROADCAST_SETTING``."""
+    if limit is None:
+        limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    return _sizes[lookup] <= limit
+
+
 def attach(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with at most one row per key; a null key matches a null key.
+    """Join ``rows`` to a ``lookup`` with one row per key, or a few; a null key matches a null key.
 
     The lookup is materialized and measured. Up to ``broadcast_bytes`` it is broadcast and ``rows``
     stay where they are. Beyond that both sides are shuffled, with the hot keys of ``rows`` salted.
     ``how`` is one of ``inner``, ``left``, ``left_semi`` and ``left_anti``.
     """
     lookup = measured(lookup)
-    if _sizes[lookup] <= broadcast_bytes:
+    if fits_broadcast(lookup, broadcast_bytes):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how)
 
@@ -52,7 +61,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     Otherwise all rows stay, so the caller still has to join them to what it wants.
     """
     wanted = measured(wanted)
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if _sizes[wanted] <= BROADCAST_BYTES else rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if fits_broadcast(wanted) else rows
 
 
 def without_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -81,13 +90,31 @@ def _row_bytes(rows: DataFrame) -> Column:
     return F.expr(" + ".join(terms))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Spread each hot key over all shuffle partitions, and copy only its lookup row to each."""
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A test that holds for every key with over ``HOT_KEY_SHARE`` of ``rows``, and for few others.
+
+    One pass without a shuffle finds them, among at most ``1 / HOT_KEY_SHARE`` candidates.
+    """
     fingerprint = F.xxhash64(*keys)
-    # One pass without a shuffle finds every hot key, among at most 1 / HOT_KEY_SHARE candidates.
     hot = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    return fingerprint.isin(hot)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Spread each hot key over all shuffle partitions, and copy only its lookup row to each.
+
+    A row's salt comes from its values and from the partition it lies in. Equal rows are thus no more
+    crowded than before, and a task that runs again deals its rows out as it did the first time.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(fingerprint.isin(hot), 2 * partitions).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), n_salts).cast("int"))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_null_safe(salted, copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+    n_salts = F.when(has_hot_key(rows, keys), 2 * partitions).otherwise(1)
+    values = [_quoted(field.name) for field in rows.schema if not _UNHASHABLE.search(field.dataType.simpleString())]
+    salt = private_name("salt")
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *values), n_salts).cast("int"))
+    alike = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    copied = alike.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return join_null_safe(salted, copied.hint("merge"), [*keys, salt], how).drop(salt)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -135,14 +135,17 @@ def assert_matches_sql(frame, sql, data_dir):
 
 @contextmanager
 def settings(spark, values):
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def side_by_side(request, check):

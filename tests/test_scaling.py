@@ -64,6 +64,12 @@ def test_attach_spreads_a_hot_key_when_it_cannot_broadcast(spark):
     assert largest_partition_share(joined) < 0.3
 
 
+def test_attach_spreads_a_hot_key_whose_rows_are_all_equal(spark):
+    rows = spark.range(40_000, numPartitions=32).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    joined = attach(rows.toDF("key"), spark.range(40_000).toDF("key"), ["key"], broadcast_bytes=0)
+    assert largest_partition_share(joined) < 0.3
+
+
 def test_tasks_are_even_when_one_key_and_one_value_dominate(spark):
     rows = spark.range(40_000).selectExpr("id", "if(id % 10 < 8, 0, id) AS key", "if(id % 7 = 0, id, 0) AS value")
     assert largest_partition_share(number_rows(rows, ["key"], ["value", "id"])) < 0.2
