@@ -39,9 +39,12 @@ class Location:
             stream.close()
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+            return bytes(self._java("org.apache.commons.io.IOUtils").toByteArray(stream))
         finally:
             stream.close()
 
