@@ -5,19 +5,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerscreen.llm.block_search import BlockIndex, quantize
 from peerscreen.llm.decontamination import contamination
+from peerscreen.llm.language_id import LanguageIdentifier
+from peerscreen.llm.line_dedup import drop_repeated_lines
 from peerscreen.llm.line_quality import THRESHOLD, QualityModel
 from peerscreen.llm.mixing import Recipe, plan_mix
+from peerscreen.llm.reputation import HostReputation, yields_prose
 from peerscreen.llm.sharding import ShardLayout, write_shards
 from peerscreen.llm.simhash import near_duplicate_groups
 from peerscreen.llm.tables import read_table
 from peerscreen.llm.text import or_empty
+from peerscreen.llm.token_lengths import LengthHistogram
+from peerscreen.llm.urls import ALLOW, BLOCK, UrlRule
+from peerscreen.llm.vocabularies import default_vocabulary
 from peerscreen.runtime import new_workspace
 
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
 RECIPE = Recipe(weights=(1, 2, 3), budget=1.0, max_epochs=3)
 LAYOUT = ShardLayout(range(64))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by a rule or else by how often its host's pages yield prose."""
+    pages = read_table(spark, data_dir, "pages")
+    reputation = HostReputation.fit(pages.select("url", yields_prose(F.col("html")).alias("good")))
+    judged = reputation.judge(pages.select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "good_share", "good_share_bound")
+
+
+def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every length in tokens that occurs: its documents, its quantile, and what a context that long would keep."""
+    return LengthHistogram.of_documents(read_table(spark, data_dir, "documents"), default_vocabulary()).report()
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product after quantising to 1/64."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    return BlockIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many of its words lie in ten-word passages of the benchmark, and of which items."""
     found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -51,6 +83,19 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, and whether it is too unlike even that one. One third is held out from learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    identifier = LanguageIdentifier.fit(docs.where(~held_out))
+    return identifier.identify(docs.select("doc_id", held_out.alias("held_out"), "text")).drop("text")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how many lines it loses to earlier documents, and the digest of the text that is left."""
+    cut = drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as 64 shards, and give each one's shard, size and checksum as read back from the files."""
     written = write_shards(read_table(spark, data_dir, "documents"), LAYOUT, new_workspace(spark, "shards"))
