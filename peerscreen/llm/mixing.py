@@ -22,7 +22,7 @@ from peerscreen.scaling.ordering import number_rows
 from peerscreen.scaling.sequences import Total, running
 
 # Sums of decimals are exact, so they do not depend on how the rows are partitioned.
-_COPIES = "decimal(24, 12)"
+_COPIES = "decimal(17, 12)"
 
 
 @dataclass(frozen=True)
