@@ -113,13 +113,17 @@ class HostReputation:
 
 
 def _prior_strength(counts: DataFrame, parents: Sequence[str]) -> float:
-    """The sum of the beta parameters at which siblings would differ as much as they do beyond chance."""
-    n, good = F.col("n_pages"), F.col("n_good")
-    share = F.sum(good) / F.sum(n)
-    variance, freedom = share * (1 - share), F.count("*") - 1
+    """The sum of the beta parameters at which siblings would differ as much as they do beyond chance.
+
+    A member's say levels off with its pages, so that one huge site does not settle the matter alone.
+    """
+    n, share = F.col("n_pages"), F.col("n_good") / F.col("n_pages")
+    say = n / (n + _USUAL)
+    mean = F.sum(say * share) / F.sum(say)
+    by_chance = mean * (1 - mean) * (F.sum(say / n) - F.sum(say * say / n) / F.sum(say))
     families = counts.groupBy(*parents).agg(
-        (F.sum(good * good / n) - F.sum(good) * share - variance * freedom).alias("excess"),
-        (variance * (F.sum(n) - F.sum(n * n) / F.sum(n) - freedom)).alias("greatest"),
+        (F.sum(say * share * share) - F.sum(say) * mean * mean - by_chance).alias("excess"),
+        (mean * (1 - mean) * (F.sum(say) - F.sum(say * say) / F.sum(say)) - by_chance).alias("greatest"),
     )
     excess, greatest = families.agg(F.sum("excess"), F.sum("greatest")).first()
     if (greatest or 0) < 1e-6:
