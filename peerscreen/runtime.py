@@ -67,6 +67,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def materialize_columns(rows: DataFrame, *columns: str) -> DataFrame:
+    """Materialize only some columns, unless all of ``rows`` lie in the shared folder already."""
+    return rows.select(*columns) if rows in _materialized else materialize(rows.select(*columns))
+
+
 def materialize_with(rows: DataFrame, total: Column) -> tuple[DataFrame, Any]:
     """Materialize ``rows`` and take one aggregate over all of them in the same pass."""
     if rows in _materialized:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 import weakref
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
@@ -18,22 +18,34 @@ HOT_KEY_SHARE = 0.002
 
 _UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
-_sizes: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
+_sizes: weakref.WeakKeyDictionary[DataFrame, Row] = weakref.WeakKeyDictionary()
 
 
 def measured(lookup: DataFrame) -> DataFrame:
     """Materialize a lookup table and note its size, once for all the joins that use it."""
     if lookup not in _sizes:
-        lookup, size = materialize_with(lookup, F.sum(_row_bytes(lookup)))
-        _sizes[lookup] = size or 0
+        n_bytes = F.coalesce(F.sum(_row_bytes(lookup)), F.lit(0))
+        lookup, size = materialize_with(lookup, F.struct(F.count("*").alias("rows"), n_bytes.alias("bytes")))
+        _sizes[lookup] = size
     return lookup
 
 
+def n_rows(lookup: DataFrame) -> int:
+    """The number of rows of a ``measured`` table."""
+    return _sizes[lookup]["rows"]
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """The materialized rows, in one partition if they could be broadcast, so that sorting them takes no shuffle."""
+    rows = measured(rows)
+    return rows.coalesce(1) if fits_broadcast(rows) else rows
+
+
 def fits_broadcast(lookup: DataFrame, limit: int | None = None) -> bool:
     """Whether a ``measured`` table is within ``limit`` bytes, by default the session's ``BROADCAST_SETTING``."""
     if limit is None:
         limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    return _sizes[lookup] <= limit
+    return _sizes[lookup]["bytes"] <= limit
 
 
 def attach(
@@ -55,6 +67,22 @@ def attach(
     return _salted_join(rows, lookup, keys, how)
 
 
+def attach_reduced(rows: DataFrame, source: DataFrame, reduce: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
+    """Left-join ``rows`` to ``reduce(source)``, which groups wide rows by ``key``, and shuffle those only once.
+
+    Ordinary keys are joined where the grouping left them. The few hot keys of ``rows`` are reduced and joined apart.
+    """
+    counts = rows.groupBy(F.when(_may_be_hot(rows, [key]), F.xxhash64(key))).count().collect()
+    least = max(HOT_KEY_SHARE * sum(n for _, n in counts), 1 / HOT_KEY_SHARE)
+    hot = [fingerprint for fingerprint, n in counts if fingerprint is not None and n > least]
+    if not hot:
+        return rows.join(reduce(source), key, "left")
+    is_hot = F.xxhash64(key).isin(hot)
+    ordinary = rows.where(~is_hot).join(reduce(source.where(~is_hot)), key, "left")
+    crowded = attach(rows.where(is_hot), reduce(source.where(is_hot).dropna(subset=key)), [key], "left")
+    return ordinary.unionByName(crowded)
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Spare a later shuffle the ``rows`` whose keys are not ``wanted``, if those can be broadcast.
 
@@ -90,7 +118,7 @@ def _row_bytes(rows: DataFrame) -> Column:
     return F.expr(" + ".join(terms))
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+def _may_be_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test that holds for every key with over ``HOT_KEY_SHARE`` of ``rows``, and for few others.
 
     One pass without a shuffle finds them, among at most ``1 / HOT_KEY_SHARE`` candidates.
@@ -107,7 +135,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     crowded than before, and a task that runs again deals its rows out as it did the first time.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(has_hot_key(rows, keys), 2 * partitions).otherwise(1)
+    n_salts = F.when(_may_be_hot(rows, keys), 2 * partitions).otherwise(1)
     values = [_quoted(field.name) for field in rows.schema if not _UNHASHABLE.search(field.dataType.simpleString())]
     salt = private_name("salt")
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *values), n_salts).cast("int"))

@@ -30,17 +30,21 @@ def exact_medians(
     medians: Mapping[str, str],
     *totals: Column,
     max_distinct: int = MAX_DISTINCT_VALUES,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """One row per group with ``medians`` (output name to column of finite doubles) and ``totals``.
 
-    ``rows`` is read once more for each 200-fold narrowing, so it should be cheap to read.
+    ``rows`` is read once more for each 200-fold narrowing, so it should be cheap to read. Its groups are
+    not even measured if ``n_rows``, the size of the whole table, is known to be small.
     """
     if not keys:
         one_group = rows.withColumn("_all", F.lit(True))
         return exact_medians(one_group, ["_all"], medians, *totals, max_distinct=max_distinct).drop("_all")
 
     columns = list(medians.values())
-    in_range = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    in_range = n_rows
+    if in_range is None or in_range > max_distinct:
+        in_range = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if in_range <= max_distinct:
         return rows.groupBy(*keys).agg(*[F.median(c).alias(name) for name, c in medians.items()], *totals)
 

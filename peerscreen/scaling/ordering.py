@@ -6,6 +6,7 @@ ascending, nulls first, and that together tell a group's rows apart.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +16,11 @@ from peerscreen.runtime import materialize
 from peerscreen.scaling.joins import attach
 
 SLICE = "_slice"
+MAX_MERGED_TOP = 50_000
 
 _SEQUENCE = "_sequence"
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_group_limit_lock = threading.Lock()
 
 
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
@@ -45,17 +49,31 @@ def _one_per_group(
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in a ``rank`` column.
 
-    For a small ``k`` Spark cuts every input partition down to ``k`` rows per group before it
-    shuffles. It does not do so for a large one, which is then read off the full numbering.
+    Every input partition is cut down to ``k`` rows per group before the shuffle. Only a ``k`` that is too
+    large for one task to merge is read off the full numbering instead.
     """
-    threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if k > threshold:
+    if k > MAX_MERGED_TOP:
         return number_rows(rows, keys, order).where(F.col("rank") <= k)
     if not keys:
         # Each partition keeps a heap of k rows, so the window below sees no more than k.
         rows = rows.orderBy(*order).limit(k)
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("long"))
+    best = ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("long"))
+    return _with_group_limit(best, k) if keys else best
+
+
+def _with_group_limit(best: DataFrame, k: int) -> DataFrame:
+    """Spark cuts partitions down only for limits within a setting, so a deeper cut is computed with it raised."""
+    settings = best.sparkSession.conf
+    with _group_limit_lock:
+        usual = settings.get(_GROUP_LIMIT_SETTING)
+        if k <= int(usual):
+            return best
+        settings.set(_GROUP_LIMIT_SETTING, k)
+        try:
+            return materialize(best)
+        finally:
+            settings.set(_GROUP_LIMIT_SETTING, usual)
 
 
 def number_rows(

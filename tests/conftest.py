@@ -7,7 +7,7 @@ import pytest
 
 from peerscreen import build_session
 from tests import awkward
-from tests.helpers import settings, write_market
+from tests.helpers import MANY_PARTITIONS, NO_BROADCASTS, assert_plan_scales, before_storing, settings, write_market
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +29,21 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def many_partitions(spark):
     """Keep small shuffles spread over all partitions, so that groups are cut as they are at scale."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, MANY_PARTITIONS):
+        yield
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Treat every table as too large to broadcast or to gather in one task."""
+    with settings(spark, NO_BROADCASTS):
+        yield
+
+
+@pytest.fixture(scope="module")
+def plans_checked():
+    """Fail whatever stores a table through a plan that does not scale."""
+    with before_storing(assert_plan_scales):
         yield
 
 

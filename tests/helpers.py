@@ -2,15 +2,19 @@
 
 import csv
 import math
+import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.classic.dataframe import DataFrame
 
+from peerscreen.scaling.joins import BROADCAST_SETTING
 from tests import plain
 
 TEXT, LONG, DOUBLE, INSTANT = pa.string(), pa.int64(), pa.float64(), pa.timestamp("us", "UTC")
@@ -41,6 +45,10 @@ COLUMNS = {
     "run_records": dict(run_id=TEXT, record_json=TEXT),
 }
 
+# Settings under which small tables take the paths that large ones do.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def at(hours):
     """An instant, in hours since the start of 2025 in UTC."""
@@ -148,6 +156,56 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def session_with(spark, values):
+    session = spark.newSession()
+    for key, value in values.items():
+        session.conf.set(key, value)
+    return session
+
+
+def plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_plan_scales(frame):
+    """The plan forms no product of two tables and calls no Python function row by row. Returns the frame."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", found := plan(frame)), found
+    return frame
+
+
+@contextmanager
+def before_storing(look_at):
+    """Call ``look_at`` with every DataFrame that is checkpointed or written, since a result's plan hides those."""
+    checkpoint, write = DataFrame.checkpoint, DataFrame.write.fget
+
+    def looking(store):
+        def look_and_store(frame):
+            look_at(frame)
+            return store(frame)
+
+        return look_and_store
+
+    with patch.multiple(DataFrame, checkpoint=looking(checkpoint), write=property(looking(write))):
+        yield
+
+
+def shuffles(frame):
+    """The columns that cross each exchange of a plan that has not run yet."""
+
+    def below(node):
+        own = [list(node.schema().fieldNames())] if node.nodeName() == "Exchange" else []
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        return own + [found for child in children for found in below(child)]
+
+    root = frame._jdf.queryExecution().executedPlan()
+    return below(root.executedPlan() if root.nodeName() == "AdaptiveSparkPlan" else root)
+
+
+def largest_partition_share(frame):
+    sizes = [row["count"] for row in frame.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def side_by_side(request, check):
     """Start ``check(name)`` for each selected test that uses the calling fixture, four at a time.
 

@@ -59,6 +59,19 @@ def _is_non_finite(value):
     return value is not None and number(value) is None
 
 
+def leaves(payload):
+    """Path, depth, type, text and number of each scalar and each empty container inside an object."""
+    types = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
+    nodes = [("", 0, payload)]
+    for path, depth, value in nodes:
+        if isinstance(value, (dict, list)) and (value or not depth):
+            for step, child in value.items() if isinstance(value, dict) else enumerate(value):
+                nodes.append((f"{path}/{str(step).replace('~', '~0').replace('/', '~1')}", depth + 1, child))
+        else:
+            text = value if isinstance(value, str) else None
+            yield path, depth, types.get(type(value), "number"), text, number(value)
+
+
 def ticker(code):
     return None if code is None else code.strip(WHITE_SPACE) + ("" if "." in code else ".AX")
 
