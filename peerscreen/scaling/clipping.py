@@ -1,6 +1,6 @@
 """Iterated sigma clipping in a few passes over the data, however many steps the clipping takes.
 
-Spark reduces each group to a histogram that keeps the count, mean, variance and extremes of every
+Spark reduces each group to a histogram that keeps the count, mean, deviation and extremes of every
 bin, and the clipping is played through on that histogram. The outcome is exact as long as no limit
 falls inside a bin. If one does, the limits found so far become *anchors* and the histogram is made
 again. Bins widen geometrically with their distance from the nearest anchor, so each pass resolves
@@ -19,6 +19,7 @@ from peerscreen.scaling.joins import attach
 
 BINS_PER_DOUBLING = 256
 
+_DOUBLINGS_PER_UNIT = 250
 _RESULTS = "n bigint, mean double, n_kept bigint, kept_mean double, max_kept double, n_steps bigint"
 
 ship_with_tasks(__name__)
@@ -54,10 +55,14 @@ def clipped_means(
 def _histogram(values: DataFrame, key: str, bins_per_doubling: int) -> DataFrame:
     offset = F.col("value") - F.col("anchor")
     ring = F.floor(F.log2(F.abs(offset)) * bins_per_doubling)
-    return values.groupBy(key, "anchor", F.signum(offset).alias("side"), ring.alias("ring")).agg(
+    # Absurd values are summed and squared in a unit of their own size. It is a power of two, and 1 for all others.
+    doublings = F.coalesce((F.log2(F.abs("value")) / _DOUBLINGS_PER_UNIT).cast("int"), F.lit(0)) * _DOUBLINGS_PER_UNIT
+    unit, scaled = F.col("unit"), F.col("value") / F.col("unit")
+    values = values.withColumn("unit", F.pow(F.lit(2.0), doublings))
+    return values.groupBy(key, "anchor", F.signum(offset).alias("side"), ring.alias("ring"), unit).agg(
         F.count("*").alias("n"),
-        F.avg("value").alias("centre"),
-        F.var_pop("value").alias("variance"),
+        (F.avg(scaled) * unit).alias("centre"),
+        (F.stddev_pop(scaled) * unit).alias("deviation"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
@@ -65,13 +70,13 @@ def _histogram(values: DataFrame, key: str, bins_per_doubling: int) -> DataFrame
 
 def _clip_histogram(bins: pd.DataFrame, deviations: float) -> tuple:
     """Clip whole bins. Also returns every limit used, and whether none of them cut through a bin."""
-    n, centre, variance, low, high = (bins[c].to_numpy() for c in ("n", "centre", "variance", "low", "high"))
+    n, centre, deviation, low, high = (bins[c].to_numpy() for c in ("n", "centre", "deviation", "low", "high"))
     centre = np.clip(centre, low, high)
-    before = (n.sum(), np.average(centre, weights=n))
+    before = (n.sum(), _moments(n, centre, deviation)[0])
     limits, exact, n_steps = [], True, 0
     while low.min() < high.max():
-        mean = np.average(centre, weights=n)
-        reach = deviations * np.sqrt(np.average(variance + (centre - mean) ** 2, weights=n))
+        mean, spread = _moments(n, centre, deviation)
+        reach = deviations * spread
         for limit in (mean - reach, mean + reach):
             if low.min() < limit < high.max():
                 limits.append(limit)
@@ -79,6 +84,15 @@ def _clip_histogram(bins: pd.DataFrame, deviations: float) -> tuple:
         removed = np.abs(centre - mean) > reach
         if removed.all() or not removed.any():
             break
-        n, centre, variance, low, high = (figure[~removed] for figure in (n, centre, variance, low, high))
+        n, centre, deviation, low, high = (figure[~removed] for figure in (n, centre, deviation, low, high))
         n_steps += 1
-    return (*before, n.sum(), np.average(centre, weights=n), high.max(), n_steps, limits, exact)
+    return (*before, n.sum(), _moments(n, centre, deviation)[0], high.max(), n_steps, limits, exact)
+
+
+def _moments(n: np.ndarray, centre: np.ndarray, deviation: np.ndarray) -> tuple[float, float]:
+    """The mean and standard deviation of some bins, scaled by the largest of them so that no square overflows."""
+    _, exponent = np.frexp(max(np.abs(centre).max(), deviation.max()))
+    centre, deviation = np.ldexp(centre, -exponent), np.ldexp(deviation, -exponent)
+    mean = np.average(centre, weights=n)
+    spread = np.sqrt(np.average(deviation**2 + (centre - mean) ** 2, weights=n))
+    return float(np.ldexp(mean, exponent)), float(np.ldexp(spread, exponent))

@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerscreen.runtime import materialize, materialize_with, ship_with_tasks
-from peerscreen.scaling.joins import attach
+from peerscreen.scaling.joins import attach, measured
 from peerscreen.scaling.ordering import number_rows, top_k
 
 SPOTS_PER_BLOCK = 4096
 POINTS_PER_BOX = 20_000
+SAMPLED_DEPTH = 16
 
-_MAX_BOX_DEPTH = 16
 _SAMPLE_PER_BOX = 32
 _POINTS_PER_LEAF = 48
 
@@ -46,7 +46,7 @@ def nearest_on_line(
     reached = F.sequence(F.floor((place - k) / block), F.floor((place + k) / block))
     around = Window.partitionBy(key, "_block").orderBy(place).rowsBetween(-k, k)
 
-    def measured(other: Column) -> Column:
+    def with_distance(other: Column) -> Column:
         distance = F.abs(other[position] - F.col(position)).alias("distance")
         return F.struct(distance, *[other[name].alias(name) for name in ("row_ord", *carry)])
 
@@ -54,33 +54,41 @@ def nearest_on_line(
         spots.withColumn("_block", F.explode(reached))
         .withColumn("_around", F.collect_list("_members").over(around))
         .where(F.col("_block") == F.floor(place / block))
-        .select(key, position, _closest(F.transform(F.flatten("_around"), measured), k + 1))
+        .select(key, position, _closest(F.transform(F.flatten("_around"), with_distance), k + 1))
     )
     return _without_self(attach(rows, nearest, [key, position]), k)
 
 
 def nearest_in_space(
-    rows: DataFrame, axes: Sequence[str], k: int, box_size: int = POINTS_PER_BOX
+    rows: DataFrame, axes: Sequence[str], k: int, box_size: int = POINTS_PER_BOX, sampled_depth: int = SAMPLED_DEPTH
 ) -> DataFrame:
     """Add ``neighbours``: ``distance`` and ``row_ord`` of the ``k`` closest other rows.
 
     Space is cut into boxes of about ``box_size`` points, and each box is searched by one task. A
     spot whose neighbours there are farther off than another box is then searched for in that box
-    too, which makes the result exact.
+    too, which makes the result exact. The first ``sampled_depth`` levels of cuts come from a sample and
+    go to every task; any further ones are tables that are joined, so the number of boxes has no limit.
     """
     axes = list(axes)
     rows = materialize(rows)
     first_rows = top_k(rows.select("row_ord", *axes), axes, ["row_ord"], k + 1)
     first_rows, n_points = materialize_with(first_rows, F.count("*"))
-    boxes = _sample_boxes(first_rows.select(*axes), n_points, box_size)
-
-    points = _into_boxes(first_rows.withColumn("reach", F.lit(0.0)), axes, boxes).where("box = home")
-    points = materialize(points.select("row_ord", *axes, "rank", "box"))
+    depth = _depth(n_points, box_size)
+    boxes = _sample_boxes(first_rows.select(*axes), n_points, min(depth, sampled_depth))
+
+    points = materialize(_into_boxes(first_rows.withColumn("reach", F.lit(0.0)), axes, boxes))
+    further_cuts = []
+    for _ in range(depth - boxes.depth):
+        further_cuts.append(measured(_halving_cuts(points, axes)))
+        points = materialize(_into_halves(points, axes, further_cuts[-1]))
+    points = points.select("row_ord", *axes, "rank", "box")
     spots = points.where(F.col("rank") == 1).withColumn("reach", F.lit(math.inf)).drop("rank")
     at_home = materialize(_search_boxes(spots, points, axes, k + 1))
 
     farthest = F.coalesce(F.get("distances", k), F.lit(math.inf))
     visits = _into_boxes(at_home.select("row_ord", *axes, farthest.alias("reach")), axes, boxes)
+    for cuts in further_cuts:
+        visits = materialize(_into_halves(visits, axes, cuts))
     away = _search_boxes(visits.where("box != home"), points, axes, k + 1)
 
     found = F.arrays_zip(F.col("distances").alias("distance"), F.col("row_ords").alias("row_ord"))
@@ -133,9 +141,8 @@ def _depth(n_points: int, leaf_size: int) -> int:
     return math.ceil(math.log2(max(n_points / leaf_size, 1)))
 
 
-def _sample_boxes(points: DataFrame, n_points: int, box_size: int) -> _KdTree:
-    """Boxes of even size, from a sample of two million points at most. They affect only the speed."""
-    depth = min(_depth(n_points, box_size), _MAX_BOX_DEPTH)
+def _sample_boxes(points: DataFrame, n_points: int, depth: int) -> _KdTree:
+    """Boxes of even size, from a sample of a few points for each. They affect only the speed."""
     fraction = min(1.0, _SAMPLE_PER_BOX * 2**depth / max(n_points, 1))
     return _KdTree(points.sample(fraction, seed=0).toArrow().to_pandas().to_numpy(), depth)
 
@@ -152,6 +159,27 @@ def _into_boxes(spots: DataFrame, axes: list[str], boxes: _KdTree) -> DataFrame:
     return spots.mapInPandas(route, f"{spots.schema.toDDL()}, box bigint, home bigint")
 
 
+def _halving_cuts(points: DataFrame, axes: list[str]) -> DataFrame:
+    """For each ``box``, the number of its widest ``axis`` and a ``cut`` near the middle of its points."""
+
+    def option(number: int, axis: str) -> Column:
+        median = F.percentile_approx(axis, 0.5, 100)
+        cut = F.when(median < F.max(axis), median).otherwise((F.min(axis) + F.max(axis)) / 2)
+        return F.struct((F.max(axis) - F.min(axis)).alias("width"), F.lit(number).alias("axis"), cut.alias("cut"))
+
+    widest = F.array_max(F.array(*[option(number, axis) for number, axis in enumerate(axes)]))
+    return points.groupBy("box").agg(widest.alias("widest")).select("box", "widest.axis", "widest.cut")
+
+
+def _into_halves(spots: DataFrame, axes: list[str], cuts: DataFrame) -> DataFrame:
+    """Take the rows of ``_into_boxes`` one level down. A box without points has no halves."""
+    beyond, reach, left = F.array(*axes)[F.col("axis")] - F.col("cut"), F.col("reach"), 2 * F.col("box")
+    halves = F.array(F.when(beyond <= reach, left), F.when((beyond > 0) | (-beyond < reach), left + 1))
+    home = F.when(F.col("box") == F.col("home"), left + (beyond > 0).cast("long")).otherwise(0)
+    halved = attach(spots, cuts, ["box"]).withColumn("home", home)
+    return halved.withColumn("box", F.explode(F.array_compact(halves))).drop("axis", "cut")
+
+
 def _search_boxes(spots: DataFrame, points: DataFrame, axes: list[str], k: int) -> DataFrame:
     """For each spot and box: ``distances`` and ``row_ords`` of the ``k`` nearest points in reach."""
 

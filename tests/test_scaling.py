@@ -20,7 +20,7 @@ from peerscreen.scaling.sequences import Total, running, runs_of_equal
 from peerscreen.scaling.skyline import skyline
 from peerscreen.scaling.trailing import trailing_figures
 from tests import plain
-from tests.helpers import assert_rows, tuples
+from tests.helpers import assert_rows, before_storing, largest_partition_share, plan, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -39,11 +39,6 @@ def groups(rows):
     return {key: sorted((row for row in rows if row[0] == key), key=lambda row: row[1]) for key in keys}
 
 
-def largest_partition_share(frame):
-    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_attach_gives_the_same_rows_broadcast_or_salted(spark, how, broadcast_bytes):
@@ -99,7 +94,7 @@ def test_tasks_that_fail_half_way_and_run_again_count_and_number_each_row_once(s
     assert_rows(number_rows(rows, [], ["id"]), [(number, number + 1) for number in range(1000)])
 
 
-@pytest.mark.parametrize("k", [0, 3, 1100])
+@pytest.mark.parametrize("k", [0, 3, 1100, 10**6])
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_top_k_for_small_and_large_k(spark, keys, k):
     rows = skewed_rows(2500, lambda rng: float(rng.randrange(20)))
@@ -111,6 +106,14 @@ def test_top_k_for_small_and_large_k(spark, keys, k):
     assert_rows(top_k(spark.createDataFrame(rows, SCHEMA), keys, ["value", "row_ord"], k), expected)
 
 
+def test_a_deep_top_k_is_cut_down_before_its_only_shuffle(spark):
+    plans, rows = [], spark.range(30_000, numPartitions=2).selectExpr("id", "id % 2 AS key")
+    with before_storing(lambda frame: plans.append(plan(frame))):
+        assert top_k(rows, ["key"], ["id"], 5000).count() == 10_000
+    assert [(found.count("Exchange"), "5000, Partial" in found) for found in plans] == [(1, True)]
+    assert spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold") == "1000"
+
+
 @pytest.mark.parametrize("backwards", [False, True])
 def test_running_totals_carry_across_slices(spark, backwards):
     rows = skewed_rows(400, lambda rng: rng.random() if rng.random() < 0.1 else None)
@@ -195,8 +198,11 @@ def test_neighbours_on_a_line_with_crowds_and_ties(spark, block):
     assert_rows(found.select("row_ord", F.col("neighbours.row_ord").alias("found")), expected)
 
 
-@pytest.mark.parametrize(("n", "box_size"), [(1, 10), (4, 1), (600, 3), (600, 100), (600, 10**6)])
-def test_neighbours_in_space_are_exact(spark, n, box_size):
+@pytest.mark.parametrize(
+    ("n", "box_size", "sampled_depth"),
+    [(1, 10, 16), (4, 1, 16), (600, 3, 16), (600, 100, 16), (600, 10**6, 16), (600, 20, 2)],
+)
+def test_neighbours_in_space_are_exact(spark, n, box_size, sampled_depth):
     def point(rng):
         on_grid = tuple(float(rng.randrange(4)) for _ in "xyz")
         return rng.choice([(1.0, 1.0, 1.0), on_grid, tuple(rng.gauss(0, 3) ** 3 for _ in "xyz")])
@@ -207,7 +213,7 @@ def test_neighbours_in_space_are_exact(spark, n, box_size):
         for row_ord, where in points.items()
     ]
     frame = spark.createDataFrame([(k, *v) for k, v in points.items()], "row_ord bigint, x double, y double, z double")
-    found = nearest_in_space(frame, ["x", "y", "z"], 5, box_size)
+    found = nearest_in_space(frame, ["x", "y", "z"], 5, box_size, sampled_depth)
     assert_rows(found.select("row_ord", F.col("neighbours.row_ord").alias("found")), expected)
 
 
@@ -225,6 +231,8 @@ def test_clipping_on_a_histogram_equals_clipping_the_values(spark, bins_per_doub
     rows = skewed_rows(6000, lambda rng: rng.lognormvariate(2, 1.2))
     rows += [("equal", n, 0.1) for n in range(30)] + [("low outlier", n, 100 + n / 7) for n in range(30)]
     rows += [("low outlier", 30, 1.0)]
+    absurd = [1e200, 1.001e200, 1e300, 1.7e308, 1.7e308, 1e-300]
+    rows += [("absurd", n, value) for n, value in enumerate([12 + n / 50 for n in range(40)] + absurd)]
     expected = [(key, *plain.clipped([row[2] for row in members])) for key, members in groups(rows).items()]
     found = clipped_means(spark.createDataFrame(rows, SCHEMA), "key", "value", 3.0, bins_per_doubling)
     assert_rows(found, expected)
