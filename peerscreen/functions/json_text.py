@@ -1,7 +1,8 @@
 """Strict reading of JSON objects whose shape is not known in advance.
 
 A text is *readable* if all of it is one JSON object. Bare ``NaN``, ``Infinity`` and ``-Infinity``
-count as numbers, and of repeated keys the last one counts.
+count as numbers, and of repeated keys the last one counts. That holds however deep the object is
+and however long its keys, strings and numbers are.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ EMPTY_OBJECT = "{}"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 STRING = f'"{_STRING_BODY}"'
 
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+_UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt", **_UNLIMITED}
+# The one limit of Spark's parser that no option lifts.
+_LONGEST_KEY = 50_000
 _STRING_TAG = "$"
 # A key that is added to a text while it is parsed. It is random, so that no text can imitate it.
 _END_MARK = f"end_{secrets.token_hex(6)}"
@@ -57,47 +61,55 @@ def numbers(text: Column, keys: Sequence[str]) -> Column:
     JSON null gives null. Most payloads hold plain numbers and are done in one quick parse; only
     the others are parsed a second time, as text.
     """
+    return F.coalesce(_values(text, keys, "double"), F.transform(raw_values(text, keys), number_value))
 
-    def number(raw: Column) -> Column:
-        decimal = parse_decimal(F.coalesce(string_value(raw), raw))
-        other = F.when(raw == "true", 1.0).when(raw == "false", 0.0).when(raw.isNotNull(), math.nan)
-        return F.coalesce(decimal, other)
 
-    return F.coalesce(_values(text, keys, "double"), F.transform(raw_values(text, keys), number))
+def number_value(raw: Column) -> Column:
+    """One of the ``raw_values`` as a double, by the rule of ``numbers``."""
+    decimal = parse_decimal(F.coalesce(string_value(raw), raw))
+    other = F.when(raw == "true", 1.0).when(raw == "false", 0.0).when(raw.isNotNull(), math.nan)
+    return F.coalesce(decimal, other)
 
 
 def members(readable: Column) -> Column:
     """The top-level ``(key, value)`` pairs of a readable text, with values as unescaped text."""
 
-    def last_per_key(parsed: Column) -> Column:
-        keys, entries = F.map_keys(parsed), F.map_entries(parsed)
+    def last_per_key(entries: Column) -> Column:
+        keys = entries["key"]
         last = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
 
-    return _let(F.from_json(readable, "map<string, string>"), last_per_key)
+    return _let(_entries(readable), last_per_key)
+
+
+def elements(array: Column) -> Column:
+    """The values of a valid JSON array, as unescaped text."""
+    return F.coalesce(F.from_json(array, "array<string>", _UNLIMITED), F.transform(_items(array), _unescaped))
 
 
 def count_keys(readable: Column) -> Column:
     """The number of distinct top-level keys of a readable text."""
     # The first way skips the values and is quicker, but gives up on a bare NaN.
-    keys = F.coalesce(F.json_object_keys(readable), F.map_keys(F.from_json(readable, "map<string, string>")))
-    return F.size(F.array_distinct(keys)).cast("long")
+    return F.size(F.array_distinct(F.coalesce(F.json_object_keys(readable), _entries(readable)["key"]))).cast("long")
+
+
+def type_name(raw: Column) -> Column:
+    """JSON's name for the type of a value from a text with tagged strings."""
+    return (
+        F.when(raw.isNull(), "null")
+        .when(raw.startswith(_STRING_TAG), "string")
+        .when(raw.startswith("{"), "object")
+        .when(raw.startswith("["), "array")
+        .when(raw.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
 
 
 def typed_keys(readable: Column) -> Column:
     """The ``(key, type)`` of each top-level member of a readable text, by JSON's names of types."""
 
     def typed(member: Column) -> Column:
-        raw = member["value"]
-        json_type = (
-            F.when(raw.isNull(), "null")
-            .when(raw.startswith(_STRING_TAG), "string")
-            .when(raw.startswith("{"), "object")
-            .when(raw.startswith("["), "array")
-            .when(raw.isin("true", "false"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(member["key"].alias("key"), json_type.alias("type"))
+        return F.struct(member["key"].alias("key"), type_name(member["value"]).alias("type"))
 
     return F.transform(members(tag_strings(readable)), typed)
 
@@ -131,7 +143,7 @@ def _values(
     """
     closed = F.when(text.endswith("}"), text).otherwise(F.btrim(text, F.lit(" \t\r\n")))
     end = F.when(text.contains('"'), f',"{_END_MARK}":0}}').otherwise(f'"{_END_MARK}":0}}')
-    marked = F.when(closed.endswith("}"), F.concat(drop_bytes(closed, 0, 1), end))
+    marked = _let(F.when(closed.endswith("}"), F.concat(drop_bytes(closed, 0, 1), end)), _without_long_keys)
     schema = ", ".join([*(f"`{key}` {value_type}" for key in keys), f"{_END_MARK} int", "corrupt string"])
 
     def if_whole(parsed: Column) -> Column:
@@ -141,6 +153,54 @@ def _values(
     return _let(F.from_json(prepare(marked) if prepare else marked, schema, _STRICT), if_whole)
 
 
+def _without_long_keys(text: Column) -> Column:
+    """Empty the well-formed keys that are too long for the parser. No key that is looked up is among them."""
+    long_key = rf'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}}){{{_LONGEST_KEY},}}+"(?=\s*+:)'
+    emptied = F.regexp_replace(text, rf'\G((?:[^"]++|(?!{long_key}){STRING})*+){long_key}', '$1""')
+    return F.when(F.octet_length(text) > _LONGEST_KEY, emptied).otherwise(text)
+
+
+def _entries(readable: Column) -> Column:
+    """As ``members``, but with repeated keys."""
+
+    def entry(tokens: Column) -> Column:
+        key, value = F.slice(tokens, 1, 1), F.slice(tokens, 2, F.size(tokens))
+        return F.struct(_unescaped(key).alias("key"), _unescaped(value).alias("value"))
+
+    parsed = F.map_entries(F.from_json(readable, "map<string, string>", _UNLIMITED))
+    return F.coalesce(parsed, F.transform(_items(readable), entry))
+
+
+def _items(container: Column) -> Column:
+    """The tokens of each item of a valid object or array that is not empty, found by counting brackets.
+
+    This is the slow way, for the rare text with a key too long or a value too deep for the parser to hand over.
+    """
+
+    def note_cut(state: Column, token: Column) -> Column:
+        opens, closes = token.isin("{", "[").cast("int"), token.isin("}", "]").cast("int")
+        depth, place = state["depth"] + opens - closes, state["place"] + 1
+        ends_item = (depth == 0) | (depth == 1) & (token == ",")
+        cuts = F.when(ends_item, F.array_append(state["cuts"], place)).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), place.alias("place"), cuts.alias("cuts"))
+
+    def split(tokens: Column) -> Column:
+        def between_cuts(state: Column) -> Column:
+            cuts, ends = state["cuts"], F.slice(state["cuts"], 2, F.size(state["cuts"]))
+            return F.transform(ends, lambda end, i: F.slice(tokens, cuts[i] + 1, end - cuts[i] - 1))
+
+        at_start = F.expr("named_struct('depth', 0, 'place', 0, 'cuts', array(1))")
+        return F.aggregate(tokens, at_start, note_cut, between_cuts)
+
+    return _let(F.regexp_extract_all(container, F.lit(rf'{STRING}(?:\s*+:)?|[\[\]{{}},]|[^\s\[\]{{}},]++'), 0), split)
+
+
+def _unescaped(tokens: Column) -> Column:
+    """A key or value as the parser would give it: a string's content, null for null, and else its text."""
+    content = F.from_json(F.concat(F.lit("["), F.rtrim(tokens[0], F.lit(":")), F.lit("]")), "array<string>", _UNLIMITED)
+    return F.when(tokens[0].startswith('"'), content[0]).when(tokens[0] != "null", F.array_join(tokens, ""))
+
+
 def _has_foreign_infinity(text: Column) -> Column:
     """Whether a bare ``+INF``, ``-INF`` or ``+Infinity`` occurs, which Spark's parser lets pass."""
     free_of_them = text.rlike(rf'\A(?:[^"+-]++|{STRING}|-(?!IN)|\+(?!I))*+\z')

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peerscreen.functions.json_text import STRING, members, object_or_empty, tag_strings
+from peerscreen.functions.json_text import STRING, elements, members, object_or_empty, tag_strings
 from peerscreen.functions.text import WHITE_SPACE, strip
 
 
@@ -71,7 +71,7 @@ def _count_live_gaps(pieces: Column) -> Column:
     def unpack(value: Column) -> Column:
         return (
             F.when(value.startswith("{"), members(value)["value"])
-            .when(value.startswith("["), F.from_json(value, "array<string>"))
+            .when(value.startswith("["), elements(value))
             .otherwise(F.array(value))
         )
 

@@ -33,6 +33,12 @@ TEXTS = [
     '{"long":"' + 'It finances \\"things\\". ' * 20_000 + '","a":"Infinity"}',
     '{"wide":[' + "1.5, NaN, " * 20_000 + '0],"a":7}',
     '{"deep":' + "[" * 200 + "NaN" + "]" * 200 + "}",
+    '{"deep": ' + '[{"x":' * 550 + '"a,]"' + "}, 1]" * 550 + ', "a": "3", "b": NaN, "b": null, "deep" : {}}',
+    '{"deep":' + "[" * 1100 + "NaN" + "]" * 1100 + ',"a":1}',
+    '{"deep":' + "[" * 1100 + "]" * 1099 + "}",
+    '{"a":' + "1" * 1200 + ',"b":0.' + "3" * 1200 + "}",
+    '{"' + "k" * 60_000 + '": 1, "' + "k" * 60_000 + '\\n" : [{"' + "é" * 60_000 + '": NaN}], "a": "2"}',
+    '{"' + "k" * 60_000 + '\\q": 1}',
 ]
 
 
