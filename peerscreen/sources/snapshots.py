@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, MapType, StringType, StructType
 from peerscreen.functions import json_text
 from peerscreen.runtime import literal_table
 from peerscreen.sources.folders import Location
-from peerscreen.sources.inputs import SCHEMAS, spread
+from peerscreen.sources.inputs import SCHEMAS
 from peerscreen.sources.stored import UpsertedTable
 
 SNAPSHOT_SCHEMA = "ticker string, info_json string"
@@ -48,8 +48,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     schema = StructType().add("row_ord", LongType()).add("ticker", StringType()).add(payload, found[payload])
     row_ord = F.col("row_ord") if ordered else F.struct("_metadata.file_path", "_metadata.row_index")
     text = F.col(payload) if isinstance(found[payload], StringType) else json_text.encode(F.col(payload))
-    rows = reader.schema(schema).parquet(path)
-    return spread(rows.select(row_ord.alias("row_ord"), "ticker", text.alias("info_json")), "ticker")
+    return reader.schema(schema).parquet(path).select(row_ord.alias("row_ord"), "ticker", text.alias("info_json"))
 
 
 class SnapshotStore(UpsertedTable):
