@@ -64,9 +64,9 @@ def stream_pe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_provider_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for each finished hour how many lookups arrived, failed, were throttled or came late."""
+    """Count for each hour how many lookups arrived, failed, were throttled or came late."""
     job = ProviderHealth(spark, new_workspace(spark, "provider-health"))
-    job.catch_up(_backlog(Market(spark, data_dir), "payload_feed"))
+    job.catch_up(_feed_in_batches(Market(spark, data_dir)))
     return job.hours.read()
 
 

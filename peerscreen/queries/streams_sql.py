@@ -47,5 +47,4 @@ STREAM_PROVIDER_HEALTH = """
 SELECT to_timestamp(3600 * floor(epoch(received_at) / 3600)) AS hour_start, count(*) AS n_lookups,
     count(*) FILTER (info_json IS NULL) AS n_failed, count(*) FILTER (error_type = 'rate_limited') AS n_throttled,
     count(*) FILTER (received_at > fetched_at + INTERVAL 1 HOUR) AS n_late
-FROM (SELECT DISTINCT * FROM payload_feed) GROUP BY hour_start
-HAVING hour_start + INTERVAL 70 MINUTES <= (SELECT max(received_at) FROM payload_feed)"""
+FROM (SELECT DISTINCT * FROM payload_feed) GROUP BY hour_start"""

@@ -10,6 +10,7 @@ nothing, which makes a replayed batch harmless. A table has one writer at a time
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Collection, Iterable
 from datetime import date
@@ -39,6 +40,9 @@ class VersionedFolder:
         committed = [name for name in names if name[0].isdigit()]
         return [version for version in committed if before is None or _number(version) < before]
 
+    def next_number(self) -> int:
+        return max(map(_number, self.versions()), default=-1) + 1
+
     def folder(self, version: str) -> str:
         return f"{self.path}/version={version}"
 
@@ -73,6 +77,10 @@ class _Table(VersionedFolder):
         super().__init__(spark, path)
         self._empty = literal_table(spark, [], schema)
 
+    def read_version(self, number: int) -> DataFrame:
+        """What the write with that number stored; nothing if there was none."""
+        return self._read([self.folder(version) for version in self.versions() if _number(version) == number])
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._empty.columns)
 
@@ -114,15 +122,17 @@ class AppendedTable(_Table):
 
 
 class DatedTable(_Table):
-    """A table that each write adds rows to, with a folder per ``day`` or ``month`` of ``fetch_date``."""
+    """A table that each write adds rows to, with a folder per ``day`` or ``month`` of the column ``dated_by``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, period: Literal["day", "month"]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, period: Literal["day", "month"], dated_by: str = "fetch_date"
+    ):
         super().__init__(spark, path, schema)
-        self._period = period
+        self._period, self._day = period, F.col(dated_by)
         self._label_length = len("2025-01-31" if period == "day" else "2025-01")
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        label = F.substring(F.col("fetch_date").cast("string"), 1, self._label_length)
+        label = F.substring(self._day.cast("string"), 1, self._label_length)
         labelled = self._conformed(rows).withColumn(self._period, label)
         # Rebalancing gives a small period one file and splits a large one among several tasks.
         self._write_by(labelled.hint("rebalance", self._period), self._period, number)
@@ -139,7 +149,7 @@ class DatedTable(_Table):
             for version in committed.intersection(Location(self.spark, f"{self.path}/{period}").children())
         ]
         rows = self._read(folders)
-        return rows.where(F.col("fetch_date").isin(*days)) if days and folders else rows
+        return rows.where(self._day.isin(*days)) if days and folders else rows
 
 
 class EditionTable(_Table):
@@ -147,11 +157,17 @@ class EditionTable(_Table):
 
     def replace(self, rows: DataFrame, editions: Iterable[date]) -> None:
         """Make ``rows`` the whole content of ``editions``, even of one that they leave empty."""
-        self._write_by(self._conformed(rows), "edition", None, note=" ".join(map(str, editions)))
+        # Each commit names the versions of all editions, with null for its own, so readers open only the newest.
+        holders = {str(day): version for day, version in (self.editions() | dict.fromkeys(editions)).items()}
+        self._write_by(self._conformed(rows), "edition", None, note=json.dumps(holders))
 
     def editions(self) -> dict[date, str]:
         """Every finished edition, with the version that holds it."""
-        return {date.fromisoformat(day): v for v in self.versions() for day in self.note(v).split()}
+        return {
+            date.fromisoformat(day): version or newest
+            for newest in self.versions()[-1:]
+            for day, version in json.loads(self.note(newest)).items()
+        }
 
     def read(self) -> DataFrame:
         folders = [f"{self.path}/edition={day}/version={v}" for day, v in self.editions().items()]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from peerscreen.functions.dates import MICROS_PER_HOUR, utc_day
 from peerscreen.operators import snapshot
@@ -13,13 +12,14 @@ from peerscreen.operators.metrics import METRICS_SCHEMA
 from peerscreen.runtime import concurrently, materialize, materialize_with
 from peerscreen.scaling.joins import without_stored
 from peerscreen.scaling.ordering import first_by
-from peerscreen.sources.stored import AppendedTable, DatedTable, ReplacedTable, UpsertedTable
+from peerscreen.sources.stored import DatedTable, ReplacedTable, UpsertedTable
 from peerscreen.streaming.job import StreamJob
 
 _LOOKUP = "fetch_id bigint, ticker string, fetched_at timestamp, received_at timestamp, fetch_date date"
 _USABLE = f"{_LOOKUP}, price double, {METRICS_SCHEMA}"
 _UNUSABLE = f"{_LOOKUP}, outcome string, error_type string, info_json string"
 _FILLED = "ticker string, fetch_id bigint, info_json string"
+_COUNTED = "fetch_id bigint, arrival_date date"
 _HOUR = "hour_start timestamp, n_lookups bigint, n_failed bigint, n_throttled bigint, n_late bigint"
 
 
@@ -76,35 +76,40 @@ class SnapshotFill(StreamJob):
 
 
 class ProviderHealth(StreamJob):
-    """Appends a line for each hour of arrival, so that outages and throttling show at once.
+    """Keeps a line for each hour of arrival, so that outages and throttling show at once.
 
     A run treats a failed lookup as an empty payload, so trouble at the provider otherwise only shows
-    as thinner reports. The feed arrives in order of ``received_at``, so here a watermark can close
-    each hour and drop its state; a copy that comes after that has been counted already.
+    as thinner reports. Every batch adds its new lookups to their hours, the current one included, so
+    files may land in any order and however late.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grace: str = "10 minutes"):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._grace = grace
-        self.hours = AppendedTable(spark, f"{folder}/hours", _HOUR)
+        self._counted = DatedTable(spark, f"{folder}/counted", _COUNTED, "month", dated_by="arrival_date")
+        self.hours = UpsertedTable(spark, f"{folder}/hours", _HOUR, merge=_add_up_hours)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        faults = {
+    def process(self, batch: DataFrame, number: int) -> None:
+        arrival = F.unix_micros("received_at")
+        counts = {
+            "n_lookups": F.lit(True),
             "n_failed": F.col("info_json").isNull(),
-            "n_throttled": F.col("error_type") == "rate_limited",
-            "n_late": F.unix_micros("received_at") - F.unix_micros("fetched_at") > MICROS_PER_HOUR,
+            "n_throttled": F.col("error_type").eqNullSafe("rate_limited"),
+            "n_late": arrival - F.unix_micros("fetched_at") > MICROS_PER_HOUR,
         }
-        # Unlike dropDuplicates on a stream, an aggregation merges copies before the shuffle.
-        lookups = (
-            stream.withWatermark("received_at", self._grace)
-            .groupBy(F.window("received_at", "1 hour"), "fetch_id")
-            .agg(*[F.bool_or(fault).alias(name) for name, fault in faults.items()])
+        lookups = batch.select(
+            "fetch_id",
+            utc_day(F.col("received_at")).alias("arrival_date"),
+            F.timestamp_micros(arrival - F.pmod(arrival, F.lit(MICROS_PER_HOUR))).alias("hour_start"),
+            *[counted.cast("long").alias(name) for name, counted in counts.items()],
         )
-        hours = lookups.groupBy(F.window("window", "1 hour")).agg(
-            F.count("*").alias("n_lookups"), *[F.count_if(name).alias(name) for name in faults]
+        lookups, days = materialize_with(lookups.distinct(), F.collect_set("arrival_date"))
+        new = materialize(without_stored(lookups, self._counted.read(days, before=number), "fetch_id"))
+        concurrently(
+            self.spark,
+            lambda: self._counted.append(new, number),
+            lambda: self.hours.upsert(_add_up_hours(new.select("hour_start", *counts)), number),
         )
-        return super().start(hours.withColumn("hour_start", F.col("window.start")), every)
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        # Spark saves its state while the batch is computed, so that has to happen on a replay too.
-        self.hours.append(materialize(batch), number)
+
+def _add_up_hours(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])

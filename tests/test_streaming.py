@@ -99,8 +99,9 @@ def test_each_alert_is_raised_once(replay, awkward_dir, dies_at):
     assert_matches_sql(job.alerts.read(), streams_sql.STREAM_PE_ALERTS, awkward_dir)
 
 
-def test_each_finished_hour_is_reported_once(replay, awkward_dir):
-    job = replay(ProviderHealth, dies_at="hours", in_order=True)
+@pytest.mark.parametrize("dies_at", ["hours", "counted"])
+def test_each_lookup_counts_once_in_its_hour_whenever_its_file_lands(replay, awkward_dir, dies_at):
+    job = replay(ProviderHealth, dies_at=dies_at)
     assert_matches_sql(job.hours.read(), streams_sql.STREAM_PROVIDER_HEALTH, awkward_dir)
 
 
