@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +41,10 @@ def predict_cuts(outcomes: DataFrame, held_out: Column) -> DataFrame:
     if 0 < seen["n_cut"] < seen["n"]:
         centred = [F.coalesce(log - seen[metric], F.lit(0.0)) for metric, log in logs.items()]
         features = [*centred, *[log.isNull().cast("double") for log in logs.values()]]
-        training = rows.where(teaches).select(
-            array_to_vector(F.array(*features)).alias("features"), F.col("was_cut").cast("double").alias("label")
-        )
-        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(training)
-        log_odds = sum((x * float(weight) for x, weight in zip(features, model.coefficients)), F.lit(model.intercept))
-        probability = 1 / (1 + F.exp(-log_odds))
+        rows = rows.withColumn("features", array_to_vector(F.array(*features)))
+        training = rows.where(teaches).withColumn("label", F.col("was_cut").cast("double"))
+        rows = LogisticRegression(regParam=0.001, tol=1e-4).fit(training).transform(rows)
+        probability = vector_to_array("probability")[1]
     else:
         probability = F.lit((seen["n_cut"] + 1) / (seen["n"] + 2))
     return rows.select("ticker", "first_fetch_id", "held_out", "was_cut", probability.alias("cut_probability"))

@@ -2,56 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from peerscreen.functions import json_text
 from peerscreen.operators.snapshot import last_written
-from peerscreen.runtime import materialize_with
+from peerscreen.runtime import materialize
 from peerscreen.scaling.joins import attach
 
 DESCRIPTION_KEY = "longBusinessSummary"
 
-# The model has a weight per word and industry, and goes to every task. This bounds it at 32 MiB.
-MAX_WEIGHTS = 2**22
-MIN_COMPANIES_PER_WORD = 5
+# Each industry is imagined to have seen this many more words, in the proportions of the whole market.
+PRIOR_WORDS = 500
 
-# A token of every company, which keeps the vocabulary from being empty. No text can yield it.
-_ALWAYS = "<company>"
+# Logarithms are summed as integers, so that no prediction depends on the order of the sum.
+_LOG_UNITS = 2**24
 
 
 def suggest_industries(companies: DataFrame, stored: DataFrame, held_out: Column) -> DataFrame:
     """Every company with the ``predicted_industry`` of a naive Bayes model of its words.
 
     The model learns from the companies that have an industry and are not ``held_out``. Texts are
-    reduced to their distinct words where they are read, so long descriptions are not shuffled.
+    reduced to their distinct words where they are read, so long descriptions are not shuffled. The
+    model is a table with a row for every word learned, however rare it is or many there are.
     """
     description = json_text.string_value(json_text.raw_values(F.col("info_json"), [DESCRIPTION_KEY])[0])
     described = last_written(stored.select("row_ord", "ticker", _words(description).alias("described")))
     # A word in the name says something else than the same word in the description.
     named = F.transform(_words(F.col("company_name")), lambda word: F.concat(F.lit("name:"), word))
-    words = F.concat(F.array(F.lit(_ALWAYS)), named, F.coalesce("described", F.array()))
+    words = F.concat(named, F.coalesce("described", F.array()))
     columns = ["row_ord", "ticker", "industry", "held_out"]
-    teaches = F.col("industry").isNotNull() & ~F.col("held_out")
 
     rows = attach(companies, described.drop("row_ord"), ["ticker"], "left").withColumn("held_out", held_out)
-    rows, n_teaching = materialize_with(rows.select(*columns, words.alias("words")), F.count_if(teaches))
-    if not n_teaching:
+    rows = materialize(rows.select(*columns, words.alias("words")))
+    training = rows.where(F.col("industry").isNotNull() & ~F.col("held_out"))
+    sizes = training.groupBy("industry").agg(F.count("*").alias("n_companies"), F.sum(F.size("words")).alias("n_words"))
+    industries = sorted(sizes.collect())
+    if not industries:
         return rows.select(*columns, F.lit(None).cast("string").alias("predicted_industry"))
 
-    training = rows.where(teaches)
-    labels = StringIndexer(inputCol="industry", outputCol="label").fit(training)
-    vocabulary = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=max(MAX_WEIGHTS // len(labels.labels), 1),
-        minDF=min(MIN_COMPANIES_PER_WORD, n_teaching),
-    ).fit(training)
-    model = NaiveBayes(smoothing=1.0).fit(vocabulary.transform(labels.transform(training)))
-    predicted = F.get(F.lit(list(labels.labels)), F.col("prediction").cast("int"))
-    return model.transform(vocabulary.transform(rows)).select(*columns, predicted.alias("predicted_industry"))
+    uses = rows.select(*columns, F.explode_outer("words").alias("word"))
+    priors = [round(math.log(industry["n_companies"]) * _LOG_UNITS) for industry in industries]
+    totals = ", ".join(f"{prior} + coalesce(sum(evidence[{no}]), 0)" for no, prior in enumerate(priors))
+    scored = attach(uses, _word_evidence(training, industries), ["word"], "left")
+    scored = scored.groupBy(*columns).agg(F.expr(f"array({totals})").alias("scores"))
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    names = F.lit([industry["industry"] for industry in industries])
+    return scored.select(*columns, F.element_at(names, best).alias("predicted_industry"))
+
+
+def _word_evidence(training: DataFrame, industries: Sequence[Row]) -> DataFrame:
+    """Each ``word`` with its ``evidence``: the logarithm of its smoothed frequency in each of the ``industries``."""
+    counts = training.select("industry", F.explode("words").alias("word")).groupBy("word", "industry").count()
+    words = counts.groupBy("word").agg(
+        F.map_from_entries(F.collect_list(F.struct("industry", "count"))).alias("counts"),
+        (F.sum("count") * PRIOR_WORDS / max(sum(industry["n_words"] for industry in industries), 1)).alias("imagined"),
+    )
+
+    def evidence(industry: Column, n_words: Column) -> Column:
+        seen = F.coalesce(F.try_element_at("counts", industry), F.lit(0))
+        return (F.log((seen + F.col("imagined")) / (n_words + PRIOR_WORDS)) * _LOG_UNITS).cast("long")
+
+    names, _, n_words = (F.lit(list(figures)) for figures in zip(*industries))
+    return words.select("word", F.zip_with(names, n_words, evidence).alias("evidence"))
 
 
 def _words(text: Column) -> Column:

@@ -13,8 +13,6 @@ from peerscreen.scaling.neighbours import nearest_in_space
 
 TRAITS = ("pe", "market_cap", "price_to_book")
 
-CELLS_PER_DEVIATION = 8
-
 _AXES = [f"z_{trait}" for trait in TRAITS]
 
 
@@ -30,20 +28,11 @@ def similar_companies(metrics: DataFrame, k: int = 5) -> DataFrame:
 
 
 def peer_clusters(metrics: DataFrame, n_clusters: int = 8, seed: int = 1) -> DataFrame:
-    """Group companies by k-means, and measure each P/E against the mean of its group.
-
-    The centres are fitted to the cells of a fine grid, each weighted by its companies, so that the
-    iterations do not have to read all companies again and again.
-    """
-    points = _standardized(metrics)
-    grid = points.groupBy(*[F.floor(F.col(axis) * CELLS_PER_DEVIATION) for axis in _AXES])
-    cells = grid.agg(F.count("*").alias("weight"), *[F.avg(axis).alias(axis) for axis in _AXES])
-    cells, n_cells = materialize_with(cells.select("weight", *_AXES).sortWithinPartitions(*_AXES), F.count("*"))
-    if n_cells > 1:
-        as_vectors = VectorAssembler(inputCols=_AXES, outputCol="features").transform
-        k_means = KMeans(k=n_clusters, seed=seed, tol=0.02, solver="row", weightCol="weight")
-        model = k_means.setPredictionCol("cluster_id").fit(as_vectors(cells))
-        members = model.transform(as_vectors(points))
+    """Group all companies by k-means, and measure each P/E against the mean of its group."""
+    points = VectorAssembler(inputCols=_AXES, outputCol="features").transform(_standardized(metrics))
+    if not points.isEmpty():
+        k_means = KMeans(k=n_clusters, seed=seed, tol=0.02, solver="row", predictionCol="cluster_id")
+        members = k_means.fit(points).transform(points)
     else:
         members = points.withColumn("cluster_id", F.lit(0))
     members = materialize(members.select("row_ord", "ticker", "pe", F.col("cluster_id").cast("long")))

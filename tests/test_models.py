@@ -118,6 +118,14 @@ def test_held_out_industries_and_the_case_of_text_do_not_affect_suggestions(spar
     assert {predicted for _, predicted in untaught} == {None}
 
 
+def test_a_word_that_only_one_company_taught_still_counts(spark, empty_dir):
+    rows = [(n, None, "Common Name", "Banks" if n < 400 else "Mines") for n in range(700) if n % 5]
+    rows += [(701, None, "Common Zirconia", "Mines"), (705, None, "Zirconia", None)]
+    companies = spark.createDataFrame(rows, "row_ord bigint, ticker string, company_name string, industry string")
+    found = suggest_industries(companies, Market(spark, empty_dir).stored(), F.col("row_ord") % 5 == 0)
+    assert tuples(found.where("held_out"), "predicted_industry") == [("Mines",)]
+
+
 def test_dividend_cuts_are_labelled_by_first_and_last_reading(spark, data_dir):
     readings = defaultdict(set)
     for row in read_table(data_dir, "payload_feed"):
