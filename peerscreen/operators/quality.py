@@ -35,8 +35,9 @@ def coverage(companies: DataFrame, stored: DataFrame) -> DataFrame:
     per_ticker = last_written(with_info(stored).select("row_ord", "ticker", reasons)).drop("row_ord")
     without_payload = F.when(F.col("ticker").isNull(), "no_ticker").otherwise("not_cached")
     all_reasons = F.coalesce("reasons", F.array_repeat(without_payload, len(METRICS)))
+    # With `row_ord` the rows of a hot ticker differ, which lets the join deal them out evenly.
     counts = (
-        attach(companies.select("ticker", "industry"), per_ticker, ["ticker"], "left")
+        attach(companies.select("row_ord", "ticker", "industry"), per_ticker, ["ticker"], "left")
         .select("industry", F.posexplode(all_reasons).alias("metric_no", "reason"))
         .groupBy("industry", F.get(F.lit(list(METRICS)), "metric_no").alias("metric_name"), "reason")
         .agg(F.count("*").alias("n_companies"))
