@@ -80,6 +80,22 @@ def history(entries: DataFrame, editions: Editions) -> DataFrame:
     )
 
 
+def roster_of(versions: DataFrame, editions: Editions) -> DataFrame:
+    """The ``roster`` from which a ``history`` of these ``editions`` was made."""
+
+    def covered(day: Column) -> Column:
+        return (day >= F.col("valid_from")) & F.coalesce(day < F.col("valid_to"), F.lit(True))
+
+    edition = F.explode(F.filter(editions.array, covered))
+    return versions.select(edition.alias("edition"), "ticker", "company_name", "industry")
+
+
+def checksums(entries: DataFrame) -> dict[date, int]:
+    """For each edition of a ``roster``, a number that changes with any of its entries."""
+    entry = F.xxhash64(F.to_json(F.struct("ticker", "company_name", "industry")))
+    return dict(entries.groupBy("edition").agg(F.bit_xor(entry)).collect())
+
+
 def merge_edition(versions: DataFrame, entries: DataFrame, edition: date) -> DataFrame:
     """Bring a ``history`` up to ``edition`` of a ``roster``, closing and opening versions."""
     listed = entries.where(F.col("edition") == edition)

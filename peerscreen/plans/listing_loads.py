@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +12,19 @@ from pyspark.sql import functions as F
 from peerscreen.functions.dates import Editions
 from peerscreen.functions.text import EXCHANGE_SUFFIX
 from peerscreen.operators import editions, listing
-from peerscreen.runtime import concurrently
+from peerscreen.runtime import concurrently, materialize
 from peerscreen.sources.inputs import read_input
 from peerscreen.sources.listing_files import read_listing_files
 from peerscreen.sources.stored import EditionTable, ReplacedTable
 
 
-def read_lines(spark: SparkSession, path: str, listing_format: str = "csv") -> DataFrame:
-    """The numbered lines of listing files, from the ``csv`` files or from a table of their ``lines``."""
+def read_lines(spark: SparkSession, path: str, listing_format: str = "csv", latest_only: bool = False) -> DataFrame:
+    """The numbered lines of all editions or the latest, from the ``csv`` files or from a table of their ``lines``."""
     if listing_format == "csv":
-        return read_listing_files(spark, path)
+        return read_listing_files(spark, path, latest_only=latest_only)
     if listing_format == "lines":
-        return read_input(spark, "listing_lines", path)
+        lines = read_input(spark, "listing_lines", path)
+        return listing.latest_edition(lines) if latest_only else lines
     raise ValueError(f"Listing files come as 'csv' or 'lines', not as {listing_format!r}")
 
 
@@ -39,7 +41,7 @@ def read_companies(
     """
     if listing_format == "table":
         return listing.conform(spark.read.parquet(path), suffix)
-    lines = listing.latest_edition(read_lines(spark, path, listing_format))
+    lines = read_lines(spark, path, listing_format, latest_only=True)
     parsed = listing.parse_lines(lines, suffix=suffix).materialized()
     if set_aside:
         set_aside(parsed.rejects())
@@ -75,23 +77,28 @@ class ListingHistory(ReplacedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, editions.HISTORY_SCHEMA)
 
-    def last_edition(self) -> date | None:
-        """The latest edition that has been merged."""
-        versions = self.versions()
-        return date.fromisoformat(self.note(versions[-1])) if versions else None
+    def merged(self) -> dict[date, int]:
+        """The editions in the table, each with a checksum of the entries that it was merged with."""
+        notes = [json.loads(self.note(version)) for version in self.versions()[-1:]]
+        return {date.fromisoformat(day): checksum for note in notes for day, checksum in note.items()}
 
-    def merge(self, roster: DataFrame, up_to: date = date.max) -> list[date]:
-        """Merge the editions of a ``roster`` that are newer than the table, and return their days.
+    def merge(self, roster: DataFrame, up_to: date = date.max, loaded: Iterable[date] = ()) -> list[date]:
+        """Merge the editions of a ``roster`` that are new or have changed, and return their days.
 
-        An empty table is built from all of them at once; after that they go in one by one.
+        Editions may come in any order. The next one only closes and opens versions. A late or corrected one,
+        or several, have the table rebuilt around them. A ``loaded`` edition without entries is taken out.
         """
-        roster, found = editions.with_editions(roster)
-        last = self.last_edition()
-        days = [day for day in found.days if (last is None or day > last) and day <= up_to]
-        if last is None and days:
-            versions = editions.history(roster.where(F.col("edition") <= days[-1]), Editions(days))
-            self.replace(versions, note=str(days[-1]))
+        roster, before = materialize(roster).where(F.col("edition") <= up_to), self.merged()
+        emptied = {day for day in loaded if day <= up_to}
+        after = {day: before[day] for day in before.keys() - emptied} | editions.checksums(roster)
+        days = sorted(day for day in before | after if before.get(day) != after.get(day))
+        if not days:
+            return []
+        if len(days) == 1 and before and days[0] > max(before):
+            versions = editions.merge_edition(self.read(), roster, days[0])
         else:
-            for day in days:
-                self.replace(editions.merge_edition(self.read(), roster, day), note=str(day))
+            changed = F.col("edition").isin(days)
+            kept = editions.roster_of(self.read(), Editions(before)).where(~changed)
+            versions = editions.history(kept.unionByName(roster.where(changed)), Editions(after))
+        self.replace(versions, note=json.dumps({str(day): checksum for day, checksum in after.items()}))
         return days

@@ -20,13 +20,22 @@ FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]
 _EDITION_FOLDER = r"(?<![^/])(?:edition=)?(\d{4}-\d\d-\d\d)/(?=[^/]*\z)"
 
 
-def read_listing_files(spark: SparkSession, path: str, edition: date | None = None) -> DataFrame:
+def read_listing_files(
+    spark: SparkSession, path: str, edition: date | None = None, latest_only: bool = False
+) -> DataFrame:
     """``edition``, ``file_name``, ``line_no`` and ``line_text`` of a CSV file or a folder of them.
 
-    Files outside a dated folder belong to ``edition``, which defaults to today in UTC.
+    Files outside a dated folder belong to ``edition``, which defaults to today in UTC. With ``latest_only``
+    the latest edition is chosen from the paths, and the files of the others are not opened.
     """
+    edition = edition or datetime.now(timezone.utc).date()
     options = {} if Location(spark, path).is_file() else FILE_OPTIONS
-    return number_lines(locate_lines(spark.read.options(**options).text(path), path, edition))
+    lines = locate_lines(spark.read.options(**options).text(path), path, edition)
+    if latest_only:
+        files = spark.read.options(**options).format("binaryFile").load(path).withColumn("value", F.lit(""))
+        latest = locate_lines(files, path, edition).agg(F.max("edition")).first()[0]
+        lines = lines.where(F.col("edition") == F.lit(latest))
+    return number_lines(lines)
 
 
 def locate_lines(text: DataFrame, root: str, edition: date | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Listing files on disk: headers, quoting, line numbers, and the tables loaded from them."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,3 +106,25 @@ def test_history_merged_edition_by_edition_equals_history_built_at_once(spark, t
     assert_matches_sql(history.read(), LISTING_HISTORY, awkward_dir)
     assert_matches_sql(editions.history(roster, found), LISTING_HISTORY, awkward_dir)
     assert_matches_sql(editions.merge_edition(history.read(), roster, found.days[-1]), LISTING_HISTORY, awkward_dir)
+
+
+def test_late_corrected_and_withdrawn_editions_give_the_history_of_one_joint_load(spark, tmp_path, awkward_dir):
+    roster, found = editions.with_editions(editions.roster(Market(spark, awkward_dir).past_listings().companies()))
+    history, first, second = ListingHistory(spark, str(tmp_path)), found.days[0], found.days[1]
+    flawed = roster.where(F.col("edition") == second).where("hash(ticker) % 3 != 0").withColumn("industry", F.lit("?"))
+    stray = first + timedelta(1)
+    assert history.merge(flawed.unionByName(flawed.withColumn("edition", F.lit(stray)))) == [stray, second]
+    for day in [*found.days[:1:-1], first, second]:
+        assert history.merge(roster.where(F.col("edition") == day)) == [day]
+    assert history.merge(roster, loaded=[stray, *found.days]) == [stray]
+    assert_matches_sql(history.read(), LISTING_HISTORY, awkward_dir)
+
+
+def test_only_the_files_of_the_latest_edition_are_opened(spark, tmp_path):
+    write_file(tmp_path / "2025-02-28/a.csv", f"{HEADER}\nNew,FEB,Ore\n")
+    write_file(tmp_path / "2025-01-31/a.csv", f"{HEADER}\nOld,JAN,Ore\n")
+    # Made up for the test: a wrong checksum, which fails whoever reads the older file.
+    (tmp_path / "2025-01-31/.a.csv.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
+    assert tuples(read_companies(spark, str(tmp_path)), "ticker") == [("FEB.AX",)]
+    with pytest.raises(Exception, match="Checksum"):
+        read_listing_files(spark, str(tmp_path))
