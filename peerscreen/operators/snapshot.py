@@ -15,7 +15,7 @@ from peerscreen.functions import json_text, sanitizing
 from peerscreen.operators.lookups import FETCH_ORDER, latest_payloads, latest_per_ticker, parse_feed
 from peerscreen.operators.metrics import METRICS, has_no_metric, payload_metrics, with_info
 from peerscreen.runtime import materialize
-from peerscreen.scaling.joins import attach, prefilter
+from peerscreen.scaling.joins import attach_reduced, prefilter
 from peerscreen.scaling.ordering import last_by, number_rows
 from peerscreen.scaling.projection import with_column_once
 
@@ -65,7 +65,8 @@ def sanitized_with_count(payloads: DataFrame) -> DataFrame:
 def enrich(companies: DataFrame, stored: DataFrame) -> DataFrame:
     """Every company with whether it is ``cached`` and its whole payload, ``{}`` if it has none."""
     payload = json_text.object_or_empty(F.col("info_json")).alias("_payload")
-    return attach(companies, last_written(stored).select("ticker", payload), ["ticker"], "left").select(
+    joined = attach_reduced(companies, stored, lambda some: last_written(some).select("ticker", payload), "ticker")
+    return joined.select(
         *companies.columns,
         F.col("_payload").isNotNull().alias("cached"),
         F.coalesce("_payload", F.lit(json_text.EMPTY_OBJECT)).alias("info_json"),

@@ -7,19 +7,39 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerscreen.functions.json_text import EMPTY_OBJECT
 from peerscreen.operators import snapshot
+from peerscreen.operators.leaves import LEAF_SCHEMA, payload_leaves
 from peerscreen.operators.metrics import payload_metrics
-from peerscreen.runtime import materialize, materialize_with
+from peerscreen.runtime import concurrently, materialize
+from peerscreen.scaling.joins import measured, n_rows
 from peerscreen.sources.snapshots import SnapshotStore
+from peerscreen.sources.stored import ReplacedTable
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """What a snapshot held before a refresh and what was fetched for it, both not yet sanitised."""
+    """What a snapshot held before a refresh and what was fetched for it, both not yet sanitised.
+
+    The fetched payloads were saved as the version of ``store`` with this ``number``.
+    """
 
     stored: DataFrame
     fetched: DataFrame
     n_misses: int
+    store: SnapshotStore
+    number: int
+
+    def saved(self) -> DataFrame:
+        """The snapshot as read back, with each payload's ``origin``. Only the empty fetched ones need a join."""
+        added, empty = self.store.read_version(self.number), F.lit(EMPTY_OBJECT)
+        blank = added.where(F.col("info_json") == empty).select("ticker")
+        return (
+            self.store.read(before=self.number)
+            .withColumn("origin", F.lit("stored"))
+            .unionByName(added.where(F.col("info_json") != empty).withColumn("origin", F.lit("fetched")))
+            .unionByName(blank.join(self.fetched.select("ticker", "origin"), "ticker").withColumn("info_json", empty))
+        )
 
     def metrics(self) -> DataFrame:
         """Each ticker's metrics, from its payload as it came."""
@@ -34,18 +54,21 @@ def compact_snapshot(store: SnapshotStore) -> None:
 def refresh_snapshot(store: SnapshotStore, companies: DataFrame, feed: DataFrame) -> Refresh:
     """Add the listed tickers that the snapshot lacks. Stored payloads never expire.
 
-    Only a seed has to be rewritten. After that just the new tickers are written, and if there are
-    none, the feed is not even read.
+    Only a seed has to be rewritten. The new tickers are written as a part of their own, and if there
+    are none, the feed is not even read.
     """
     stored = store.load()
-    missing, n_misses = materialize_with(snapshot.misses(companies, stored).select("ticker"), F.count("*"))
-    fetched = materialize(snapshot.answer_misses(missing, feed if n_misses else feed.limit(0)))
-    if not store.versions():
-        everything = snapshot.last_written(stored).unionByName(fetched, allowMissingColumns=True)
-        store.replace(snapshot.sanitized(everything))
-    elif n_misses:
-        store.upsert(snapshot.sanitized(fetched))
-    return Refresh(stored, fetched, n_misses)
+    missing = measured(snapshot.misses(companies, stored).select("ticker"))
+    n_misses = n_rows(missing)
+    fetched, _ = concurrently(
+        store.spark,
+        lambda: materialize(snapshot.answer_misses(missing, feed if n_misses else feed.limit(0))),
+        lambda: store.versions() or compact_snapshot(store),
+    )
+    number = store.next_number()
+    if n_misses:
+        store.upsert(snapshot.sanitized(fetched), number)
+    return Refresh(stored, fetched, n_misses, store, number)
 
 
 def upsert_snapshot(store: SnapshotStore, companies: DataFrame, feed: DataFrame) -> DataFrame:
@@ -60,3 +83,10 @@ def migrate_snapshot(store: SnapshotStore, old: DataFrame) -> DataFrame:
     payloads = materialize(snapshot.sanitized_with_count(snapshot.last_written(old)))
     store.replace(payloads)
     return payloads.select("ticker", "n_nulled")
+
+
+def flatten_snapshot(stored: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with the leaves of each ticker's sanitised payload, and read it back."""
+    table = ReplacedTable(stored.sparkSession, path, LEAF_SCHEMA)
+    table.replace(payload_leaves(snapshot.sanitized(snapshot.last_written(stored))))
+    return table.read()

@@ -10,7 +10,6 @@ from peerscreen.operators.metrics import METRICS, payload_metrics
 from peerscreen.plans import snapshot_upkeep
 from peerscreen.queries.market import Market
 from peerscreen.runtime import new_workspace
-from peerscreen.scaling.joins import attach
 from peerscreen.sources.snapshots import SnapshotStore, read_snapshot
 
 
@@ -60,9 +59,7 @@ def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the missing tickers into the snapshot, and show where each stored payload came from."""
     market = Market(spark, data_dir)
-    store = _working_copy(market)
-    fetched = snapshot_upkeep.refresh_snapshot(store, market.companies(), market.feed()).fetched
-    saved = attach(store.read(), fetched.select("ticker", "origin"), ["ticker"], "left").fillna({"origin": "stored"})
+    saved = snapshot_upkeep.refresh_snapshot(_working_copy(market), market.companies(), market.feed()).saved()
     return snapshot.describe(saved.select("ticker", "origin", "info_json"), ["pe"])
 
 
@@ -83,6 +80,11 @@ def snapshot_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.join(nulled, "ticker").select("ticker", "info_json", "n_nulled", "pe", "eps")
 
 
+def snapshot_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every value of every ticker's payload, at any depth, as a row with its path and type."""
+    return snapshot_upkeep.flatten_snapshot(Market(spark, data_dir).stored(), new_workspace(spark, "leaves"))
+
+
 def _working_copy(market: Market) -> SnapshotStore:
     """A new store that starts from the market's snapshot and leaves it as it is."""
     return SnapshotStore(market.spark, new_workspace(market.spark, "snapshot"), market.path("payload_cache"))

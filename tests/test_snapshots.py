@@ -15,7 +15,17 @@ from peerscreen.queries import payloads, snapshots
 from peerscreen.queries.market import Market
 from peerscreen.sources.snapshots import SnapshotError, SnapshotStore, read_snapshot
 from tests import plain
-from tests.helpers import assert_payload_rows, contents, read_table, tuples
+from tests.helpers import (
+    assert_payload_rows,
+    assert_rows,
+    before_storing,
+    contents,
+    largest_partition_share,
+    read_table,
+    shuffles,
+    tuples,
+    write_market,
+)
 
 
 def test_sanitised_feed(spark, data_dir):
@@ -57,6 +67,51 @@ def test_migrated_snapshot(spark, data_dir):
     assert_payload_rows(snapshots.snapshot_migrate(spark, data_dir), expected)
 
 
+def assert_flattened(spark, data_dir):
+    stored = plain.last_per_ticker(read_table(data_dir, "payload_cache"), "row_ord")
+    expected = [(t, *leaf) for t, row in stored.items() for leaf in plain.leaves(plain.sanitized(row["info_json"])[0])]
+    assert_rows(snapshots.snapshot_flatten(spark, data_dir), expected)
+
+
+def test_flattened_snapshot(spark, data_dir):
+    assert_flattened(spark, data_dir)
+
+
+def test_flattening_follows_odd_keys_to_any_depth(spark, tmp_path):
+    texts = [
+        ' { "a/b~" : [ [ ] , { } , null , "$x" , "[1]" , " 2.5 " , true , NaN ] } ',
+        '{"": {"": ""}, "\\u0061": 1, "a": [2]}',
+        '{"deep":' + '[0,{"k":' * 20 + '"end"' + "}]" * 20 + "}",
+        '{"deeper":' + "[" * 1010 + '"end", null' + "]" * 1010 + "}",
+        "{ }",
+    ]
+    assert_flattened(spark, write_market(tmp_path, payload_cache=[(n, f"T{n}", text) for n, text in enumerate(texts)]))
+
+
+@pytest.mark.parametrize("query", [snapshots.listing_enrich, snapshots.snapshot_refresh])
+def test_stored_payloads_cross_one_exchange(spark, no_broadcasts, sample_dir, query):
+    # The names that a payload goes by, the last one while the final row of a ticker is chosen.
+    crossing, payload_names = [], {"info_json", "_payload", "valueWithExtremumOrdering"}
+
+    def note_shuffles(frame):
+        if not any("payload_feed" in path for path in frame.inputFiles()):
+            crossing.extend(names for names in shuffles(frame) if payload_names & {*names})
+
+    with before_storing(note_shuffles):
+        note_shuffles(query(spark, sample_dir))
+    assert len(crossing) == 1
+
+
+def test_a_hot_ticker_gets_its_payload_in_many_tasks(spark, no_broadcasts, many_partitions):
+    ticker = "CASE id % 4 WHEN 0 THEN string(id) WHEN 1 THEN NULL ELSE '7' END AS ticker"
+    companies = spark.range(40_000).selectExpr("id AS row_ord", ticker)
+    stored = spark.range(100).selectExpr("id row_ord", "string(id % 50) ticker", "to_json(struct(id)) info_json")
+    enriched = snapshot.enrich(companies, stored).checkpoint()
+    assert largest_partition_share(enriched.where("ticker = '7'")) < 0.3
+    counts = dict(enriched.groupBy("info_json").count().collect())
+    assert (counts['{"id":57}'], counts["{}"], len(counts)) == (20_000, 19_987, 15)
+
+
 def test_a_missing_snapshot_is_empty(spark, tmp_path):
     assert snapshot.scan(read_snapshot(spark, str(tmp_path / "nothing.parquet"))).isEmpty()
     assert SnapshotStore(spark, str(tmp_path / "store")).load().isEmpty()
