@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from peerscreen.functions.numbers import finite
 from peerscreen.operators.metrics import METRICS
-from peerscreen.runtime import materialize, materialize_with
+from peerscreen.runtime import materialize, materialize_columns, materialize_with
 from peerscreen.scaling.clipping import clipped_means
 from peerscreen.scaling.joins import attach, join_null_safe
 from peerscreen.scaling.medians import exact_medians
@@ -20,20 +20,20 @@ SUMMARY_SCHEMA = "industry string, " + ", ".join(
 )
 
 
-def summary(metrics: DataFrame, accuracy: int | None = None) -> DataFrame:
+def summary(metrics: DataFrame, accuracy: int | None = None, n_companies: int | None = None) -> DataFrame:
     """Mean, median and count of each metric present, per industry; null is an industry of its own.
 
     Medians are exact, unless an ``accuracy`` is given: they then take a single pass, and their rank
-    is off by at most ``1 / accuracy`` of the count.
+    is off by at most ``1 / accuracy`` of the count. Giving ``n_companies``, if it is known, can save a pass.
     """
     present = [metric for metric in METRICS if metric in metrics.columns]
-    rows = metrics.select("industry", *present)
     totals = [F.avg(m).alias(f"avg_{m}") for m in present] + [F.count(m).alias(f"n_{m}") for m in present]
     if accuracy is None:
-        groups = exact_medians(materialize(rows), ["industry"], {f"median_{m}": m for m in present}, *totals)
+        rows = materialize_columns(metrics, "industry", *present)
+        groups = exact_medians(rows, ["industry"], {f"median_{m}": m for m in present}, *totals, n_rows=n_companies)
     else:
         medians = [F.percentile_approx(m, 0.5, accuracy).alias(f"median_{m}") for m in present]
-        groups = rows.groupBy("industry").agg(*medians, *totals)
+        groups = metrics.groupBy("industry").agg(*medians, *totals)
     return groups.select("industry", *[f"{figure}_{m}" for m in present for figure in ("avg", "median", "n")])
 
 
@@ -65,6 +65,13 @@ def relative_pe(metrics: DataFrame) -> DataFrame:
     )
 
 
+def pe_to_median(metrics: DataFrame) -> DataFrame:
+    """The companies with a P/E and an industry, with their ratio to its median, which no outlier can move."""
+    priced = materialize_columns(metrics, "row_ord", "industry", "pe").dropna(subset=["industry", "pe"])
+    medians = exact_medians(priced, ["industry"], {"median_pe": "pe"})
+    return attach(priced, medians, ["industry"]).withColumn("pe_to_median", F.try_divide("pe", "median_pe"))
+
+
 def clipped_pe(metrics: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Each industry's mean P/E before and after far-out values are removed until none is left."""
     values = metrics.select("industry", "pe").dropna()

@@ -6,8 +6,9 @@ breaks ties. ``within`` names further columns, such as the edition, whose groups
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +24,14 @@ from peerscreen.operators.strategies import (
     Strategies,
     Strategy,
 )
-from peerscreen.runtime import literal_table, materialize
+from peerscreen.runtime import concurrently, literal_table, materialize
 from peerscreen.scaling.joins import attach
 from peerscreen.scaling.ordering import number_rows, top_k
 
 _LABELS = ("ticker", "industry", "company_name", "asx_code")
 _BEST_FIRST = ("sort_value", "row_ord")
+# Up to this overall limit, keeping as many from every industry is cheaper than a second pass.
+_SHALLOW = 200
 _SCREEN_SCHEMA = "spec_no int, strategy_no int, mode string, strategy string, metric_name string, top bigint"
 _RANK_SCHEMA = "strategy_no int, mode string, rank bigint, metric_value double, industry_avg double"
 
@@ -41,7 +44,7 @@ def run_screens(
 ) -> DataFrame:
     """One row per spec, mode and picked company; ``spec_no`` is the spec's index in ``specs``.
 
-    Each strategy is ranked once, as deep as any spec needs, and the specs then take their share.
+    Each strategy is ranked once, as deep as its own specs need, and the specs then take their share.
     """
     registry.check(specs)
     names = list(dict.fromkeys(spec.strategy for spec in specs if spec.limits))
@@ -59,9 +62,19 @@ def run_screens(
     ]
     keep = [*within, "row_ord", *[label for label in _LABELS if label in metrics.columns]]
     if screens:
-        overall, per_industry = (max(spec.limits.get(mode, 0) for spec in specs) for mode in MODES)
-        candidates = _candidates(metrics, [registry[name] for name in names], keep, within, show_means=per_industry > 0)
-        leaders = _leaders(candidates, [*within, "strategy_no"] if len(names) > 1 else within, overall, per_industry)
+        by_depths: dict[tuple[int, ...], list[int]] = {}
+        for no, name in enumerate(names):
+            depths = (max(spec.limits.get(mode, 0) for spec in specs if spec.strategy == name) for mode in MODES)
+            by_depths.setdefault(tuple(depths), []).append(no)
+        show_means = any(per_industry for _, per_industry in by_depths)
+        metrics = materialize(metrics) if len(by_depths) > 1 else metrics
+        candidates = _candidates(metrics, [registry[name] for name in names], keep, within, show_means)
+
+        def leaders_of(depths: tuple[int, ...], numbers: list[int]) -> DataFrame:
+            keys = [*within, "strategy_no"] if len(numbers) > 1 else within
+            return _leaders(candidates.where(F.col("strategy_no").isin(numbers)), keys, *depths)
+
+        leaders = reduce(DataFrame.unionByName, starmap(leaders_of, by_depths.items()))
     else:
         nothing = literal_table(metrics.sparkSession, [], _RANK_SCHEMA)
         leaders = metrics.select(*keep).limit(0).unionByName(nothing, allowMissingColumns=True)
@@ -95,7 +108,7 @@ def eligibility(metrics: DataFrame, registry: Strategies = BUILT_IN) -> DataFram
             F.lit(strategy.name).alias("strategy"),
             F.lit(mode).alias("mode"),
             F.when(_value(strategy).isNull(), "no_metric")
-            .when(~F.expr(strategy.admits).eqNullSafe(True), "not_positive")
+            .when(~_admitted(strategy).eqNullSafe(True), "not_positive")
             .when(F.col("industry").isNull() & (strategy.relative or mode == PER_INDUSTRY), "no_industry")
             .otherwise("eligible")
             .alias("verdict"),
@@ -103,16 +116,43 @@ def eligibility(metrics: DataFrame, registry: Strategies = BUILT_IN) -> DataFram
         for strategy, mode in screens
     ]
     return (
-        metrics.select("ticker", F.inline(F.array(*verdicts)))
+        _with_steps(metrics, registry.values(), within=())
+        .select("ticker", F.inline(F.array(*verdicts)))
         .groupBy("strategy", "mode", "verdict")
         .agg(F.count("*").alias("n_companies"), F.count_distinct("ticker").alias("n_tickers"))
     )
 
 
-def _value(strategy: Strategy) -> Column:
+def _formula(strategy: Strategy) -> Column:
     return finite(F.expr(strategy.expression).cast("double"))
 
 
+def _value(strategy: Strategy) -> Column:
+    return F.col(f"_step_{strategy.name}.value") if strategy.step else _formula(strategy)
+
+
+def _admitted(strategy: Strategy) -> Column:
+    return F.col(f"_step_{strategy.name}.admitted") if strategy.step else F.expr(strategy.admits)
+
+
+def _with_steps(metrics: DataFrame, strategies: Iterable[Strategy], within: Sequence[str]) -> DataFrame:
+    """Add what each strategy's own step says of a company. Every step sees the same table, and none changes it.
+
+    A company that a step returns several times competes once, with its best value.
+    """
+    stepping, company = [strategy for strategy in strategies if strategy.step], [*within, "row_ord"]
+    if not stepping:
+        return metrics
+    joined = metrics = materialize(metrics)
+    tables = concurrently(metrics.sparkSession, *[partial(strategy.candidates, metrics) for strategy in stepping])
+    for strategy, table in zip(stepping, tables):
+        admitted, value = F.expr(strategy.admits).alias("admitted"), _formula(strategy)
+        best = F.max(F.struct(admitted, -value if strategy.ascending else value, value.alias("value")))
+        found = table.groupBy(*company).agg(best.alias(f"_step_{strategy.name}"))
+        joined = joined.join(found, company, "left")
+    return joined
+
+
 def _candidates(
     metrics: DataFrame,
     strategies: Sequence[Strategy],
@@ -126,10 +166,11 @@ def _candidates(
     not a plain column shows no mean, unless it is ranked relative to one.
     """
     averaged = {
-        f"_mean_{no}": F.avg(_value(strategy))
+        f"_mean_{no}": F.avg(_value(strategy) if strategy.relative else _formula(strategy))
         for no, strategy in enumerate(strategies)
         if strategy.relative or (show_means and strategy.expression in metrics.columns)
     }
+    metrics = _with_steps(metrics, strategies, within)
     if averaged:
         metrics = materialize(metrics)
         industries = metrics.where(F.col("industry").isNotNull()).groupBy(*within, "industry")
@@ -142,7 +183,7 @@ def _candidates(
         return F.struct(
             F.lit(no).alias("strategy_no"),
             F.lit(1.0 if strategy.ascending else -1.0).alias("sign"),
-            F.when(F.expr(strategy.admits), value).alias("metric_value"),
+            F.when(_admitted(strategy), value).alias("metric_value"),
             mean.alias("industry_avg"),
         )
 
@@ -159,11 +200,12 @@ def _leaders(candidates: DataFrame, keys: Sequence[str], overall: int, per_indus
     """The best candidates of each group to the given depth in each mode, with ``mode`` and ``rank``."""
     modes = []
     if per_industry:
-        # The market's best are among their industries' best, so all candidates are sorted only once.
-        candidates = top_k(candidates, [*keys, "industry"], _BEST_FIRST, max(per_industry, overall))
-        if overall:
-            candidates = materialize(candidates)
-        modes.append(candidates.where(F.col("industry").isNotNull()).withColumn("mode", F.lit(PER_INDUSTRY)))
+        # The market's best are among their industries' best, so all candidates need be sorted only once.
+        shared = 0 < overall <= _SHALLOW
+        best = top_k(candidates, [*keys, "industry"], _BEST_FIRST, max(per_industry, overall if shared else 0))
+        if shared:
+            best = candidates = materialize(best)
+        modes.append(best.where(F.col("industry").isNotNull()).withColumn("mode", F.lit(PER_INDUSTRY)))
     if overall:
         best = top_k(candidates.drop("rank"), keys, _BEST_FIRST, overall)
         modes.append(best.withColumns({"mode": F.lit(OVERALL), "industry_avg": F.lit(None).cast("double")}))

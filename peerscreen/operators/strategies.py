@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from pkgutil import resolve_name
+
+from pyspark.sql import DataFrame
 
 OVERALL = "overall"
 PER_INDUSTRY = "per_industry"
@@ -29,6 +32,8 @@ class Strategy:
         formula: a Spark SQL expression over a company's metrics; by default ``metric_name``.
         admits: a Spark SQL condition that a company has to meet to compete.
         relative: whether the formula is divided by its mean in the company's industry.
+        step: a function, or its ``module:function``, from the whole metrics table to a table of candidates.
+            That needs each candidate's ``row_ord`` and the columns which ``formula`` and ``admits`` then read.
     """
 
     name: str
@@ -37,6 +42,7 @@ class Strategy:
     formula: str | None = None
     admits: str = "true"
     relative: bool = False
+    step: Callable[[DataFrame], DataFrame] | str | None = None
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
@@ -46,6 +52,11 @@ class Strategy:
     def expression(self) -> str:
         return self.formula or self.metric_name
 
+    def candidates(self, metrics: DataFrame) -> DataFrame:
+        """The table that ``formula`` and ``admits`` are applied to."""
+        step = resolve_name(self.step) if isinstance(self.step, str) else self.step
+        return step(metrics) if step else metrics
+
 
 class Strategies(Mapping[str, Strategy]):
     """An immutable registry of strategies by name."""

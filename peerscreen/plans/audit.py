@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -55,7 +55,7 @@ def recorded_run(spark: SparkSession, out_dir: str, config: Mapping[str, Any]) -
             "output_files": sorted(run.outputs),
             **outcome,
         }
-        Location(spark, f"{run.folder}/{RECORD_FILE}").write_text(json.dumps(record, indent=2))
+        Location(spark, f"{run.folder}/{RECORD_FILE}").write_text(json.dumps(record, indent=2, default=_name_of))
 
     def close(**outcome: Any) -> None:
         end = datetime.now(timezone.utc)
@@ -70,6 +70,11 @@ def recorded_run(spark: SparkSession, out_dir: str, config: Mapping[str, Any]) -
     close(status="success")
 
 
+def _name_of(function: Callable) -> str:
+    """A function among the settings, written so that a later run can import it."""
+    return f"{function.__module__}:{getattr(function, '__qualname__', type(function).__qualname__)}"
+
+
 def read_run_records(spark: SparkSession, out_dir: str) -> DataFrame:
     """``run_id`` and ``record_json`` of every run under ``out_dir``."""
     if not Location(spark, f"{out_dir}/runs").exists():

@@ -1,6 +1,7 @@
 """Ten made-up companies whose metrics, picks and reports were worked out by hand."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from peerscreen.operators import industries, listing, reports
 from peerscreen.operators.strategies import UnknownStrategyError, screen_names
 from peerscreen.queries.market import Market
 from peerscreen.runtime import materialize
-from tests.helpers import assert_rows, records, tuples, write_market
+from tests.helpers import assert_rows, before_storing, plan, records, tuples, write_market
 
 COMPANIES = [
     ("AAA", "Banks", '{"trailingPE":10,"forwardPE":8,"marketCap":500,"trailingEps":2,"dividendYield":6}'),
@@ -139,3 +140,21 @@ def test_the_head_of_the_list_is_taken_in_listing_order(metrics):
     assert [listing.head(metrics, limit).count() for limit in (0, 5000, None)] == [0, 10, 10]
     with pytest.raises(ValueError):
         listing.head(metrics, -1)
+
+
+def test_a_deep_spec_does_not_deepen_other_strategies_or_modes(metrics):
+    plans = []
+    with before_storing(lambda frame: plans.append(plan(frame))):
+        plans.append(plan(run_screens(metrics, [ScreenSpec("high_eps", 5000, 1), ScreenSpec("low_pe_absolute", 0, 2)])))
+    assert sorted(re.findall(r"(\d+), Partial", "".join(plans))) == ["1", "2"]
+    assert "rangepartitioning" not in "".join(plans)
+
+
+def test_a_step_that_repeats_companies_changes_no_other_picks(metrics):
+    def twice(table):
+        return table.select("row_ord", F.explode(F.array("pe", F.col("pe") + 100, F.lit(None))).alias("guess"))
+
+    registry = BUILT_IN.register(Strategy("guessing", "guess", ascending=True, admits="guess > 2", step=twice))
+    picks = run_screens(metrics, [*SPECS, ScreenSpec("guessing", 9)], registry)
+    assert tuples(picks.where("strategy != 'guessing'")) == tuples(run_screens(metrics, SPECS))
+    assert tuples(picks.where("strategy = 'guessing'"), "metric_value") == [(4,), (10,), (12,), (20,), (30,), (102,)]
