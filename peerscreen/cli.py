@@ -18,7 +18,7 @@ from peerscreen.plans import snapshot_upkeep
 from peerscreen.plans.backfill import PastPicks
 from peerscreen.plans.config import LISTING_FORMATS, RunConfig
 from peerscreen.plans.listing_loads import ListingArchive, ListingHistory, read_companies
-from peerscreen.plans.profiles import read_profiles, run_profiles
+from peerscreen.plans.profiles import run_saved_profiles
 from peerscreen.plans.screening import run_screening
 from peerscreen.queries.catalog import QUERIES
 from peerscreen.runtime import build_session
@@ -63,18 +63,21 @@ def _profiles(args: Namespace) -> None:
     """Run every saved configuration on the stored payloads."""
     spark = build_session()
     metrics = company_metrics(_companies(spark, args), stored_metrics(read_snapshot(spark, args.snapshot)))
-    profiles = read_profiles(read_input(spark, "screen_specs", args.specs))
-    rejected = run_profiles(metrics, profiles, args.out).rejected
-    print(f"{len(profiles) - len(rejected)} profiles ran and {len(rejected)} were rejected; see {args.out}/runs")
+    specs = read_input(spark, "screen_specs", args.specs)
+    rejected = run_saved_profiles(metrics, specs, args.out).rejected
+    n_run = specs.select("profile_id").distinct().count() - len(rejected)
+    print(f"{n_run} profiles ran and {len(rejected)} were rejected; see {args.out}/runs")
 
 
 def _load_listings(args: Namespace) -> None:
-    """Load listing files into the archive, and merge new editions into the company history."""
+    """Load listing files into the archive, and merge new and corrected editions into the company history."""
     spark = build_session()
     archive = ListingArchive(spark, args.archive)
     days = archive.load(args.listing, args.listing_format)
-    ListingHistory(spark, f"{args.archive}/history").merge(editions.roster(archive.companies.read()))
+    history = ListingHistory(spark, f"{args.archive}/history")
+    merged = history.merge(editions.roster(archive.companies.read()), loaded=archive.companies.editions())
     print("Loaded editions:", *days)
+    print("New or changed in the history:", *merged)
 
 
 def _snapshot(args: Namespace) -> None:
@@ -89,6 +92,12 @@ def _snapshot(args: Namespace) -> None:
     print(f"{store.read().count()} tickers in {args.store}")
 
 
+def _flatten(args: Namespace) -> None:
+    """Unpack the stored payloads into a table of paths and typed values."""
+    leaves = snapshot_upkeep.flatten_snapshot(read_snapshot(build_session(), args.snapshot), args.out)
+    print(f"{leaves.count()} values in {args.out}")
+
+
 def _backfill(args: Namespace) -> None:
     """Run the screens for the archived editions that have no picks yet."""
     spark = build_session()
@@ -176,6 +185,10 @@ def _parser() -> ArgumentParser:
     snapshot.add_argument("--feed", help="the Parquet log of the provider's answers")
     add_listing(snapshot, required=False)
 
+    flatten = command("flatten", _flatten)
+    flatten.add_argument("--snapshot", required=True, help="the stored payloads")
+    flatten.add_argument("--out", required=True, help="the folder of the table")
+
     backfill = command("backfill", _backfill)
     backfill.add_argument("--archive", required=True, help="the folder that load-listings wrote")
     backfill.add_argument("--feed", required=True, help="the Parquet log of the provider's answers")

@@ -29,7 +29,8 @@ class RunConfig:
 
     Attributes:
         listing_path: the company list. Of several editions, the latest is used.
-        feed_path: the Parquet log of the provider's answers.
+        feed_path: the Parquet log of the provider's answers. With ``None`` the run is offline: it
+            takes the snapshot as it is, and neither looks anything up nor stores anything.
         out_dir: each run gets a new folder under ``<out_dir>/runs``.
         listing_format: ``csv`` for a CSV file or a folder of them, ``lines`` for a Parquet table of
             such files' lines, ``table`` for a Parquet table of companies.
@@ -47,7 +48,7 @@ class RunConfig:
     """
 
     listing_path: str
-    feed_path: str
+    feed_path: str | None
     out_dir: str
     listing_format: str = "csv"
     max_tickers: int | None = None
@@ -89,3 +90,5 @@ class RunConfig:
             raise ValueError(f"max_tickers must not be negative: {self.max_tickers}")
         if self.listing_format not in LISTING_FORMATS:
             raise ValueError(f"Unknown listing format: {self.listing_format}")
+        if self.provider and self.feed_path is None:
+            raise ValueError("A provider needs a feed to log its answers in")

@@ -13,6 +13,7 @@ from peerscreen.operators.screens import run_screens
 from peerscreen.operators.strategies import BUILT_IN, DEFAULT_SCREENS, ScreenSpec, Strategies, screen_names
 from peerscreen.plans.config import ReportNames
 from peerscreen.runtime import concurrently, materialize
+from peerscreen.scaling.joins import gathered, measured
 from peerscreen.scaling.ordering import SLICE, number_slices
 from peerscreen.sources.csv_reports import read_report, write_report, write_report_per
 from peerscreen.sources.stored import VersionedFolder
@@ -36,19 +37,19 @@ class ReportFolder:
         self._screens = screen_names(specs)
         self._paths = ReportNames(**{report: f"{folder}/{name}" for report, name in vars(names).items()})
 
-    def write_summary(self, metrics: DataFrame) -> str:
-        summary = materialize(industries.summary(metrics))
+    def write_summary(self, metrics: DataFrame, n_companies: int | None = None) -> str:
+        summary = gathered(industries.summary(metrics, n_companies=n_companies))
         return write_report(summary, self._paths.summary, [F.asc_nulls_last("industry")], summary.columns)
 
     def write_screens(self, picks: DataFrame) -> list[str]:
         """One report per strategy and mode."""
-        named = materialize(picks).withColumn("screen", reports.screen_name())
+        named = gathered(picks).withColumn("screen", reports.screen_name())
         order = reports.long_order()
         return write_report_per(named, self._paths.screens, order, reports.LONG_COLUMNS, "screen", self._screens)
 
     def write_combined(self, picks: DataFrame) -> list[str]:
         """The ticker list, the long report and the wide report."""
-        picks = materialize(picks)
+        picks = gathered(picks)
         tickers, wide = reports.picked_tickers(picks), reports.wide_report(picks, self._screens)
         return concurrently(
             self._spark,
@@ -59,7 +60,7 @@ class ReportFolder:
 
     def write_picks(self, picks: DataFrame) -> list[str]:
         """Every report but the summary."""
-        picks = materialize(picks)
+        picks = measured(picks)
         screens, combined = concurrently(
             self._spark, lambda: self.write_screens(picks), lambda: self.write_combined(picks)
         )

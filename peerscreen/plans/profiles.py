@@ -6,6 +6,7 @@ import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,12 @@ from peerscreen.operators.reports import LONG_COLUMNS, long_order
 from peerscreen.operators.screens import run_screens
 from peerscreen.operators.strategies import BUILT_IN, ScreenSpec, Strategies, UnknownStrategyError
 from peerscreen.plans.audit import Run, new_run_id, recorded_run
-from peerscreen.runtime import concurrently, literal_table, materialize, materialize_with
+from peerscreen.runtime import concurrently, literal_table, materialize
+from peerscreen.scaling.joins import measured, n_rows
 from peerscreen.sources.csv_reports import write_report_per
 
-# Specs are settings, from which the plan is built. A table with more of them is refused.
-MAX_SPECS = 10_000
+# Specs are settings, from which the plan is built. Profiles are run in groups of about this many specs.
+SPECS_PER_GROUP = 2000
 
 # The specs of each profile by their id, in order.
 Profiles = Mapping[int, Mapping[int, ScreenSpec]]
@@ -34,16 +36,32 @@ class ProfileResults:
     rejected: Mapping[int, str | None]
 
 
-def read_profiles(specs: DataFrame) -> Profiles:
-    """The profiles of a table of saved specs."""
-    rows = specs.orderBy("spec_id").take(MAX_SPECS + 1)
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"More than {MAX_SPECS} screen specs; run the profiles in several groups")
-    profiles: dict[int, dict[int, ScreenSpec]] = {}
-    for row in rows:
+def profile_groups(specs: DataFrame, group_size: int = SPECS_PER_GROUP) -> Iterator[Profiles]:
+    """The whole profiles of a table of saved specs, about ``group_size`` specs at a time; at least one group."""
+    group: dict[int, dict[int, ScreenSpec]] = {}
+    n_specs = 0
+    for row in materialize(specs.orderBy("profile_id", "spec_id")).toLocalIterator():
+        if n_specs >= group_size and row["profile_id"] not in group:
+            yield group
+            group, n_specs = {}, 0
         spec = ScreenSpec(row["strategy"], row["top_overall"], row["top_per_industry"])
-        profiles.setdefault(row["profile_id"], {})[row["spec_id"]] = spec
-    return profiles
+        group.setdefault(row["profile_id"], {})[row["spec_id"]] = spec
+        n_specs += 1
+    yield group
+
+
+def run_saved_profiles(
+    metrics: DataFrame,
+    specs: DataFrame,
+    out_dir: str,
+    registry: Strategies = BUILT_IN,
+    group_size: int = SPECS_PER_GROUP,
+) -> ProfileResults:
+    """``run_profiles`` for a table of any number of saved specs, one group of profiles after the other."""
+    metrics = measured(metrics)
+    results = [run_profiles(metrics, group, out_dir, registry) for group in profile_groups(specs, group_size)]
+    rejected = {profile_id: name for result in results for profile_id, name in result.rejected.items()}
+    return ProfileResults(reduce(DataFrame.unionByName, [result.picks for result in results]), rejected)
 
 
 def run_profiles(
@@ -53,14 +71,13 @@ def run_profiles(
 
     All accepted profiles share one ranking of the market, and one job writes all their reports.
     """
-    spark = metrics.sparkSession
-    metrics, n_companies = materialize_with(metrics, F.count("*"))
+    spark, metrics = metrics.sparkSession, measured(metrics)
 
     @contextmanager
     def run_of(profile_id: int) -> Iterator[Run]:
         config = {"profile_id": profile_id, "screens": [asdict(spec) for spec in profiles[profile_id].values()]}
         with recorded_run(spark, out_dir, config) as run:
-            run.counts["tickers_loaded"] = n_companies
+            run.counts["tickers_loaded"] = n_rows(metrics)
             yield run
 
     unknown = {profile_id: registry.unknown(specs.values()) for profile_id, specs in profiles.items()}
@@ -91,7 +108,7 @@ def _profile_picks(
 ) -> DataFrame:
     ids = [(profile_id, spec_id) for profile_id in accepted for spec_id in profiles[profile_id]]
     owners = [{"spec_no": no, "profile_id": profile, "spec_id": spec} for no, (profile, spec) in enumerate(ids)]
-    # At most MAX_SPECS rows.
+    # One row per spec of the group, whatever the size of the data.
     owner_table = literal_table(metrics.sparkSession, owners, "spec_no int, profile_id bigint, spec_id bigint")
     picks = run_screens(metrics, [profiles[profile][spec] for profile, spec in ids], registry)
     return picks.join(F.broadcast(owner_table), "spec_no")

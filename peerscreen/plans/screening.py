@@ -8,19 +8,19 @@ from dataclasses import asdict, dataclass
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from peerscreen.operators import listing
-from peerscreen.operators.lookups import latest_payloads
+from peerscreen.operators.lookups import FETCH_ORDER, latest_per_ticker
 from peerscreen.operators.metrics import company_metrics, payload_metrics
 from peerscreen.operators.screens import run_screens
-from peerscreen.operators.snapshot import misses
+from peerscreen.operators.snapshot import misses, stored_metrics
 from peerscreen.plans.audit import Run, recorded_run
 from peerscreen.plans.config import RunConfig
 from peerscreen.plans.exports import ReportFolder
 from peerscreen.plans.listing_loads import read_companies
 from peerscreen.plans.snapshot_upkeep import refresh_snapshot
-from peerscreen.runtime import concurrently, materialize, materialize_with
+from peerscreen.runtime import concurrently, materialize
+from peerscreen.scaling.joins import measured, n_rows, prefilter
 from peerscreen.sources.inputs import read_input
 from peerscreen.sources.provider import fetch_into_feed
 from peerscreen.sources.snapshots import SnapshotStore
@@ -55,7 +55,9 @@ def run_screening(spark: SparkSession, config: RunConfig, on_stage: Callable[[st
         companies = _load_companies(spark, config, run)
         on_stage(LISTING_LOADED)
 
-        if config.cache_enabled:
+        if config.feed_path is None:
+            per_ticker = stored_metrics(SnapshotStore(spark, config.snapshot_path, config.cache_seed_path).load())
+        elif config.cache_enabled:
             store = SnapshotStore(spark, config.snapshot_path, config.cache_seed_path)
             feed = _feed(spark, config, wanted=lambda: misses(companies, store.load()))
             refresh = refresh_snapshot(store, companies, feed)
@@ -63,7 +65,9 @@ def run_screening(spark: SparkSession, config: RunConfig, on_stage: Callable[[st
             on_stage(SNAPSHOT_SAVED)
         else:
             feed = _feed(spark, config, wanted=lambda: companies)
-            per_ticker = payload_metrics(latest_payloads(feed, companies.select("ticker").distinct()), "ticker")
+            if config.max_tickers is not None:
+                feed = prefilter(feed, companies.select("ticker"))
+            per_ticker = payload_metrics(latest_per_ticker(feed.select("ticker", *FETCH_ORDER, "info_json")), "ticker")
         metrics = materialize(company_metrics(companies, per_ticker))
         on_stage(METRICS_BUILT)
 
@@ -71,7 +75,7 @@ def run_screening(spark: SparkSession, config: RunConfig, on_stage: Callable[[st
         picks, _ = concurrently(
             spark,
             lambda: _screen(metrics, config, reports, run),
-            lambda: run.outputs.append(reports.write_summary(metrics)),
+            lambda: run.outputs.append(reports.write_summary(metrics, run.counts["tickers_loaded"])),
         )
         on_stage(REPORTS_WRITTEN)
     return Screening(run, reports, metrics, picks)
@@ -83,8 +87,10 @@ def _load_companies(spark: SparkSession, config: RunConfig, run: Run) -> DataFra
         rejects.hint("rebalance").write.parquet(path)
         run.outputs.append(path)
 
-    listed = read_companies(spark, config.listing_path, config.listing_format, config.ticker_suffix, quarantine)
-    companies, run.counts["tickers_loaded"] = materialize_with(listing.head(listed, config.max_tickers), F.count("*"))
+    companies = read_companies(spark, config.listing_path, config.listing_format, config.ticker_suffix, quarantine)
+    if config.max_tickers is not None:
+        companies = materialize(listing.head(companies, config.max_tickers))
+    run.counts["tickers_loaded"] = companies.count()
     return companies
 
 
@@ -96,7 +102,7 @@ def _feed(spark: SparkSession, config: RunConfig, wanted: Callable[[], DataFrame
 
 
 def _screen(metrics: DataFrame, config: RunConfig, reports: ReportFolder, run: Run) -> DataFrame:
-    picks = run_screens(metrics, config.screens, config.registry)
-    picks, run.counts["selected_rows"] = materialize_with(picks, F.count("*"))
+    picks = measured(run_screens(metrics, config.screens, config.registry))
+    run.counts["selected_rows"] = n_rows(picks)
     run.outputs.extend(reports.write_picks(picks))
     return picks

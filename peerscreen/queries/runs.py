@@ -6,6 +6,9 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerscreen.models.fair_value import fair_pe
+from peerscreen.operators.industries import pe_to_median
+from peerscreen.operators.peers import value_and_income
 from peerscreen.operators.reports import long_report
 from peerscreen.operators.run_records import parse_records, with_last_success
 from peerscreen.operators.screens import run_screens
@@ -13,7 +16,7 @@ from peerscreen.operators.strategies import BUILT_IN, TOP_OVERALL, TOP_PER_INDUS
 from peerscreen.plans.audit import read_run_records
 from peerscreen.plans.config import RunConfig
 from peerscreen.plans.exports import ReportFolder, export_reports, export_screens
-from peerscreen.plans.profiles import read_profiles, run_profiles
+from peerscreen.plans.profiles import run_saved_profiles
 from peerscreen.plans.screening import SNAPSHOT_SAVED, run_screening
 from peerscreen.queries.listings import TRIAL_SIZE
 from peerscreen.queries.market import Market
@@ -30,6 +33,12 @@ BOOK_VALUE_STRATEGIES = (
     ),
 )
 
+PEER_STRATEGIES = (
+    Strategy("low_pe_to_median", "pe_to_median", ascending=True, step=pe_to_median),
+    Strategy("low_pe_to_fair", "pe_to_fair", ascending=True, step=fair_pe),
+    Strategy("high_value_income", "dividend_yield", ascending=False, step=value_and_income),
+)
+
 
 class RecoveryDrill(RuntimeError):
     """Stops a run on purpose, to practise starting it again."""
@@ -65,17 +74,31 @@ def screen_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_screening(spark, config).reports.summary()
 
 
+def screen_run_table_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An offline run with three table-to-table strategies beside the built-in ones; returns the long report."""
+    market, names = Market(spark, data_dir), BUILT_IN.register(*PEER_STRATEGIES)
+    config = RunConfig(
+        market.path("listings"),
+        feed_path=None,
+        out_dir=new_workspace(spark, "screening"),
+        listing_format="table",
+        cache_seed_path=market.path("payload_cache"),
+        screens=tuple(ScreenSpec(name, TOP_OVERALL, TOP_PER_INDUSTRY) for name in names),
+        strategies=PEER_STRATEGIES,
+    )
+    return run_screening(spark, config).reports.long()
+
+
 def screen_run_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every saved configuration, write a long report for each valid one, and return all picks."""
     market = Market(spark, data_dir)
-    profiles = read_profiles(market.read("screen_specs"))
-    return run_profiles(market.metrics(), profiles, new_workspace(spark, "profiles")).picks
+    return run_saved_profiles(market.metrics(), market.read("screen_specs"), new_workspace(spark, "profiles")).picks
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every saved configuration, and return status and counts from the records that they leave."""
     market, out_dir = Market(spark, data_dir), new_workspace(spark, "profiles")
-    run_profiles(market.metrics(), read_profiles(market.read("screen_specs")), out_dir)
+    run_saved_profiles(market.metrics(), market.read("screen_specs"), out_dir)
     records = parse_records(read_run_records(spark, out_dir))
     return records.select("profile_id", "status", "error_message", "tickers_loaded", "selected_rows")
 

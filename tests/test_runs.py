@@ -18,13 +18,15 @@ from peerscreen.operators.strategies import screen_names
 from peerscreen.plans.audit import read_run_records
 from peerscreen.plans.backfill import PastPicks
 from peerscreen.plans.exports import export_screens
-from peerscreen.plans.profiles import read_profiles, run_profiles
+from peerscreen.plans.profiles import profile_groups, run_profiles, run_saved_profiles
 from peerscreen.plans.screening import SNAPSHOT_SAVED
+from peerscreen.queries import industries, models, runs, screens
 from peerscreen.queries.hindsight_sql import SCREEN_BACKFILL
 from peerscreen.queries.market import Market
+from peerscreen.queries.runs_sql import SCREEN_RUN_PROFILES
 from peerscreen.runtime import materialize, ship_with_tasks
 from peerscreen.sources.snapshots import SnapshotStore
-from tests import awkward
+from tests import awkward, helpers
 from tests.helpers import assert_matches_sql, assert_rows, at, contents, read_csv, tuples, write_file, write_market
 
 
@@ -38,18 +40,20 @@ def run_records(out_dir):
     return sorted(records, key=lambda record: record["start_utc"])
 
 
-def test_a_run_writes_ordered_reports_and_a_record(spark, many_partitions, tmp_path, awkward_dir):
+@pytest.mark.parametrize("large", [False, True])
+def test_a_run_writes_ordered_reports_and_a_record(spark, many_partitions, tmp_path, awkward_dir, large):
     config = table_config(awkward_dir, tmp_path, cache_seed_path="never read")
-    done = run_screening(spark, config)
-    folder, screens = Path(done.run.folder), screen_names(DEFAULT_SCREENS)
+    with helpers.settings(spark, helpers.NO_BROADCASTS if large else {}):
+        done = run_screening(spark, config)
+    folder = Path(done.run.folder)
     assert re.fullmatch(r"\d{8}_\d{6}_[0-9a-f]{8}", folder.name)
     assert not Path(config.snapshot_path).exists()
 
     header, long = read_csv(folder / "long")
     in_order = tuples(numbered_long_report(done.picks), "report_pos", "ticker", "strategy", "metric_value")
-    assert len(list(folder.glob("long/*.csv"))) > 1 and header == list(LONG_COLUMNS)
+    assert (len(list(folder.glob("long/*.csv"))) > 1) == large and header == list(LONG_COLUMNS)
     assert [(no, row[0], row[2], float(row[6])) for no, row in enumerate(long, 1)] == in_order
-    for screen in screens:
+    for screen in screen_names(DEFAULT_SCREENS):
         own = [row for row in long if "_".join(row[2:4]) == screen]
         assert read_csv(folder / f"screens/screen={screen}") == (header, own)
     tickers = sorted({row[0] for row in long})
@@ -186,7 +190,7 @@ def test_exporting_again_leaves_no_doubled_records(spark, tmp_path, awkward_dir)
 
 def test_each_profile_gets_a_record_and_each_valid_one_a_report(spark, tmp_path, awkward_dir):
     market = Market(spark, awkward_dir)
-    metrics, profiles = materialize(market.metrics()), read_profiles(market.read("screen_specs"))
+    metrics, (profiles,) = materialize(market.metrics()), profile_groups(market.read("screen_specs"))
     together = run_profiles(metrics, profiles, str(tmp_path))
     assert together.rejected.keys() == {5, 6} and together.rejected[6] == "High_EPS "
     for record in run_records(tmp_path):
@@ -198,6 +202,49 @@ def test_each_profile_gets_a_record_and_each_valid_one_a_report(spark, tmp_path,
     assert len({record["run_id"] for record in run_records(tmp_path)}) == len(profiles) + 1
 
 
+def test_profiles_run_in_groups_pick_the_same(spark, tmp_path, awkward_dir):
+    market = Market(spark, awkward_dir)
+    specs = market.read("screen_specs")
+    group_size = specs.count() // 3
+    assert len(list(profile_groups(specs, group_size))) > 1
+    found = run_saved_profiles(market.metrics(), specs, str(tmp_path), group_size=group_size)
+    assert found.rejected.keys() == {5, 6}
+    assert_matches_sql(found.picks, SCREEN_RUN_PROFILES, awkward_dir)
+
+
+def test_table_strategies_are_ranked_beside_the_built_in_ones(spark, data_dir):
+    companies = {row["row_ord"]: row for row in helpers.records(Market(spark, data_dir).metrics())}
+    summary = {row["industry"]: row for row in helpers.records(industries.industry_summary(spark, data_dir))}
+    priced = [row for row in companies.values() if row["pe"] and row["industry"] is not None]
+    values = {
+        "low_pe_to_median": {row["row_ord"]: row["pe"] / summary[row["industry"]]["median_pe"] for row in priced},
+        "low_pe_to_fair": dict(tuples(models.fair_pe_model(spark, data_dir), "row_ord", "pe_to_fair")),
+        "high_value_income": dict(tuples(screens.value_income_screen(spark, data_dir), "row_ord", "dividend_yield")),
+    }
+    columns = ("strategy", "mode", "rank", "ticker", "metric_value", "industry_avg")
+    expected = tuples(screens.screen_suite(spark, data_dir), *columns)
+    for name, value in values.items():
+        by_income = name == "high_value_income"
+        ranked = sorted(value, key=lambda n: (-value[n] if by_income else value[n], n))
+        groups = [("overall", ranked[:50], None)]
+        for industry in summary.keys() - {None}:
+            mean = summary[industry]["avg_dividend_yield"] if by_income else None
+            groups.append(("per_industry", [n for n in ranked if companies[n]["industry"] == industry][:2], mean))
+        for mode, picks, mean in groups:
+            expected += [(name, mode, rank, companies[n]["ticker"], value[n], mean) for rank, n in enumerate(picks, 1)]
+    assert_rows(runs.screen_run_table_strategies(spark, data_dir).select(*columns), expected)
+
+
+def test_a_table_strategy_is_in_all_reports_and_can_be_run_again_from_its_record(spark, tmp_path, awkward_dir):
+    own = {"screens": (ScreenSpec("low_pe_to_median", 3, 1),), "strategies": runs.PEER_STRATEGIES[:1]}
+    first = run_screening(spark, table_config(awkward_dir, tmp_path, **own)).reports
+    config = RunConfig.from_settings(run_records(tmp_path)[0]["config"])
+    assert config.strategies[0].step == "peerscreen.operators.industries:pe_to_median"
+    assert tuples(run_screening(spark, config).reports.long()) == tuples(first.screens().drop("screen"))
+    assert tuples(first.wide().dropna(subset="low_pe_to_median_overall_rank"), "ticker")
+    assert tuples(first.wide(), "ticker") == tuples(first.tickers()) == tuples(first.long().select("ticker").distinct())
+
+
 def test_a_stopped_backfill_resumes_with_the_unfinished_editions(spark, tmp_path, awkward_dir):
     class StopsAfterOneCommit(PastPicks):
         def replace(self, rows, editions):
