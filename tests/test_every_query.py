@@ -4,18 +4,17 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 
 from peerscreen.queries.catalog import QUERIES
-from tests.helpers import side_by_side
+from peerscreen.runtime import materialize
+from tests.helpers import assert_plan_scales, plan, side_by_side
 
 CATALOGUE = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
 DOCUMENTED = dict(re.findall(r"^\| `(\w+)` \|.*\| (.*) \|$", CATALOGUE, re.MULTILINE))
 
 
-def plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def on_empty_tables(request, spark, empty_dir):
     yield from side_by_side(request, lambda name: QUERIES[name](spark, empty_dir))
@@ -26,7 +25,7 @@ def test_empty_tables_give_a_typed_result_from_a_plan_without_all_pairs(on_empty
     result = on_empty_tables[name].result()
     assert result.columns == DOCUMENTED[name].split(", ")
     assert "void" not in result.schema.simpleString()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(result))
+    assert_plan_scales(result)
     assert len(result.collect()) == (45 if name == "screen_overlap" else 0)
 
 
@@ -52,3 +51,15 @@ def test_a_filter_on_metrics_does_not_parse_payloads_again(spark, sample_dir):
 
 def test_finding_misses_does_not_read_payloads(spark, sample_dir):
     assert "info_json" not in plan(QUERIES["snapshot_misses"](spark, sample_dir))
+
+
+def test_the_plan_check_sees_a_cross_join_before_a_checkpoint(spark, plans_checked):
+    with pytest.raises(AssertionError, match="NestedLoopJoin"):
+        materialize(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+
+
+def test_a_query_leaves_the_session_fit_for_the_callers_own_models(spark, sample_dir):
+    QUERIES["screen_suite"](spark, sample_dir).collect()
+    points = spark.createDataFrame([(float(n > 4), Vectors.dense(n)) for n in range(10)], ["label", "features"])
+    found = LogisticRegression(maxIter=10).fit(points).transform(points).collect()
+    assert all(row["prediction"] == row["label"] for row in found)

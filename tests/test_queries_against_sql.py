@@ -1,4 +1,4 @@
-"""Every query that plain SQL can state gives what DuckDB gives, on sample data and on awkward data."""
+"""Every query that plain SQL can state gives what DuckDB gives, through plans that scale, on any kind of data."""
 
 import importlib
 import pkgutil
@@ -7,7 +7,14 @@ import pytest
 
 from peerscreen import queries
 from peerscreen.queries.catalog import QUERIES
-from tests.helpers import assert_matches_sql, side_by_side
+from tests.helpers import (
+    MANY_PARTITIONS,
+    NO_BROADCASTS,
+    assert_matches_sql,
+    assert_plan_scales,
+    session_with,
+    side_by_side,
+)
 
 SQL = {
     name.lower(): statement
@@ -19,19 +26,31 @@ SQL = {
 
 
 def comparison(spark, data_dir):
-    return lambda name: assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+    return lambda name: assert_matches_sql(assert_plan_scales(QUERIES[name](spark, data_dir)), SQL[name], data_dir)
 
 
 @pytest.fixture(scope="module")
-def on_sample_data(request, spark, sample_dir):
+def on_sample_data(request, spark, sample_dir, plans_checked):
     yield from side_by_side(request, comparison(spark, sample_dir))
 
 
 @pytest.fixture(scope="module")
-def on_awkward_data(request, spark, awkward_dir):
-    many_partitions = spark.newSession()
-    many_partitions.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield from side_by_side(request, comparison(many_partitions, awkward_dir))
+def on_awkward_data(request, spark, awkward_dir, plans_checked):
+    yield from side_by_side(request, comparison(session_with(spark, MANY_PARTITIONS), awkward_dir))
+
+
+@pytest.fixture(scope="module")
+def unbroadcast(request, spark, awkward_dir, plans_checked):
+    session = session_with(spark, NO_BROADCASTS)
+
+    def check(name):
+        if name in SQL:
+            comparison(session, awkward_dir)(name)
+        else:
+            shuffled, broadcast = (assert_plan_scales(QUERIES[name](s, awkward_dir)) for s in (session, spark))
+            assert len(shuffled.collect()) == broadcast.count() > 0
+
+    yield from side_by_side(request, check)
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
@@ -42,3 +61,8 @@ def test_on_sample_data(on_sample_data, name):
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_on_awkward_data_in_many_partitions(on_awkward_data, name):
     on_awkward_data[name].result()
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_when_nothing_is_small_enough_to_broadcast(unbroadcast, name):
+    unbroadcast[name].result()
