@@ -65,7 +65,7 @@ class PositionalIndex:
         return ends.select("doc_id", F.col("position").cast("long").alias("n_words"))
 
     def match(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
-        """Every occurrence of ``phrases`` (a unique ``phrase_id`` and its ``words``) as ``phrase_id, doc_id, positions``.
+        """All occurrences of ``phrases`` (a unique ``phrase_id``, and ``words``) as ``phrase_id, doc_id, positions``.
 
         The words must stand in order with at most ``slop`` others between them in all; 0 asks for the exact
         phrase. There is one row for each place where an occurrence starts, with the earliest position
