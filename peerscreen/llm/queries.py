@@ -107,3 +107,20 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        url_verdicts,
+        token_length_histogram,
+        nearest_embeddings,
+        benchmark_contamination,
+        source_mix,
+        document_quality,
+        simhash_groups,
+        document_language,
+        repeated_lines,
+        document_shards,
+    )
+}

@@ -1,11 +1,14 @@
-"""The exact corpus queries return what their SQL does."""
+"""The exact corpus queries return what their SQL does, and all can be run from the command line."""
+
+import re
 
 import duckdb
 import pyarrow as pa
 import pytest
 
+from peerscreen.llm import __main__ as command_line
 from peerscreen.llm import queries, queries_sql
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, before_storing, plan, read_table
 
 SQL = {name.lower(): sql for name, sql in vars(queries_sql).items() if name.isupper() and not name.startswith("_")}
 
@@ -19,3 +22,18 @@ def test_a_query_equals_its_sql(spark, sample_dir, name):
     found = getattr(queries, name)(spark, sample_dir)
     assert found.columns == expected.column_names
     assert_rows(found, [tuple(row.values()) for row in expected.to_pylist()])
+
+
+@pytest.mark.parametrize("name", ["url_verdicts", "benchmark_contamination", "source_mix", "document_shards"])
+def test_a_native_query_runs_without_python_in_any_plan(spark, sample_dir, tmp_path, monkeypatch, name):
+    plans = []
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    with before_storing(lambda frame: plans.append(plan(frame))):
+        command_line.main([name, "--data", sample_dir, "--out", str(tmp_path / "result.parquet")])
+    assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoopJoin", "".join(plans))
+    assert read_table(tmp_path, "result")
+
+
+def test_the_command_line_lists_every_query(capsys):
+    command_line.main([])
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(queries.QUERIES)
