@@ -7,6 +7,8 @@ An empty table stays empty; the operators that the stages call say what becomes
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from peerscreen.llm.decontamination import drop_contaminated
@@ -15,7 +17,7 @@ from peerscreen.llm.queries import LAYOUT, RECIPE, quality_model
 from peerscreen.llm.sharding import gather_shards
 from peerscreen.llm.simhash import drop_near_duplicates
 from peerscreen.llm.tables import read_table
-from peerscreen.runtime import new_workspace
+from peerscreen.runtime import build_session, new_workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         result.write.parquet(path, partitionBy="shard" if stage is shard else None)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("out_dir", help="a new folder for the result of each stage")
+    args = parser.parse_args()
+    shards = run(build_session(), args.data_dir, args.out_dir)
+    print(f"{shards.count()} documents in {args.out_dir}/{STAGES[-1][0]}")
+
+
+if __name__ == "__main__":
+    main()
