@@ -1,6 +1,7 @@
 """The feed: the provider's answers to lookups, with copies, failures and late arrivals.
 
-Payloads are parsed where they are read, so only a few numbers per lookup are ever shuffled.
+Where every lookup counts, payloads are parsed where they are read and only numbers are shuffled. Where only
+a ticker's last one does, that is chosen first, so one text per ticker and partition is shuffled and fewer are parsed.
 """
 
 from __future__ import annotations
