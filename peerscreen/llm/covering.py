@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerscreen.runtime import materialize
 from peerscreen.scaling.joins import attach
 
 CELL_SIZE = 1024
@@ -33,15 +34,18 @@ _PENDING_LINKS = 2**20
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, cell_size: int = CELL_SIZE) -> DataFrame:
-    """Links ``low, high`` that connect the same distinct ``fingerprint`` values as all close pairs would.
+    """Links ``low, high`` that connect the distinct ``fingerprint`` values just as all close pairs would.
 
     Every pair within ``max_distance`` bits is found, but a task passes on only a spanning forest of its pairs.
     An anchor with over ``cell_size`` fingerprints is cut into a grid of cells for different tasks.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
-    cells = _split_crowded(anchor_copies(fingerprints, max_distance), cell_size)
-    in_order = cells.repartition("anchor", "cell").sortWithinPartitions("anchor", "cell")
+    # Copying and comparing cost far more than their input's size suggests, so Spark must not merge these tasks.
+    n_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = materialize(fingerprints.select("fingerprint").distinct().repartition(n_tasks, F.hash("fingerprint")))
+    cells = _split_crowded(anchor_copies(distinct, max_distance), cell_size)
+    in_order = cells.repartition(n_tasks, "anchor", "cell").sortWithinPartitions("anchor", "cell")
     return in_order.mapInArrow(partial(_link_cells, max_distance=max_distance), "low bigint, high bigint")
 
 

@@ -60,11 +60,13 @@ def drop_near_duplicates(
     """Exactly one row of each group, unchanged: the one with the smallest id, once, however often it is repeated."""
     key = document_key()
     members = _with_groups(docs, shingle_words, max_distance).where(F.col("first").isNotNull())
-    members = members.groupBy(*key).agg(F.bool_or(_seniority() == F.col("first")).alias("stays"), F.count("*").alias("n"))
+    stays = F.bool_or(_seniority() == F.col("first")).alias("stays")
+    members = members.groupBy(*key).agg(stays, F.count("*").alias("n"))
     surplus, any_stays = materialize_with(members.where(~F.col("stays") | (F.col("n") > 1)), F.bool_or("stays"))
     kept = annotate(docs, surplus.select(*key), key, "left_anti")
     if not any_stays:
         return kept
+    # No key tells the repeats of a staying row apart, so all of them went above and one comes back here.
     repeated = annotate(docs, surplus.where("stays").select(*key), key, "left_semi")
     return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
 
@@ -76,8 +78,7 @@ def _seniority() -> Column:
 def _with_groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's key and fingerprint and, unless it is alone, the ``first`` key and the size of its group."""
     rows = materialize(select_named(docs, document_key() | {"fingerprint": fingerprint(F.col("text"), shingle_words)}))
-    distinct = materialize(rows.select("fingerprint").distinct())
-    roots = least_connected(spanning_links(distinct, max_distance)).toDF("fingerprint", "root")
+    roots = least_connected(spanning_links(rows, max_distance)).toDF("fingerprint", "root")
     rooted = attach(rows, roots, ["fingerprint"], "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     groups = rooted.groupBy("root").agg(F.min(_seniority()).alias("first"), F.count("*").alias("group_size"))
