@@ -75,19 +75,29 @@ def test_sites_domains_and_suffixes(spark):
     assert_rows(select_named(hosts, {"host": F.col("host")} | site_levels(F.col("host"))), expected)
 
 
-@pytest.mark.usefixtures("either_join")
-def test_thin_evidence_defers_to_relatives_and_ample_evidence_overrules_them(spark):
+def a_farm_among_good_domains():
     rows = [page for n in range(12) for page in pages_of(f"s{n}.farm.test", 1, 14)]
     rows += [page for d in "abcdef" for n in range(5) for page in pages_of(f"s{n}.{d}.test", 13 + n % 3, 2)]
-    rows += pages_of("unlucky.a.test", 0, 1) + pages_of("lucky.farm.test", 1, 0) + pages_of("huge.a.test", 30, 2970)
-    rows += [(None, True), ("https://s0.a.test/", None)]
-    expected = {
-        "s0.farm.test": BLOCK, "lucky.farm.test": BLOCK, "unseen.farm.test": BLOCK, "huge.a.test": BLOCK,
-        "s0.a.test": ALLOW, "unlucky.a.test": ALLOW, "unseen.a.test": ALLOW, "unseen.example": ALLOW,
-    }
+    rows += pages_of("unlucky.a.test", 0, 1) + pages_of("lucky.farm.test", 1, 0)
+    return rows + [(None, True), ("https://s0.a.test/", None)]
+
+
+@pytest.mark.usefixtures("either_join")
+def test_sites_with_few_pages_or_none_are_judged_by_their_relatives(spark):
+    expected = dict.fromkeys(["s0.farm.test", "lucky.farm.test", "unseen.farm.test"], BLOCK)
+    expected |= dict.fromkeys(["s0.a.test", "unlucky.a.test", "unseen.a.test", "unseen.example"], ALLOW)
+    found = judged(HostReputation.fit(spark.createDataFrame(a_farm_among_good_domains(), OUTCOMES)), spark, expected)
+    assert {host: row["verdict"] for host, row in found.items()} == expected
+
+
+def test_a_huge_bad_site_is_judged_alone_and_makes_relatives_count_for_less(spark):
+    rows = a_farm_among_good_domains() + pages_of("huge.a.test", 30, 2970)
+    expected = dict.fromkeys(["huge.a.test", "s0.farm.test", "unseen.farm.test"], BLOCK)
+    expected |= dict.fromkeys(["s0.a.test", "unlucky.a.test", "unseen.a.test", "lucky.farm.test"], ALLOW)
     found = judged(HostReputation.fit(spark.createDataFrame(rows, OUTCOMES)), spark, expected)
     assert {host: row["verdict"] for host, row in found.items()} == expected
     assert found["huge.a.test"]["good_share_bound"] == pytest.approx(0.01, abs=0.02)
+    assert found["lucky.farm.test"]["good_share"] < 0.5 < found["lucky.farm.test"]["good_share_bound"]
 
 
 def test_the_prior_is_recovered_and_shrinking_beats_raw_shares(spark):
