@@ -53,8 +53,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     each count towards their source's size and all get the same number of copies. The plan depends only on
     the rows and the recipe, not on their order or partitioning.
     """
-    key = _key()
-    planned = attach(select_named(docs, key), _plan(docs, recipe), list(key))
+    planned = _plan(docs, recipe).withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
     return planned.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
@@ -82,7 +81,7 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def systematic_copies(rows: DataFrame, group: str, order: Sequence[str], expected: Column, seed: int) -> DataFrame:
-    """Add ``copies``: the integers that a row covers when each group's rows, ``expected`` long, are laid in ``order``."""
+    """Add ``copies``: the integers that a row covers when its group's rows, ``expected`` long, lie in ``order``."""
     laid = rows.withColumn("_length", expected.cast(_COPIES))
     laid = running(laid, [group], order, {"_before": Total.sum(F.col("_length"))})
     offset = (F.pmod(F.xxhash64(F.lit(seed), group), F.lit(10**12)) / 10**12).cast(_COPIES)
@@ -97,9 +96,9 @@ def _key() -> dict[str, Column]:
 
 
 def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row for each distinct key, with its size, its source's figures and its copies."""
+    """One row for each distinct key, with its ``n_rows`` and size, its source's figures and its copies."""
     sized = select_named(docs, _key() | {"size": word_count(F.col("text"))})
-    units = materialize(sized.groupBy(*sized.columns).agg(F.sum("size").alias("words")))
+    units = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("n_rows"), F.sum("size").alias("words")))
     targets = source_targets(units.groupBy("source").agg(F.sum("words").alias("source_size")), recipe)
     units = attach(units, targets, ["source"]).withColumn("draw", F.xxhash64(F.lit(recipe.seed), "doc_id"))
     expected = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
