@@ -26,6 +26,7 @@ from peerscreen.scaling.ordering import top_k
 _BLOCKS = "shard int, ids array<bigint>, term_maxima array<bigint>, forward array<bigint>"
 _QUERIES_AT_ONCE = 1024
 _WIDEST_WAVE = 128
+# The least long that can be negated.
 _NO_SCORE = -(2**63) + 1
 
 
@@ -63,7 +64,7 @@ class BlockIndex:
         """``query_id, rank, vec_id, score`` for each query's ``k`` highest scores, or all if there are fewer.
 
         ``queries`` are read like the indexed rows. Ties go to the smaller ``vec_id``, and with ``skip_own`` a
-        query is not answered by the row with its id. Scores that could pass the range of a long are an error.
+        query is not answered by the row with its id. A score beyond the range of a long is held at its end.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
@@ -118,7 +119,7 @@ class Shard(NamedTuple):
         Queries advance together in waves of doubling width, so that all which want a block share one product.
         """
         number = _exact_type(queries, self.term_maxima)
-        bounds = (_terms(queries).astype(number) @ self.term_maxima.T.astype(number)).astype(np.int64)
+        bounds = _inner_products(_terms(queries), self.term_maxima, number)
         order, weights = np.argsort(-bounds, axis=1, kind="stable"), queries.astype(number)
         least_ids = np.array([ids.min() for ids in self.ids])
         best_ids, best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
@@ -138,7 +139,7 @@ class Shard(NamedTuple):
             found = [(np.repeat(np.arange(len(queries)), k), best_ids.ravel(), best_scores.ravel())]
             for block in np.flatnonzero(wanted.any(axis=0)):
                 visitors = np.flatnonzero(wanted[:, block])
-                scores = (weights[visitors] @ self.forward[block].T.astype(number)).astype(np.int64)
+                scores = _inner_products(weights[visitors], self.forward[block], number)
                 visitor, document = np.nonzero(could_enter(visitors, self.ids[block], scores))
                 found.append((visitors[visitor], self.ids[block][document], scores[visitor, document]))
             query, ids, scores = map(np.concatenate, zip(*found))
@@ -188,7 +189,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np
     lengths = pc.list_value_length(vectors).to_numpy()
     present = np.arange(lengths.max(initial=width or 1)) < lengths[:, None]
     matrix = np.zeros(present.shape, np.int64)
-    matrix[present] = pc.list_flatten(vectors).to_numpy()
+    matrix[present] = pc.list_flatten(vectors).to_numpy().clip(min=_NO_SCORE)
     return matrix[:, :width]
 
 
@@ -197,8 +198,11 @@ def _terms(vectors: np.ndarray) -> np.ndarray:
 
 
 def _exact_type(queries: np.ndarray, term_maxima: np.ndarray) -> type:
-    """Doubles, which multiply fastest, as long as they hold every sum exactly."""
+    """The fastest kind of number that holds every sum exactly."""
     largest = (np.abs(queries.astype(float)) @ term_maxima.reshape(-1, queries.shape[1]).max(axis=0)).max()
-    if largest >= 2**63:
-        raise OverflowError("These vectors' inner products may not fit a long")
-    return np.float64 if largest < 2**52 else np.int64
+    return np.float64 if largest < 2**52 else np.int64 if largest < 2**62 else object
+
+
+def _inner_products(queries: np.ndarray, vectors: np.ndarray, number: type) -> np.ndarray:
+    products = queries.astype(number, copy=False) @ vectors.T.astype(number)
+    return (products.clip(_NO_SCORE + 1, -_NO_SCORE) if number is object else products).astype(np.int64)

@@ -57,10 +57,11 @@ def test_unusable_rows_take_no_part_and_repeated_ones_count_once(spark):
     assert BlockIndex.build(vectors.limit(0)).search(vectors, 3).collect() == []
 
 
-def test_scores_beyond_a_long_are_refused():
-    shard = Shard([np.array([1])], [np.array([[2**40]])], np.array([[2**40, 0]]))
-    with pytest.raises(OverflowError):
-        shard.best(np.array([[2**40]]), 1)
+def test_only_scores_beyond_a_long_are_held_at_its_end(spark):
+    vectors = [(1, [2**40, -(2**40)]), (2, [2**40 + 3, 2**40]), (3, [1, 0])]
+    frame = spark.createDataFrame(vectors, SCHEMA)
+    expected = [(*row[:3], min(row[3], 2**63 - 1)) for row in brute_force(vectors, vectors, 3, skip_own=False)]
+    assert_rows(BlockIndex.build(frame).search(frame, 3, skip_own=False), expected)
 
 
 def test_quantising_rounds_down_and_rejects_what_is_not_finite(spark):
