@@ -2,42 +2,36 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscreen.functions import json_text
 from peerscreen.functions.numbers import finite
 from peerscreen.functions.text import strip
-from peerscreen.runtime import materialize_with
+from peerscreen.scaling.projection import with_column_once
 
 LEAF_SCHEMA = "ticker string, path string, depth bigint, json_type string, text_value string, number_value double"
 
-_FIRST_LEVELS = 6
-
 
 def payload_leaves(payloads: DataFrame) -> DataFrame:
     """One ``LEAF_SCHEMA`` row per scalar, empty array and empty object inside each readable ``info_json``.
 
-    ``path`` is the value's JSON Pointer, and of repeated keys the last counts. One pass without a shuffle
-    unpacks the usual depths. What lies deeper takes further passes, each of twice as many levels.
+    ``path`` is the value's JSON Pointer, and of repeated keys the last counts. Each payload is unpacked where it
+    lies, level by level until only leaves are left, so any depth takes one pass and no shuffle.
     """
-    root = strip(json_text.tag_strings(F.col("info_json")))
-    nodes = payloads.select("ticker", F.lit("").alias("path"), F.lit(0).alias("depth"), root.alias("raw"))
-    finished, n_levels, deeper = [], _FIRST_LEVELS, True
-    while deeper:
-        unpacked = F.aggregate(
-            F.sequence(F.lit(1), F.lit(n_levels)),
-            F.array(F.struct("path", "depth", "raw")),
-            lambda level, _: F.flatten(F.transform(level, _children)),
-        )
-        has_items = _has_items(F.col("raw"))
-        nodes, deeper = materialize_with(nodes.select("ticker", F.inline(unpacked)), F.bool_or(has_items))
-        finished.append(nodes.where(~has_items & (F.col("depth") > 0)))
-        nodes, n_levels = nodes.where(has_items), 2 * n_levels
+
+    def descend(state: Column, _: Column) -> Column:
+        nodes = state["nodes"]
+        deeper = F.when(state["deeper"], F.exists(nodes, lambda node: _has_items(node["raw"]))).otherwise(False)
+        return F.when(deeper, _state(F.flatten(F.transform(nodes, _children)), True)).otherwise(_state(nodes, False))
+
     raw = F.col("raw")
-    return reduce(DataFrame.unionByName, finished).select(
+    roots = with_column_once(payloads, "raw", json_text.tag_strings(F.col("info_json")))
+    root = F.struct(F.lit("").alias("path"), F.lit(0).alias("depth"), strip(raw).alias("raw"))
+    enough_levels = F.sequence(F.lit(1), F.regexp_count(raw, F.lit(r"[{\[]")))
+    leaves = F.aggregate(enough_levels, _state(F.array(root), True), descend)["nodes"]
+    inner = roots.select("ticker", F.inline(leaves)).where(F.col("depth") > 0)
+    return inner.select(
         "ticker",
         "path",
         F.col("depth").cast("long"),
@@ -47,6 +41,10 @@ def payload_leaves(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _state(nodes: Column, deeper: bool) -> Column:
+    return F.struct(nodes.alias("nodes"), F.lit(deeper).alias("deeper"))
+
+
 def _has_items(raw: Column) -> Column:
     return raw.isNotNull() & (raw.startswith("{") | raw.startswith("[")) & raw.rlike(r"\A.\s*+[^}\]]")
 
