@@ -27,6 +27,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Parsing costs far more than reading, so even a file of a few megabytes is worth splitting.
+            "spark.sql.files.openCostInBytes": "512k",
             # A run is many short stages, so planning and compiling them is worth keeping cheap.
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
