@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from peerscreen.llm.text import ascii_lower, or_empty
 from peerscreen.runtime import materialize
-from peerscreen.scaling.joins import attach, join_null_safe, prefilter
+from peerscreen.scaling.joins import attach, join_null_safe, measured, prefilter
 
 _WORD = r"[\p{Alnum}\P{ASCII}]+"
 # No word is empty. Every document has this term just after its last word, which records its length.
 _END = ""
 _SCHEMA = "term string, doc_id bigint, position int"
+_BITMAP_WORDS = 2**20
 
 
 def words(text: Column) -> Column:
@@ -73,7 +74,7 @@ class PositionalIndex:
         """
         if slop < 0:
             raise ValueError("slop must not be negative")
-        phrases = materialize(phrases.select("phrase_id", "words"))
+        phrases = measured(phrases.select("phrase_id", "words"))
         starts = self._intersect_rarest(self._rarest_pairs(phrases), slop)
         return self._intersect_rest(materialize(starts), phrases, slop)
 
@@ -83,8 +84,7 @@ class PositionalIndex:
         A single word pairs with itself. A phrase with a word that the corpus lacks gets no row.
         """
         terms = phrases.select("phrase_id", F.posexplode("words").alias("offset", "term"))
-        frequencies = prefilter(self.postings, terms.select("term").distinct()).groupBy("term").count()
-        rated = attach(terms, frequencies, ["term"], "left").fillna({"count": 0})
+        rated = attach(terms, self.postings.groupBy("term").count(), ["term"], "left").fillna({"count": 0})
         by_rarity = F.sort_array(F.collect_list(F.struct("count", "term", "offset")))
         ranked = rated.groupBy("phrase_id").agg(by_rarity.alias("terms"))
         rarest, second = F.col("terms")[0], F.coalesce(F.get("terms", 1), F.col("terms")[0])
@@ -111,24 +111,29 @@ class PositionalIndex:
         met = materialize(join_null_safe(shifted, seconds, ["doc_id", "position"], "inner"))
         latest_start = F.col("position") - F.col("gap") - F.col("offset")
         start = F.explode(F.sequence(latest_start - slop, latest_start)).alias("start")
-        return attach(met, pairs, ["rarest", "gap", "second"]).select("phrase_id", "doc_id", start).distinct()
+        return attach(met, pairs, ["rarest", "gap", "second"]).select("phrase_id", "doc_id", start)
 
     def _intersect_rest(self, starts: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
-        """Keep the ``starts`` at which the lists of all words agree, reading only their documents' postings."""
+        """Keep the ``starts`` at which the lists of all words agree."""
         wanted = attach(starts, phrases, ["phrase_id"]).select(
             *starts.columns, F.size("words").alias("length"), F.posexplode("words").alias("offset", "term")
         )
         earliest = F.col("start") + F.col("offset")
         latest = F.when(F.col("offset") == 0, earliest).otherwise(earliest + slop)
         wanted = wanted.withColumn("position", F.explode(F.sequence(earliest, latest)))
-
-        document = F.xxhash64("doc_id").alias("document")
-        nearby = prefilter(self.postings.select("*", document), starts.select(document).distinct()).drop("document")
-        found = join_null_safe(wanted, nearby, ["doc_id", "position", "term"], "inner")
+        found = join_null_safe(wanted, self._postings_near(starts), ["doc_id", "position", "term"], "inner")
         places = F.sort_array(F.collect_set(F.struct("offset", "position")))
         chains = found.groupBy(*starts.columns, "length").agg(_earliest_chain(places).alias("positions"))
         return chains.where(F.size("positions") == F.col("length")).select("phrase_id", "doc_id", "positions")
 
+    def _postings_near(self, starts: DataFrame) -> DataFrame:
+        """The postings of the documents in ``starts`` and of a few others, chosen by a bitmap of a fixed size."""
+        draw = F.xxhash64("doc_id")
+        word, bit = F.pmod(F.shiftright(draw, 6), F.lit(_BITMAP_WORDS)).alias("word"), draw.bitwiseAND(63).cast("int")
+        bitmap = starts.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)))
+        marked = self.postings.select("*", word).join(F.broadcast(materialize(bitmap.toDF("word", "bits"))), "word")
+        return marked.where(F.bit_get("bits", bit) == 1).select(*self.postings.columns)
+
 
 def _earliest_chain(places: Column) -> Column:
     """From sorted ``(offset, position)`` pairs, a rising position for each offset, as far as there is one."""
