@@ -3,6 +3,9 @@
 The filters are blocked: a key sets four bits, all in one 64-bit word. A bit of the second filter is set where
 the first was hit again, so pairs of filters merge in any order and a repeated key is never missed. With 16
 bits for every key, about one in 200 of the others is suspected too.
+
+Only the second filter is needed to test keys, and it is mostly empty. It is therefore folded onto itself before
+it is broadcast, so that its size follows the number of keys that repeat and not the number of all keys.
 """
 
 from __future__ import annotations
@@ -16,13 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerscreen.runtime import private_name
+from peerscreen.runtime import materialize_with, private_name
 from peerscreen.scaling.joins import attach
 
 BITS_PER_KEY = 16
 BROADCAST_BYTES = 128 * 2**20
 
 _BITS_SET = 4
+_QUARTER = 2**16 - 1
+# Set bits per word of a folded filter: what folding aims at, and the most at which it still clears 19 keys in 20.
+_FOLDED_BITS, _MOST_FOLDED_BITS = 4, 32
 _SEGMENT_WORDS = 2**14
 _FILTERS = "word bigint, once bigint, twice bigint"
 
@@ -37,14 +43,16 @@ def suspected_repeats(
     """All ``rows`` whose ``key`` occurs more than once, and a few others. ``rows`` are read twice or more.
 
     The filters are sized for ``n_rows`` and merged a segment at a time, so no task holds them whole while they
-    are built. Up to ``broadcast_bytes`` the twice-seen filter is broadcast and ``rows`` are tested where they
-    lie. A larger one stays a table of its words, which ``rows`` are joined to.
+    are built. If the twice-seen filter can be folded into ``broadcast_bytes``, it is broadcast and ``rows`` are
+    tested where they lie. One that would be too full for that stays a table of its words, which ``rows`` are joined to.
     """
     n_words = max(math.ceil(n_rows * bits_per_key / 64), 1)
     word, mask = F.pmod(F.xxhash64(key), F.lit(n_words)), _mask(F.hash(key))
     twice = _twice_seen(rows.select(word.alias("word"), mask.alias("once")), n_words)
-    if 8 * n_words <= broadcast_bytes:
-        return rows.where(_broadcast_words(twice, n_words, word).bitwiseAND(mask) == mask)
+    twice, n_bits = materialize_with(twice, F.coalesce(F.sum(F.bit_count("twice")), F.lit(0)))
+    n_folded = min(n_bits // _FOLDED_BITS + 1, n_words, broadcast_bytes // 8)
+    if n_folded == n_words or n_bits < n_folded * _MOST_FOLDED_BITS:
+        return rows.where(_broadcast_folded(twice, n_folded, word).bitwiseAND(mask) == mask)
     place, bits = private_name("word"), private_name("bits")
     probed = attach(rows.withColumn(place, word), twice.toDF(place, bits), [place])
     return probed.where(F.col(bits).bitwiseAND(mask) == mask).drop(place, bits)
@@ -58,13 +66,14 @@ def _mask(draw: Column) -> Column:
 
 
 def _twice_seen(entries: DataFrame, n_words: int) -> DataFrame:
-    """``word, twice`` for the words of the second filter that have enough bits set to match any key."""
+    """``word, twice`` for the words of the second filter that could match a key, with a bit in every quarter."""
     n_tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_segments = max(math.ceil(n_words / _SEGMENT_WORDS), 4 * n_tasks)
     partial = entries.withColumn("twice", F.lit(0).cast("long")).mapInArrow(_merge_batches, _FILTERS)
     segments = partial.withColumn("segment", (F.col("word") % n_segments).cast("int"))
     merged = segments.groupBy("segment").applyInArrow(_merge, _FILTERS)
-    return merged.where(F.bit_count("twice") >= _BITS_SET).select("word", "twice")
+    quarters = [F.shiftrightunsigned("twice", 16 * quarter).bitwiseAND(_QUARTER) for quarter in range(_BITS_SET)]
+    return merged.where(F.least(*quarters) > 0).select("word", "twice")
 
 
 def _merge_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,9 +98,10 @@ def _merge(filters: pa.Table) -> pa.Table:
     return pa.table({"word": words, "once": once, "twice": twice})
 
 
-def _broadcast_words(twice: DataFrame, n_words: int, word: Column) -> Column:
-    """The bits of the filter's ``word``, read from a broadcast array."""
-    filled, bits = twice.toArrow(), np.zeros(n_words, np.int64)
+def _broadcast_folded(twice: DataFrame, n_folded: int, word: Column) -> Column:
+    """The bits of the filter's ``word`` and of all words a multiple of ``n_folded`` away, from a broadcast array."""
+    folded = twice.groupBy((F.col("word") % n_folded).alias("word")).agg(F.bit_or("twice").alias("twice"))
+    filled, bits = folded.toArrow(), np.zeros(n_folded, np.int64)
     bits[filled["word"].to_numpy()] = filled["twice"].to_numpy()
     shared = twice.sparkSession.sparkContext.broadcast(bits)
 
@@ -99,4 +109,4 @@ def _broadcast_words(twice: DataFrame, n_words: int, word: Column) -> Column:
     def filter_word(words: pa.Array) -> pa.Array:
         return pa.array(shared.value[words.to_numpy()])
 
-    return filter_word(word)
+    return filter_word(word % n_folded)

@@ -6,7 +6,7 @@ import pytest
 
 from peerscreen.llm.bloom import suspected_repeats
 from peerscreen.llm.line_dedup import drop_repeated_lines
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, shuffles
 from tests.llm.corpus import assert_columns_pass_through, documents, with_clashing_columns
 
 
@@ -35,6 +35,16 @@ def test_the_filters_suspect_every_repeat_and_few_others(spark, broadcast_bytes)
     assert counts[True] == 22_000 and counts[False] < 0.01 * 38_000
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_filters_many_times_the_broadcast_limit_still_test_keys_where_they_lie(spark):
+    keys = spark.range(200_000, numPartitions=6).selectExpr("if(id < 4000, id % 2000, id) key", "id < 4000 repeated")
+    filter_bytes = 2 * 200_000
+    suspects = suspected_repeats(keys, "key", 200_000, broadcast_bytes=filter_bytes // 32)
+    assert shuffles(suspects) == []
+    counts = dict(suspects.groupBy("repeated").count().collect())
+    assert counts[True] == 4000 and counts[False] < 0.05 * 196_000
+
+
 @pytest.mark.usefixtures("either_join")
 @pytest.mark.parametrize(("bits_per_line", "broadcast_bytes"), [(16, 10**6), (0.01, 0)])
 def test_odd_lines_and_rows(spark, bits_per_line, broadcast_bytes):
