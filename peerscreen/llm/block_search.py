@@ -5,24 +5,34 @@ vector's terms are its components, each sign apart. The index cuts the documents
 each the maximum of every term and a forward index of the vectors. A query's weights times those maxima bound
 every score in the block. Blocks are scored in order of that bound, until it falls below the k-th best score.
 
-The index is sharded and the queries are batched, and a task holds one shard and one batch at a time.
+The index is sharded and the queries are batched, and a task holds one shard and one batch at a time. Shards are
+searched in sweeps of growing size. Each query's k-th hit so far is the bar for the next sweep, so later shards prune
+from their first block on, and the hits that a query gathers grow only with the logarithm of the number of shards.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from peerscreen.runtime import materialize, materialize_with
+from peerscreen.scaling.joins import attach
 from peerscreen.scaling.ordering import top_k
 
+# The size of a shard and of a batch: 32 MiB each as longs, however wide the vectors are.
+TILE_COMPONENTS = 2**22
+
+# Narrower vectors count as this wide, which bounds the rows of a tile as well.
+_LEAST_WIDTH = 64
+_SWEEP_GROWTH = 8
 _BLOCKS = "shard int, ids array<bigint>, term_maxima array<bigint>, forward array<bigint>"
 _QUERIES_AT_ONCE = 1024
 _WIDEST_WAVE = 128
@@ -45,8 +55,8 @@ class BlockIndex:
     n_shards: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, block_size: int = 32, shard_size: int = 16_384) -> BlockIndex:
-        """Index ``vec_id, vector``, an array of integers.
+    def build(cls, vectors: DataFrame, block_size: int = 32, shard_size: int | None = None) -> BlockIndex:
+        """Index ``vec_id, vector``, an array of integers, by default in shards of ``TILE_COMPONENTS`` components.
 
         Rows with a null id, vector or component take no part, and a repeated id counts once, with its least
         vector. Vectors may differ in length, and the components that one lacks are 0.
@@ -55,12 +65,12 @@ class BlockIndex:
         def index_shard(key: tuple, rows: pa.Table) -> pa.Table:
             return _index_shard(key[0], rows.sort_by("vec_id"), block_size)
 
-        vectors, n_vectors = _usable(vectors)
-        n_shards = max(math.ceil(n_vectors / shard_size), vectors.sparkSession.sparkContext.defaultParallelism)
+        vectors, n_shards = _usable(vectors, shard_size)
+        n_shards = max(n_shards, vectors.sparkSession.sparkContext.defaultParallelism)
         sharded = vectors.withColumn("shard", _dealt(n_shards).cast("int")).repartitionById(n_shards, "shard")
         return cls(materialize(sharded.groupBy("shard").applyInArrow(index_shard, _BLOCKS)), n_shards)
 
-    def search(self, queries: DataFrame, k: int, skip_own: bool = True, batch_size: int = 8192) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, skip_own: bool = True, batch_size: int | None = None) -> DataFrame:
         """``query_id, rank, vec_id, score`` for each query's ``k`` highest scores, or all if there are fewer.
 
         ``queries`` are read like the indexed rows. Ties go to the smaller ``vec_id``, and with ``skip_own`` a
@@ -72,28 +82,57 @@ class BlockIndex:
         def search_tile(blocks: pa.Table, asked: pa.Table) -> pa.Table:
             return _search_tile(blocks, asked, k, skip_own)
 
-        queries, n_queries = _usable(queries)
-        n_batches = max(math.ceil(n_queries / batch_size), 1)
-        n_tiles, first_tile = n_batches * self.n_shards, _dealt(n_batches) * self.n_shards
-        of_shard = F.sequence(F.col("shard").cast("long"), F.lit(n_tiles - 1), F.lit(self.n_shards))
-        of_batch = F.sequence(first_tile, first_tile + self.n_shards - 1)
+        def sweep(shards: range, asked: DataFrame) -> DataFrame:
+            blocks, batches = self._tiles(shards, asked, n_batches)
+            return blocks.cogroup(batches).applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
+
+        queries, n_batches = _usable(queries, batch_size)
+        first, *later = _sweeps(self.n_shards)
+        no_bar = {"bar_id": F.lit(None).cast("long"), "bar_score": F.lit(None).cast("long")}
+        best = _best_hits(sweep(first, queries.withColumns(no_bar)), k)
+        for shards in later:
+            best = materialize(best)
+            bars = best.where(F.col("rank") == k).drop("rank").toDF("vec_id", "bar_id", "bar_score")
+            best = _best_hits(sweep(shards, attach(queries, bars, ["vec_id"], "left")).union(best.drop("rank")), k)
+        return best
+
+    def _tiles(self, shards: range, queries: DataFrame, n_batches: int) -> list[GroupedData]:
+        """The blocks of ``shards`` and the ``queries``, grouped so that each shard meets each batch once."""
+        n_tiles, first_tile = n_batches * len(shards), _dealt(n_batches) * len(shards)
+        of_shard = F.sequence(F.col("shard").cast("long") - shards.start, F.lit(n_tiles - 1), F.lit(len(shards)))
+        of_batch = F.sequence(first_tile, first_tile + len(shards) - 1)
         n_tasks = min(n_tiles, max(self.n_shards, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-        blocks, asked = (
+        blocks = self.blocks.where(F.col("shard").between(shards[0], shards[-1]))
+        return [
             rows.withColumn("tile", F.explode(tiles))
             .withColumn("task", (F.col("tile") % n_tasks).cast("int"))
             .repartitionById(n_tasks, "task")
             .groupBy("task", "tile")
-            for rows, tiles in ((self.blocks, of_shard), (queries, of_batch))
-        )
-        found = blocks.cogroup(asked).applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
-        best = top_k(found.withColumn("worse", -F.col("score")), ["query_id"], ["worse", "vec_id"], k)
-        return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+            for rows, tiles in ((blocks, of_shard), (queries, of_batch))
+        ]
+
+
+def _sweeps(n_shards: int) -> Iterator[range]:
+    """All shards in runs, each of which makes ``_SWEEP_GROWTH`` times as many searched as there were before it."""
+    done = 0
+    while done < n_shards:
+        shards = range(done, min(max(done, 1) * _SWEEP_GROWTH, n_shards))
+        yield shards
+        done = shards.stop
+
+
+def _best_hits(hits: DataFrame, k: int) -> DataFrame:
+    best = top_k(hits.withColumn("worse", -F.col("score")), ["query_id"], ["worse", "vec_id"], k)
+    return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
-def _usable(vectors: DataFrame) -> tuple[DataFrame, int]:
+def _usable(vectors: DataFrame, part_size: int | None) -> tuple[DataFrame, int]:
+    """The vectors that take part, and how many parts of ``part_size`` rows, or else ``TILE_COMPONENTS``, they fill."""
     whole = vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     typed = whole.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
-    return materialize_with(typed.groupBy("vec_id").agg(F.min("vector").alias("vector")), F.count("*"))
+    shape = F.struct(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(_LEAST_WIDTH)))
+    usable, (n_rows, width) = materialize_with(typed.groupBy("vec_id").agg(F.min("vector").alias("vector")), shape)
+    return usable, max(math.ceil(n_rows / (part_size or math.ceil(TILE_COMPONENTS / width))), 1)
 
 
 def _dealt(n_parts: int) -> Column:
@@ -113,16 +152,19 @@ class Shard(NamedTuple):
         forward = [block.values.to_numpy().reshape(len(own), -1) for block, own in zip(blocks["forward"], ids)]
         return cls(ids, forward, _matrix(blocks["term_maxima"]))
 
-    def best(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of each query's best ``k``, padded with ``_NO_SCORE``, and how many blocks were scored.
+    def best(
+        self, queries: np.ndarray, k: int, bar_ids: np.ndarray | int = 0, bar_scores: np.ndarray | int = _NO_SCORE
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and scores of each query's best ``k`` that beat its bar, and how many blocks were scored.
 
+        A bar is a hit from another shard, given in columns with a row per query, and fills the places left over.
         Queries advance together in waves of doubling width, so that all which want a block share one product.
         """
         number = _exact_type(queries, self.term_maxima)
         bounds = _inner_products(_terms(queries), self.term_maxima, number)
         order, weights = np.argsort(-bounds, axis=1, kind="stable"), queries.astype(number)
         least_ids = np.array([ids.min() for ids in self.ids])
-        best_ids, best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
+        best_ids, best_scores = np.full((len(queries), k), bar_ids), np.full((len(queries), k), bar_scores)
 
         def could_enter(query: np.ndarray | slice, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
             kth_id, kth_score = best_ids[query, -1:], best_scores[query, -1:]
@@ -177,9 +219,12 @@ def _search_tile(blocks: pa.Table, asked: pa.Table, k: int, skip_own: bool) -> p
     if len(blocks):
         shard = Shard.of(blocks)
         for batch in asked.to_batches(_QUERIES_AT_ONCE):
-            ids, scores, _ = shard.best(_matrix(batch["vector"], shard.forward[0].shape[1]), k + skip_own)
+            bar_ids = batch["bar_id"].fill_null(0).to_numpy()[:, None]
+            bar_scores = batch["bar_score"].fill_null(_NO_SCORE).to_numpy()[:, None]
+            queries = _matrix(batch["vector"], shard.forward[0].shape[1])
+            ids, scores, _ = shard.best(queries, k + skip_own, bar_ids, bar_scores)
             query_ids = np.broadcast_to(batch["vec_id"].to_numpy()[:, None], ids.shape)
-            real = (scores != _NO_SCORE) & ~((ids == query_ids) & skip_own)
+            real = ((ids != bar_ids) | (scores != bar_scores)) & ~((ids == query_ids) & skip_own)
             found.append(np.stack([query_ids[real], ids[real], scores[real]]))
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 

@@ -11,6 +11,8 @@ from tests.helpers import assert_rows
 from tests.llm.corpus import with_clashing_columns
 
 SCHEMA = "vec_id bigint, vector array<bigint>"
+# One sweep over the shards, two, and three of which the first finds fewer than k.
+TILINGS = [(1, 10**6, 10**6, 5), (4, 50, 7, 20), (4, 12, 30, 120)]
 
 
 def brute_force(vectors, queries, k, skip_own=True):
@@ -22,7 +24,7 @@ def brute_force(vectors, queries, k, skip_own=True):
     return rows
 
 
-@pytest.mark.parametrize(("block_size", "shard_size", "batch_size", "k"), [(1, 10**6, 10**6, 5), (4, 50, 7, 20)])
+@pytest.mark.parametrize(("block_size", "shard_size", "batch_size", "k"), TILINGS)
 @pytest.mark.parametrize("reach", [1, 10**9], ids=["many ties", "beyond doubles"])
 def test_search_is_exact_with_a_crowd_of_copies_and_ragged_vectors(spark, block_size, shard_size, batch_size, k, reach):
     rng = random.Random(reach)
@@ -46,6 +48,23 @@ def test_most_blocks_of_clustered_vectors_are_never_scored(spark):
     assert n_scored < 0.25 * 50 * len(shard.ids)
 
 
+def test_a_bar_from_other_shards_spares_blocks_and_lets_only_better_hits_through():
+    forward = [np.array([[2 * block + 1], [2 * block]]) for block in range(50)]
+    shard = Shard([block.ravel() for block in forward], forward, np.array([[block.max(), 0] for block in forward]))
+    queries = np.ones((2, 1), np.int64)
+    ids, scores, n_scored = shard.best(queries, 10, np.array([[-1], [500]]), np.full((2, 1), 97))
+    assert ids.tolist() == [[99, 98] + [-1] * 8, [99, 98, 97] + [500] * 7]
+    assert scores.tolist() == [[99, 98] + [97] * 8] * 2
+    assert n_scored == 3 < shard.best(queries, 10)[2]
+
+
+def test_wider_vectors_make_more_shards(spark, monkeypatch):
+    monkeypatch.setattr("peerscreen.llm.block_search.TILE_COMPONENTS", 2000)
+    n_cores = spark.sparkContext.defaultParallelism
+    vectors = spark.range(4 * n_cores).selectExpr("id AS vec_id", "array_repeat(id, 1000) AS vector")
+    assert BlockIndex.build(vectors).n_shards == 2 * n_cores
+
+
 def test_unusable_rows_take_no_part_and_repeated_ones_count_once(spark):
     usable = [(1, [1, 2]), (2, [2, -1]), (3, [])]
     rows = [*usable, (1, [1, 2]), (2, [9, 9]), (None, [5, 5]), (4, None), (5, [1, None])]
