@@ -12,15 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerscreen.llm.sieve import sift
 from peerscreen.llm.text import ascii_lower, or_empty
-from peerscreen.runtime import materialize
+from peerscreen.runtime import materialize, materialize_with
 from peerscreen.scaling.joins import attach, join_null_safe, measured, prefilter
 
 _WORD = r"[\p{Alnum}\P{ASCII}]+"
 # No word is empty. Every document has this term just after its last word, which records its length.
 _END = ""
 _SCHEMA = "term string, doc_id bigint, position int"
-_BITMAP_WORDS = 2**20
 
 
 def words(text: Column) -> Column:
@@ -76,7 +76,7 @@ class PositionalIndex:
             raise ValueError("slop must not be negative")
         phrases = measured(phrases.select("phrase_id", "words"))
         starts = self._intersect_rarest(self._rarest_pairs(phrases), slop)
-        return self._intersect_rest(materialize(starts), phrases, slop)
+        return self._intersect_rest(starts, phrases, slop)
 
     def _rarest_pairs(self, phrases: DataFrame) -> DataFrame:
         """Each phrase's rarest word in the corpus, its ``offset``, and the ``gap`` from it to the next rarest.
@@ -114,26 +114,20 @@ class PositionalIndex:
         return attach(met, pairs, ["rarest", "gap", "second"]).select("phrase_id", "doc_id", start)
 
     def _intersect_rest(self, starts: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
-        """Keep the ``starts`` at which the lists of all words agree."""
+        """Keep the ``starts`` at which the lists of all words agree. Few postings of other documents are shuffled."""
+        starts, n_docs = materialize_with(starts, F.approx_count_distinct("doc_id"))
+        nearby, _ = sift(self.postings, starts.select("doc_id"), n_docs)
         wanted = attach(starts, phrases, ["phrase_id"]).select(
             *starts.columns, F.size("words").alias("length"), F.posexplode("words").alias("offset", "term")
         )
         earliest = F.col("start") + F.col("offset")
         latest = F.when(F.col("offset") == 0, earliest).otherwise(earliest + slop)
         wanted = wanted.withColumn("position", F.explode(F.sequence(earliest, latest)))
-        found = join_null_safe(wanted, self._postings_near(starts), ["doc_id", "position", "term"], "inner")
+        found = join_null_safe(wanted, nearby, ["doc_id", "position", "term"], "inner")
         places = F.sort_array(F.collect_set(F.struct("offset", "position")))
         chains = found.groupBy(*starts.columns, "length").agg(_earliest_chain(places).alias("positions"))
         return chains.where(F.size("positions") == F.col("length")).select("phrase_id", "doc_id", "positions")
 
-    def _postings_near(self, starts: DataFrame) -> DataFrame:
-        """The postings of the documents in ``starts`` and of a few others, chosen by a bitmap of a fixed size."""
-        draw = F.xxhash64("doc_id")
-        word, bit = F.pmod(F.shiftright(draw, 6), F.lit(_BITMAP_WORDS)).alias("word"), draw.bitwiseAND(63).cast("int")
-        bitmap = starts.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)))
-        marked = self.postings.select("*", word).join(F.broadcast(materialize(bitmap.toDF("word", "bits"))), "word")
-        return marked.where(F.bit_get("bits", bit) == 1).select(*self.postings.columns)
-
 
 def _earliest_chain(places: Column) -> Column:
     """From sorted ``(offset, position)`` pairs, a rising position for each offset, as far as there is one."""

@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerscreen.llm.sieve import MAX_KEYS, sift
 from peerscreen.runtime import private_name
-from peerscreen.scaling.joins import attach
+from peerscreen.scaling.joins import attach, fits_broadcast, measured, n_rows
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,10 +29,16 @@ def select_named(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 def annotate(rows: DataFrame, findings: DataFrame, key: Mapping[str, Column], how: str = "left") -> DataFrame:
     """Join ``findings``, one row per key, to the ``rows`` from which each part of ``key`` is computed.
 
-    Wide rows are not shuffled while the findings can be broadcast, and hot keys are split beyond that.
+    Wide rows are not shuffled while the findings can be broadcast. Beyond that hot keys are split, and a join that
+    keeps or drops rows shuffles only those that may have a finding, as long as a sieve can tell them.
     The other columns of ``findings`` replace those of the same name.
     """
     hidden = {name: private_name(name) for name in key}
     keyed = rows.withColumns({hidden[name]: column for name, column in key.items()})
     keyed = keyed.drop(*(name for name in findings.columns if name not in key))
-    return attach(keyed, findings.withColumnsRenamed(hidden), list(hidden.values()), how).drop(*hidden.values())
+    findings, keys = measured(findings.withColumnsRenamed(hidden)), list(hidden.values())
+    if how == "left" or fits_broadcast(findings) or n_rows(findings) > MAX_KEYS:
+        return attach(keyed, findings, keys, how).drop(*keys)
+    maybe, surely_not = sift(keyed, findings.select(*keys), n_rows(findings))
+    joined = attach(maybe, findings, keys, how)
+    return (joined.union(surely_not) if how == "left_anti" else joined).drop(*keys)
