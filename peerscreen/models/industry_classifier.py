@@ -5,29 +5,42 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from peerscreen.functions import json_text
 from peerscreen.operators.snapshot import last_written
-from peerscreen.runtime import materialize
+from peerscreen.runtime import materialize, materialize_with, ship_with_tasks
 from peerscreen.scaling.joins import attach
 
+ship_with_tasks(__name__)
+
 DESCRIPTION_KEY = "longBusinessSummary"
 
 # Each industry is imagined to have seen this many more words, in the proportions of the whole market.
 PRIOR_WORDS = 500
 
+# Companies are scored in batches of about this many words. Several batches to a task even out the tasks.
+BATCH_WORDS = 200_000
+_BATCHES_PER_TASK = 4
+
 # Logarithms are summed as integers, so that no prediction depends on the order of the sum.
 _LOG_UNITS = 2**24
 
 
-def suggest_industries(companies: DataFrame, stored: DataFrame, held_out: Column) -> DataFrame:
+def suggest_industries(
+    companies: DataFrame, stored: DataFrame, held_out: Column, batch_words: int = BATCH_WORDS
+) -> DataFrame:
     """Every company with the ``predicted_industry`` of a naive Bayes model of its words.
 
     The model learns from the companies that have an industry and are not ``held_out``. Texts are
     reduced to their distinct words where they are read, so long descriptions are not shuffled. The
     model is a table with a row for every word learned, however rare it is or many there are.
+    Companies are scored in batches of up to about ``batch_words`` words, each against its own words'
+    rows of the model, so a larger market makes more tasks and not larger ones.
     """
     description = json_text.string_value(json_text.raw_values(F.col("info_json"), [DESCRIPTION_KEY])[0])
     described = last_written(stored.select("row_ord", "ticker", _words(description).alias("described")))
@@ -37,37 +50,64 @@ def suggest_industries(companies: DataFrame, stored: DataFrame, held_out: Column
     columns = ["row_ord", "ticker", "industry", "held_out"]
 
     rows = attach(companies, described.drop("row_ord"), ["ticker"], "left").withColumn("held_out", held_out)
-    rows = materialize(rows.select(*columns, words.alias("words")))
+    rows, n_uses = materialize_with(rows.select(*columns, words.alias("words")), F.sum(F.size("words") + 1))
     training = rows.where(F.col("industry").isNotNull() & ~F.col("held_out"))
     sizes = training.groupBy("industry").agg(F.count("*").alias("n_companies"), F.sum(F.size("words")).alias("n_words"))
     industries = sorted(sizes.collect())
     if not industries:
         return rows.select(*columns, F.lit(None).cast("string").alias("predicted_industry"))
 
-    uses = rows.select(*columns, F.explode_outer("words").alias("word"))
-    priors = [round(math.log(industry["n_companies"]) * _LOG_UNITS) for industry in industries]
-    totals = ", ".join(f"{prior} + coalesce(sum(evidence[{no}]), 0)" for no, prior in enumerate(priors))
-    scored = attach(uses, _word_evidence(training, industries), ["word"], "left")
-    scored = scored.groupBy(*columns).agg(F.expr(f"array({totals})").alias("scores"))
-    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(n_uses / (batch_words * _BATCHES_PER_TASK)), cores)
+    batch = F.pmod(F.xxhash64(*columns), F.lit(n_tasks * _BATCHES_PER_TASK))
+    dealt = rows.withColumn("batch", batch).repartition(n_tasks, "batch")
+    batches = dealt.groupBy("batch", *columns).agg(F.flatten(F.collect_list("words")).alias("words"))
+
+    # A word's counts travel once to each batch that uses it, however many of its companies do.
     names = F.lit([industry["industry"] for industry in industries])
-    return scored.select(*columns, F.element_at(names, best).alias("predicted_industry"))
+    wanted = materialize(dealt.select(F.col("batch").alias("for_batch"), F.explode("words").alias("word")).distinct())
+    models = attach(wanted, _word_counts(training, names), ["word"]).repartition(n_tasks, "for_batch")
+    paired = batches.groupBy("batch").cogroup(models.groupBy("for_batch"))
+
+    def predict(members: pa.Table, model: pa.Table) -> pa.Table:
+        return members.select(columns).append_column("best", _best_industries(members, model, industries))
 
+    scored = paired.applyInArrow(predict, rows.select(*columns, F.lit(None).cast("int").alias("best")).schema)
+    return scored.select(*columns, F.element_at(names, F.col("best")).alias("predicted_industry"))
 
-def _word_evidence(training: DataFrame, industries: Sequence[Row]) -> DataFrame:
-    """Each ``word`` with its ``evidence``: the logarithm of its smoothed frequency in each of the ``industries``."""
-    counts = training.select("industry", F.explode("words").alias("word")).groupBy("word", "industry").count()
-    words = counts.groupBy("word").agg(
-        F.map_from_entries(F.collect_list(F.struct("industry", "count"))).alias("counts"),
-        (F.sum("count") * PRIOR_WORDS / max(sum(industry["n_words"] for industry in industries), 1)).alias("imagined"),
-    )
 
-    def evidence(industry: Column, n_words: Column) -> Column:
-        seen = F.coalesce(F.try_element_at("counts", industry), F.lit(0))
-        return (F.log((seen + F.col("imagined")) / (n_words + PRIOR_WORDS)) * _LOG_UNITS).cast("long")
+def _word_counts(training: DataFrame, names: Column) -> DataFrame:
+    """Each ``word`` with its ``counts`` in the industries that use it, which go by their ``place`` in ``names``."""
+    placed = training.select(F.array_position(names, F.col("industry")).cast("int").alias("place"), "words")
+    counts = placed.select("place", F.explode("words").alias("word")).groupBy("word", "place").count()
+    return counts.groupBy("word").agg(F.collect_list(F.struct("place", "count")).alias("counts"))
 
-    names, _, n_words = (F.lit(list(figures)) for figures in zip(*industries))
-    return words.select("word", F.zip_with(names, n_words, evidence).alias("evidence"))
+
+def _best_industries(members: pa.Table, model: pa.Table, industries: Sequence[Row]) -> pa.Array:
+    """For each company of a batch, the place of the likeliest of the ``industries``, from 1. The first wins a tie.
+
+    A word's evidence is the logarithm of its smoothed frequency in the industry. Words never learned give none.
+    """
+    counts, words = model["counts"].combine_chunks(), members["words"].combine_chunks()
+    counted = pc.list_parent_indices(counts).to_numpy()
+    places, times = (field.to_numpy() for field in counts.flatten().flatten())
+    n_learned = max(sum(industry["n_words"] for industry in industries), 1)
+    imagined = np.bincount(counted, times, len(model)) * PRIOR_WORDS / n_learned
+
+    found = pc.index_in(words.flatten(), value_set=model["word"].combine_chunks())
+    users = pc.list_parent_indices(words).filter(found.is_valid()).to_numpy()
+    used = found.drop_null().to_numpy()
+
+    best, top = np.ones(len(members), np.int32), np.full(len(members), np.iinfo(np.int64).min)
+    for place, industry in enumerate(industries, 1):
+        own = places == place
+        seen = np.bincount(counted[own], times[own], len(model))
+        evidence = (np.log((seen + imagined) / (industry["n_words"] + PRIOR_WORDS)) * _LOG_UNITS).astype(np.int64)
+        scores = np.full(len(members), round(math.log(industry["n_companies"]) * _LOG_UNITS), np.int64)
+        np.add.at(scores, users, evidence.take(used))
+        best[scores > top] = place
+        top = np.maximum(top, scores)
+    return pa.array(best)
 
 
 def _words(text: Column) -> Column:

@@ -10,12 +10,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerscreen.models import anomalies, dividend_cuts, fair_value, similarity
-from peerscreen.models.industry_classifier import suggest_industries
+from peerscreen.models.industry_classifier import PRIOR_WORDS, suggest_industries
 from peerscreen.queries import models
 from peerscreen.queries.market import Market
 from peerscreen.queries.market_sql import METRICS_BUILD
 from tests import plain
-from tests.helpers import assert_rows, at, read_table, records, run_sql, tuples, write_market
+from tests.helpers import (
+    assert_rows,
+    at,
+    largest_partition_share,
+    read_table,
+    records,
+    run_sql,
+    shuffles,
+    tuples,
+    write_market,
+)
 
 TRAITS = ["pe", "market_cap", "price_to_book"]
 SCHEMA = "row_ord bigint, ticker string, industry string, pe double, market_cap double, price_to_book double"
@@ -126,6 +136,58 @@ def test_a_word_that_only_one_company_taught_still_counts(spark, empty_dir):
     assert tuples(found.where("held_out"), "predicted_industry") == [("Mines",)]
 
 
+def suggest_by_name(spark, empty_dir, rows, **options):
+    companies = spark.createDataFrame(rows, "row_ord bigint, ticker string, company_name string, industry string")
+    return suggest_industries(companies, Market(spark, empty_dir).stored(), F.col("row_ord") % 5 == 0, **options)
+
+
+def naive_bayes(rows):
+    taught = [(industry, set(name.split())) for no, _, name, industry in rows if no % 5 and industry]
+    n_companies = Counter(industry for industry, _ in taught)
+    n_words = Counter(industry for industry, words in taught for _ in words)
+    seen = Counter((industry, word) for industry, words in taught for word in words)
+    market = Counter(word for _, words in taught for word in words)
+
+    def score(industry, name):
+        learned = set(name.split()) & market.keys()
+        counts = [seen[industry, word] + market[word] * PRIOR_WORDS / n_words.total() for word in learned]
+        logs = [math.log(count / (n_words[industry] + PRIOR_WORDS)) for count in counts]
+        return math.log(n_companies[industry]) + math.fsum(logs)
+
+    return [(no, max(sorted(n_companies), key=lambda industry: score(industry, name))) for no, _, name, _ in rows]
+
+
+def test_more_industries_do_not_widen_what_is_summed_for_each_company(spark, empty_dir):
+    def widest_shuffle(n_industries):
+        rows = [(no, None, "Common Name", str(no % n_industries)) for no in range(300)]
+        return max(map(len, shuffles(suggest_by_name(spark, empty_dir, rows))))
+
+    assert widest_shuffle(61) == widest_shuffle(2)
+
+
+def test_a_larger_market_is_scored_in_more_tasks_and_not_in_larger_ones(spark, empty_dir):
+    n_companies = 500 * spark.sparkContext.defaultParallelism
+    rows = [(no, None, "Common Name", str(no % 2)) for no in range(n_companies)]
+    found = suggest_by_name(spark, empty_dir, rows, batch_words=30)
+    assert largest_partition_share(found) * n_companies < 200
+
+
+@pytest.mark.parametrize("options", [{}, {"batch_words": 10}], ids=["default", "tiny_batches"])
+def test_suggestions_are_those_of_plain_naive_bayes(spark, empty_dir, no_broadcasts, options):
+    rng, rows = random.Random(0), []
+    for no in range(600):
+        words = ["".join(rng.choices("abcdefghij"[no % 7 :][:4], k=rng.randint(1, 5))) for _ in range(no % 9)]
+        rows.append((no, None, " ".join(words), f"Industry {no % 7}" if no % 11 else None))
+    found = suggest_by_name(spark, empty_dir, rows, **options)
+    assert tuples(found, "row_ord", "predicted_industry") == naive_bayes(rows)
+
+
+def test_without_learned_words_the_first_of_the_largest_industries_is_suggested(spark, empty_dir):
+    rows = [(5 * no + 1, None, None, name) for no, name in enumerate(["Mines", "Mines", "Farms", "Farms", "Banks"])]
+    found = suggest_by_name(spark, empty_dir, [*rows, (0, None, "Unseen", None)])
+    assert tuples(found, "predicted_industry") == [("Farms",)] * 6
+
+
 def test_dividend_cuts_are_labelled_by_first_and_last_reading(spark, data_dir):
     readings = defaultdict(set)
     for row in read_table(data_dir, "payload_feed"):
