Shuffle each lookup once in payload_key_profile

Symptom: payload_key_profile wrote and read 210 MB of shuffle for a 0.07 GB feed, and broadcast a table of payload shapes that grew with the feed.
Evidence: Lookups were shuffled with their shape's text to drop copies (48 MB) and again by ticker and shape (41 MB); counting distinct tickers then shuffled 4.4 million rows of key, type and ticker (118 MB).
Fix: One shuffle by ticker now serves all three steps, with hot tickers reduced apart and more tasks for more lookups. Only common shapes, at most 4 MiB of text, are broadcast, and they travel as numbers; rare ones travel as text.
Effect: at 1 GB of input CPU 890 -> 616 s, shuffle 2.85 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 40 -> 25 s, peak JVM execution memory of a task 756 -> 178 MB; at 6 GB of input CPU 4505 -> 2602 s, shuffle 15.21 -> 1.83 GB, spill 7.18 -> 0.00 GB, read 3.72 -> 3.72 GB, longest task 72 -> 37 s, peak JVM execution memory of a task 2014 -> 201 MB; with hot keys, at 1 GB of input CPU 686 -> 617 s, shuffle 2.58 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 688 -> 178 MB.

@@ -22,12 +22,17 @@ from peerscreen.operators.metrics import (
     with_info,
 )
 from peerscreen.operators.snapshot import last_written
-from peerscreen.runtime import materialize
-from peerscreen.scaling.joins import attach
+from peerscreen.runtime import materialize, materialize_with
+from peerscreen.scaling.joins import attach, measured, reduce_per_key
 from peerscreen.scaling.medians import exact_medians
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
+# The most text that the table of common payload shapes holds, however large the feed is. No result depends on it.
+COMMON_SHAPE_BYTES = 4 * 2**20
+# A task that profiles keys holds an entry for every key of each of its tickers, so it gets only about so many lookups.
+LOOKUPS_PER_TASK = 100_000
+
 
 def coverage(companies: DataFrame, stored: DataFrame) -> DataFrame:
     """Per industry and metric, where the companies' values come from or why they are missing."""
@@ -85,33 +90,55 @@ def outliers(metrics: DataFrame, limit: float = 8.0) -> DataFrame:
 def key_profile(feed: DataFrame) -> DataFrame:
     """Each top-level payload key and JSON type: its lookups, tickers, and first and last sighting.
 
-    With its strings and numbers blanked, a payload looks like many others. So only the distinct
-    shapes are taken apart into keys, and a ticker is counted once for each shape that it sends.
+    With its strings and numbers blanked, a payload looks like many others. A common shape is taken apart into
+    keys once and travels as a number; a rare one travels as text. Lookups are shuffled once, by ticker, which
+    serves both to drop their copies and to count each ticker once for a key.
     """
     readable = feed.where(json_text.is_readable(F.col("info_json")))
     shape = json_text.shape(F.col("info_json")).alias("shape")
-    lookups = readable.select("fetch_id", "ticker", "fetched_at", shape).distinct()
-    sightings = materialize(
-        lookups.groupBy("ticker", "shape").agg(
-            F.count("*").alias("n_lookups"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-        )
-    )
-    shapes = sightings.select("shape").distinct().withColumn("typed_keys", json_text.typed_keys(F.col("shape")))
+    lookups, n_lookups = materialize_with(readable.select("fetch_id", "ticker", "fetched_at", shape), F.count("*"))
+    shapes = measured(_common_shapes(lookups, n_lookups))
+    numbered = attach(lookups, shapes, ["shape"], "left")
+    rare_shape = F.when(F.col("shape_no").isNull(), F.col("shape")).alias("rare_shape")
+    brief = numbered.select("fetch_id", "ticker", "fetched_at", "shape_no", rare_shape)
     return (
-        attach(sightings, shapes, ["shape"])
-        .select("*", F.inline("typed_keys").alias("payload_key", "json_type"))
+        reduce_per_key(brief, "ticker", lambda rows: _keys_per_ticker(rows, shapes), 1 + n_lookups // LOOKUPS_PER_TASK)
         .groupBy("payload_key", "json_type")
         .agg(
             F.sum("n_lookups").alias("n_lookups"),
-            F.count_distinct("ticker").alias("n_tickers"),
+            F.count("ticker").alias("n_tickers"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
     )
 
 
+def _common_shapes(lookups: DataFrame, n_lookups: int) -> DataFrame:
+    """A ``shape_no`` and the ``typed_keys`` for each shape that is frequent for its length.
+
+    A shape may take the same share of ``COMMON_SHAPE_BYTES`` as it has of the lookups, so all together stay within it.
+    """
+    bytes_per_lookup = COMMON_SHAPE_BYTES / max(n_lookups, 1)
+    common = lookups.groupBy("shape").count().where(F.octet_length("shape") <= F.col("count") * bytes_per_lookup)
+    typed_keys = json_text.typed_keys(F.col("shape")).alias("typed_keys")
+    return common.select("shape", F.monotonically_increasing_id().alias("shape_no"), typed_keys)
+
+
+def _keys_per_ticker(lookups: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Per ticker, key and type: its distinct lookups, and when the first and the last were made."""
+    typed_keys = F.coalesce("typed_keys", json_text.typed_keys(F.col("rare_shape")))
+    return (
+        attach(lookups.distinct(), shapes, ["shape_no"], "left")
+        .select("ticker", "fetched_at", F.inline(typed_keys).alias("payload_key", "json_type"))
+        .groupBy("ticker", "payload_key", "json_type")
+        .agg(
+            F.count("*").alias("n_lookups"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
+    )
+
+
 def monthly_percentiles(
     feed: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 4000
 ) -> DataFrame:

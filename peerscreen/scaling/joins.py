@@ -1,4 +1,4 @@
-"""Joins to a table with one row per key, from a table whose keys may be very unevenly spread."""
+"""Joins to a table with one row per key, and groupings, of a table whose keys may be very unevenly spread."""
 
 from __future__ import annotations
 
@@ -83,6 +83,20 @@ def attach_reduced(rows: DataFrame, source: DataFrame, reduce: Callable[[DataFra
     return ordinary.unionByName(crowded)
 
 
+def reduce_per_key(
+    rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame], min_tasks: int = 1
+) -> DataFrame:
+    """``reduce(rows)``, for a chain of groupings and windows that all include ``key``, with one shuffle for them all.
+
+    Ordinary keys are brought together once, and every step runs where they lie. The few hot keys are reduced apart
+    and step by step, so that no task gets all the rows of one. ``rows`` are read three times, so store them first.
+    """
+    is_hot = _may_be_hot(rows, [key])
+    # Given no number, Spark would merge partitions by their bytes, however many steps a task has to run on them.
+    n_tasks = max(min_tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return reduce(rows.where(~is_hot).repartition(n_tasks, key)).unionByName(reduce(rows.where(is_hot)))
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Spare a later shuffle the ``rows`` whose keys are not ``wanted``, if those can be broadcast.
 

@@ -201,6 +201,24 @@ def shuffles(frame):
     return below(root.executedPlan() if root.nodeName() == "AdaptiveSparkPlan" else root)
 
 
+def shuffled_rows(build):
+    """How many rows cross a shuffle to compute the DataFrame ``build()``, with all that it checkpoints on the way."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    stored = []
+    with before_storing(stored.append):
+        result = build()
+    result.collect()
+    return sum(below(frame._jdf.queryExecution().executedPlan()) for frame in [*stored, result])
+
+
 def largest_partition_share(frame):
     sizes = [row["count"] for row in frame.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)

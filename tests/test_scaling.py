@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from peerscreen.runtime import materialize_with
 from peerscreen.scaling.clipping import clipped_means
 from peerscreen.scaling.components import least_connected
-from peerscreen.scaling.joins import attach
+from peerscreen.scaling.joins import attach, reduce_per_key
 from peerscreen.scaling.medians import exact_medians
 from peerscreen.scaling.neighbours import nearest_in_space, nearest_on_line
 from peerscreen.scaling.ordering import number_rows, top_k
@@ -20,7 +20,7 @@ from peerscreen.scaling.sequences import Total, running, runs_of_equal
 from peerscreen.scaling.skyline import skyline
 from peerscreen.scaling.trailing import trailing_figures
 from tests import plain
-from tests.helpers import assert_rows, before_storing, largest_partition_share, plan, tuples
+from tests.helpers import assert_rows, before_storing, largest_partition_share, plan, shuffled_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -65,6 +65,20 @@ def test_attach_spreads_a_hot_key_whose_rows_are_all_equal(spark):
     assert largest_partition_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("hot", [0, None])
+@pytest.mark.parametrize("n_hot_values", [1, 20_000])
+def test_a_chain_of_groupings_takes_one_shuffle_and_no_task_gets_a_whole_hot_key(spark, hot, n_hot_values):
+    ordinary = spark.range(20_000).selectExpr("1 + id div 2 AS key", "id AS value")
+    rows = ordinary.union(spark.range(20_000).select(F.lit(hot).cast("long"), F.col("id") % n_hot_values))
+
+    def counts():
+        return reduce_per_key(rows, "key", lambda part: part.distinct().groupBy("key").count())
+
+    assert_rows(counts(), [(hot, n_hot_values), *((key, 2) for key in range(1, 10_001))])
+    assert shuffled_rows(counts) == pytest.approx(20_000 + n_hot_values, rel=0.1)
+    assert largest_partition_share(reduce_per_key(rows, "key", lambda part: part.distinct())) < 0.2
+
+
 def test_tasks_are_even_when_one_key_and_one_value_dominate(spark):
     rows = spark.range(40_000).selectExpr("id", "if(id % 10 < 8, 0, id) AS key", "if(id % 7 = 0, id, 0) AS value")
     assert largest_partition_share(number_rows(rows, ["key"], ["value", "id"])) < 0.2
