Compare editions with one shuffle in listing_changes

Symptom: listing_changes wrote and read 94 MB of shuffle for 16 MB of listing lines.
Evidence: Records were shuffled to choose each edition's entry for a ticker (45 MB), and the entries twice more for a full self-join with the edition before (48 MB).
Fix: Records are shuffled once by ticker; the entry is chosen there, and a window over the ticker's editions replaces the join. Hot tickers are still reduced before they are shuffled, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 379 -> 341 s, shuffle 1.03 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 201 -> 68 MB; at 6 GB of input CPU 967 -> 903 s, shuffle 5.98 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 437 -> 75 MB; with hot keys, at 1 GB of input CPU 345 -> 352 s, shuffle 1.03 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 201 -> 68 MB.

@@ -15,7 +15,7 @@ from peerscreen.functions.dates import Editions
 from peerscreen.functions.text import EXCHANGE_SUFFIX
 from peerscreen.runtime import materialize, materialize_with
 from peerscreen.scaling.components import least_connected
-from peerscreen.scaling.joins import attach
+from peerscreen.scaling.joins import attach, reduce_per_key
 from peerscreen.scaling.ordering import first_by
 
 HISTORY_SCHEMA = (
@@ -33,18 +33,24 @@ def with_editions(rows: DataFrame) -> tuple[DataFrame, Editions]:
     return rows, Editions(days)
 
 
-def roster(companies: DataFrame) -> DataFrame:
-    """One row per edition and non-null ticker, with the name and industry of its first record."""
+def roster(companies: DataFrame, ticker_first: bool = False) -> DataFrame:
+    """One row per edition and non-null ticker, with the name and industry of its first record.
+
+    With ``ticker_first`` rows are sorted by ticker and then edition, which spares a window by ticker its own sort.
+    """
     listed = companies.where(F.col("ticker").isNotNull()).drop("asx_code")
-    return first_by(listed, ["edition", "ticker"], ["file_name", "line_no"]).drop("file_name", "line_no")
+    keys = ["ticker", "edition"] if ticker_first else ["edition", "ticker"]
+    return first_by(listed, keys, ["file_name", "line_no"]).drop("file_name", "line_no")
 
 
 def changes(companies: DataFrame) -> DataFrame:
-    """The listings, delistings, renames and industry moves of each edition since the one before."""
-    entries, editions = with_editions(roster(companies))
-    details = F.struct("company_name", "industry")
-    old = entries.select(editions.after(F.col("edition")).alias("edition"), "ticker", details.alias("old"))
-    new = entries.select("edition", "ticker", details.alias("new"))
+    """The listings, delistings, renames and industry moves of each edition since the one before.
+
+    Records are shuffled once, by ticker, which serves both to choose each edition's entry and to compare it.
+    """
+    records = companies.select("ticker", "edition", "file_name", "line_no", "company_name", "industry")
+    listed, editions = with_editions(records.where(F.col("ticker").isNotNull()))
+    compared = reduce_per_key(listed, "ticker", lambda rows: _old_and_new(roster(rows, ticker_first=True), editions))
     after_first = F.col("edition") > editions.at(F.lit(0))
     renamed = ~F.col("old.company_name").eqNullSafe(F.col("new.company_name"))
     moved = ~F.col("old.industry").eqNullSafe(F.col("new.industry"))
@@ -55,8 +61,7 @@ def changes(companies: DataFrame) -> DataFrame:
         .when(renamed, "renamed")
         .when(moved, "reclassified")
     )
-    compared = old.where(after_first).join(new.where(after_first), ["edition", "ticker"], "full")
-    return compared.where(change.isNotNull()).select(
+    return compared.where(after_first & change.isNotNull()).select(
         "edition",
         "ticker",
         change.alias("change"),
@@ -67,6 +72,27 @@ def changes(companies: DataFrame) -> DataFrame:
     )
 
 
+def _old_and_new(entries: DataFrame, editions: Editions) -> DataFrame:
+    """Per ticker of a ``roster`` and edition: its ``old`` details from the edition before, and its ``new`` ones.
+
+    Every entry gives the row of the next edition, and that of its own unless the ticker was listed just before.
+    Where either does not apply, its ``edition`` is null.
+    """
+    in_order = Window.partitionBy("ticker").orderBy("edition")
+    edition, details = F.col("edition"), F.struct("company_name", "industry")
+    was_listed = editions.after(F.lag(edition).over(in_order)).eqNullSafe(edition)
+    stays_listed = F.lead(edition).over(in_order) == editions.after(edition)
+    placed = entries.select(
+        "ticker",
+        details.alias("details"),
+        F.when(~was_listed, edition).alias("listed_in"),
+        editions.after(edition).alias("next_edition"),
+        F.when(stays_listed, F.lead(details).over(in_order)).alias("next_details"),
+    )
+    own_row, next_row = ("listed_in", F.lit(None), "details"), ("next_edition", "details", "next_details")
+    return placed.select("ticker", F.stack(F.lit(2), *own_row, *next_row).alias("edition", "old", "new"))
+
+
 def history(entries: DataFrame, editions: Editions) -> DataFrame:
     """The versions of each ticker in a ``roster``: unbroken runs of editions without a change."""
     in_order = Window.partitionBy("ticker").orderBy("edition")

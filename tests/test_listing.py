@@ -12,7 +12,7 @@ from peerscreen.queries.listings_sql import LISTING_HISTORY, LISTING_INGEST, LIS
 from peerscreen.queries.market import Market
 from peerscreen.sources.listing_files import read_listing_files
 from tests import awkward
-from tests.helpers import assert_matches_sql, assert_rows, listing_files, settings, tuples, write_file
+from tests.helpers import assert_matches_sql, assert_rows, listing_files, settings, shuffled_rows, tuples, write_file
 
 HEADER = "Company name,ASX code,GICS industry group"
 CELLS = ("company_name", "asx_code", "industry", "ticker")
@@ -97,6 +97,52 @@ def test_loading_an_edition_again_replaces_it_and_clears_its_quarantine(spark, t
     assert archive.quarantine.read().isEmpty()
 
 
+@pytest.mark.parametrize("hot", [[], ["BACK"], ["BACK", "FIRST", "BLANK", "LATE"]])
+def test_changes_with_gaps_nulls_and_repeats_are_the_same_whichever_tickers_are_hot(spark, monkeypatch, hot):
+    monkeypatch.setattr("peerscreen.scaling.joins._may_be_hot", lambda rows, keys: F.col("ticker").isin(hot))
+    jan, feb, mar, apr, may = (date(2025, month, 1) for month in range(1, 6))
+    # Made up for the test. March has no ticker, so it is no edition.
+    records = [
+        *[(day, "a", 1, "Back", None, "Ore", "BACK") for day in (None, jan, jan, apr)],
+        (jan, "b", 1, "Ignored", None, "Gas", "FIRST"),
+        (jan, "a", 9, "Ignored", None, "Gas", "FIRST"),
+        (jan, "a", 2, "One", None, "Ore", "FIRST"),
+        (feb, "a", 2, "Two", None, "Ore", "FIRST"),
+        (apr, "a", 2, "Two", None, None, "FIRST"),
+        (may, None, None, None, None, "Gas", "FIRST"),
+        *[(day, "a", 3, None, None, None, "BLANK") for day in (None, feb, apr)],
+        (mar, "a", 4, "No code", None, "Ore", None),
+        (may, "a", 5, "Late", None, "Ore", "LATE"),
+    ]
+    expected = [
+        (feb, "BACK", "delisted", "Back", None, "Ore", None),
+        (apr, "BACK", "listed", None, "Back", None, "Ore"),
+        (may, "BACK", "delisted", "Back", None, "Ore", None),
+        (feb, "FIRST", "renamed", "One", "Two", "Ore", "Ore"),
+        (apr, "FIRST", "reclassified", "Two", "Two", "Ore", None),
+        (may, "FIRST", "renamed_reclassified", "Two", None, None, "Gas"),
+        (feb, "BLANK", "listed", None, None, None, None),
+        (may, "BLANK", "delisted", None, None, None, None),
+        (may, "LATE", "listed", None, "Late", None, "Ore"),
+    ]
+    companies = spark.createDataFrame(records, listing.COMPANY_SCHEMA)
+    assert_rows(editions.changes(companies), expected)
+    assert editions.changes(companies.where(F.col("edition") == jan)).isEmpty()
+
+
+def test_changes_shuffle_a_record_once_and_a_hot_ticker_only_after_reducing_it(spark):
+    companies = spark.range(40_000).selectExpr(
+        "make_date(2025, 1 + id % 2, 1) AS edition",
+        "'a' AS file_name",
+        "id AS line_no",
+        "if(id = 3, 'New', 'Old') AS company_name",
+        "'Ore' AS industry",
+        "if(id < 30000, string(id div 2), 'HOT') AS ticker",
+    )
+    assert_rows(editions.changes(companies), [(date(2025, 2, 1), "1", "renamed", "Old", "New", "Ore", "Ore")])
+    assert 30_000 <= shuffled_rows(lambda: editions.changes(companies)) < 32_000
+
+
 def test_history_merged_edition_by_edition_equals_history_built_at_once(spark, tmp_path, awkward_dir):
     roster, found = editions.with_editions(editions.roster(Market(spark, awkward_dir).past_listings().companies()))
     history = ListingHistory(spark, str(tmp_path))
